@@ -78,11 +78,9 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One deterministic row per key: the greatest row by all other columns."""
+    """One deterministic row per key: the greatest row by the other columns, in order."""
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.select(*keys).distinct()
-    best = F.max(F.struct(*[F.col(c) for c in others])).alias("__best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in others])
+    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
