@@ -58,13 +58,14 @@ def promote_subtree(nodes: DataFrame, section: str = "Assets", child: str = "Oth
         & (F.col("path")[1] == F.col("__child"))
     )
     head = F.col("path")[0] * 2
-    new_path = F.when(moved, F.concat(F.array(head + 1), F.slice("path", 3, 1 << 30))).otherwise(
+    new_path = F.when(F.col("__moved"), F.concat(F.array(head + 1), F.slice("path", 3, 1 << 30))).otherwise(
         F.concat(F.array(head), F.slice("path", 2, 1 << 30))
     )
     return (
-        n.withColumn("path", new_path)
-        .withColumn("depth", F.when(moved, F.col("depth") - 1).otherwise(F.col("depth")))
-        .drop("__sec", "__child")
+        n.withColumn("__moved", moved)
+        .withColumn("path", new_path)
+        .withColumn("depth", F.when(F.col("__moved"), F.col("depth") - 1).otherwise(F.col("depth")))
+        .drop("__sec", "__child", "__moved")
     )
 
 
