@@ -92,3 +92,28 @@ def percent_label(c, places: int = 1) -> Column:
 
 def zero_if_null(c) -> Column:
     return F.coalesce(col_of(c), F.lit(0))
+
+
+def plain_amount(c) -> Column:
+    """'-1,234.50': comma thousands separators, two decimals, sign in front."""
+    return F.format_number(col_of(c), 2)
+
+
+def magnitude(c, places: int = 0) -> Column:
+    """'$1,235' or '$1,234.50': the absolute amount with 0 or 2 decimals."""
+    return F.concat(F.lit("$"), F.format_number(F.abs(col_of(c)), places))
+
+
+def iso_date(c) -> Column:
+    """'yyyy-MM-dd'."""
+    return F.date_format(col_of(c), "yyyy-MM-dd")
+
+
+def day_month_year(c) -> Column:
+    """'dd/MM/yyyy'."""
+    return F.date_format(col_of(c), "dd/MM/yyyy")
+
+
+def indent_label(label, depth, width: int = 4) -> Column:
+    """The label prefixed with ``width`` spaces per level of depth."""
+    return F.concat(F.repeat(F.lit(" " * width), col_of(depth)), col_of(label))

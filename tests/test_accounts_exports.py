@@ -60,6 +60,9 @@ def test_report_json_round_trip(spark, odd):
     again = rt.current_reports(rt.parse_envelopes(back)).select(*rt.REPORT_COLUMNS)
     orig = rt.current_reports(rt.parse_envelopes(read_table(spark, odd, "report_documents"))).select(*rt.REPORT_COLUMNS)
     assert rows_of_spark(again) == rows_of_spark(orig)
+    assert rows_of_spark(back.select("report_id", "fetched_time", "from_date")) == rows_of_spark(
+        rt.current_reports(rt.parse_envelopes(read_table(spark, odd, "report_documents"))).select(
+            "report_id", "fetched_time", "from_date"))
     a = rt.report_nodes(rt.parse_envelopes(back)).select(*rt.NODE_COLUMNS)
     b = rt.report_nodes(rt.parse_envelopes(read_table(spark, odd, "report_documents"))).select(*rt.NODE_COLUMNS)
     assert rows_of_spark(a) == rows_of_spark(b)
