@@ -45,8 +45,11 @@ def parse_envelopes(docs: DataFrame) -> DataFrame:
     ``code``, ``message``, ``sections`` and ``usable``: parsed, code 0 and a
     section array present.
     """
-    v = F.try_parse_json(F.col("body"))
-    out = docs.withColumn("doc", v).withColumn(
+    # The parsed document comes out of a one-row generator: later filters on
+    # fields derived from it stay above the generator, so every body is
+    # parsed once, however many fields are read from it.
+    parsed = F.array(F.struct(F.try_parse_json(F.col("body")).alias("doc")))
+    out = docs.select("*", F.inline(parsed)).withColumn(
         "parsed", F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{")
     )
     out = (
@@ -64,17 +67,25 @@ def parse_envelopes(docs: DataFrame) -> DataFrame:
     return out.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
+def spread_by_report(docs: DataFrame) -> DataFrame:
+    """Hash-partition landed responses by report key before parsing.
+
+    Parsing then runs in parallel however the files are laid out, and the
+    choice of the current fetch and the numbering of nodes, both keyed by
+    report, reuse this one shuffle of the raw bodies.
+    """
+    return docs.repartition(*REPORT_KEY)
+
+
 def current_reports(envelopes: DataFrame) -> DataFrame:
     """The current fetch of every report key: its usable row with the latest fetch time.
 
-    Ties on fetch time go to the greater report id. The choice is made on the
-    light key columns first and joined back, so bodies are shuffled once.
+    Ties on fetch time go to the greater report id. A ``row_number`` window per
+    report key, so each body is parsed once and shuffled at most once.
     """
+    w = Window.partitionBy(*REPORT_KEY).orderBy(F.col("fetched_time").desc(), F.col("report_id").desc())
     usable = envelopes.filter(F.col("usable"))
-    latest = usable.groupBy(*REPORT_KEY).agg(
-        F.max(F.struct("fetched_time", "report_id")).alias("m")
-    ).select(F.col("m.report_id").alias("report_id"))
-    return usable.join(latest, "report_id", "left_semi")
+    return usable.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
 def _node_struct(path: Column, depth: Column, v: Column | None) -> Column:
@@ -113,52 +124,61 @@ def _expand_one_level(nodes: DataFrame, keep: list[str]) -> DataFrame:
     return nodes.select(*keep, F.explode(step).alias("n"))
 
 
-def flatten_reports(reports: DataFrame, levels_per_pass: int = 8) -> DataFrame:
+def tree_levels(reports: DataFrame) -> int:
+    """Number of node levels in the deepest tree of ``reports`` (at least 1).
+
+    ``schema_of_variant`` merges the shapes of all nodes of a report, so its
+    text has one ``account_transactions`` per level of nesting whatever the
+    number of nodes; the maximum over reports is one small aggregation.
+    """
+    nesting = F.array_max(
+        F.transform("sections", lambda s: F.size(F.split(F.schema_of_variant(s), "account_transactions")) - 1)
+    )
+    deepest = reports.filter(F.size("sections") > 0).agg(F.max(nesting)).first()[0]
+    return 1 + int(deepest or 0)
+
+
+def flatten_reports(reports: DataFrame, levels: int | None = None) -> DataFrame:
     """Flatten the section arrays of ``reports`` into one row per node, any depth.
 
-    Each pass expands ``levels_per_pass`` levels in a single stage (no shuffle)
-    and is checkpointed to the shared checkpoint folder; only when nodes deeper
-    than that remain does another pass run, over those nodes alone. Returns the
-    report columns plus ``path`` (child positions from the section down),
-    ``depth``, ``name``, ``total_label``, ``total``, ``account_id`` and
+    Each level is one ``explode`` in the same stage (no shuffle). The number of
+    levels comes from :func:`tree_levels` unless given; ``reports`` should be
+    materialized (see :func:`current_sections`) since that check reads it.
+    Returns the report columns plus ``path`` (child positions from the section
+    down), ``depth``, ``name``, ``total_label``, ``total``, ``account_id`` and
     ``n_children``.
     """
     keep = REPORT_COLUMNS
-    start = reports.select(
+    levels = levels if levels is not None else tree_levels(reports)
+    frontier = reports.select(
         *keep, F.posexplode(F.col("sections")).alias("pos", "v")
     ).select(*keep, _node_struct(F.array(F.col("pos").cast("int")), F.lit(0), F.col("v")).alias("n"))
-    finished = []
-    frontier = start
-    while True:
-        for _ in range(levels_per_pass):
-            frontier = _expand_one_level(frontier, keep)
-        frontier = frontier.checkpoint(eager=True)
-        pending = frontier.filter(F.col("n.node").isNotNull())
-        finished.append(frontier.filter(F.col("n.node").isNull()))
-        if pending.isEmpty():
-            break
-        frontier = pending
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out.select(*keep, *[F.col(f"n.{c}").alias(c) for c in
-                               ("path", "depth", "name", "total_label", "total", "account_id", "n_children")])
-
-
-def number_nodes(flat: DataFrame) -> DataFrame:
+    for _ in range(levels):
+        frontier = _expand_one_level(frontier, keep)
+    # Every node is resolved after ``levels`` expansions; fail loudly rather than drop any.
+    guard = F.when(F.col("n.node").isNotNull(), F.raise_error(F.lit("report tree deeper than its measured depth")))
+    return frontier.select(
+        *keep,
+        *[F.col(f"n.{c}").alias(c) for c in ("path", "depth", "name", "total_label", "total", "account_id")],
+        F.coalesce(guard.cast("int"), F.col("n.n_children")).alias("n_children"),
+    )
+
+
+def number_nodes(flat: DataFrame, levels: int) -> DataFrame:
     """Pre-order ``line_no`` per report, ``parent_line_no``, ``label`` and ``is_group``.
 
     Integer paths sort in pre-order, so ``row_number`` over the report window
-    ordered by path numbers the walk; the parent is found by an equi-join on the
-    path less its last position.
+    ordered by path numbers the walk. In that order a node's parent is the
+    last earlier row one level up, so one running ``last`` per level in the
+    same window finds it, without a join. The window is keyed by report key
+    and id, so rows already partitioned by report key are not shuffled again.
     """
-    w = Window.partitionBy("report_id").orderBy("path")
+    w = Window.partitionBy(*REPORT_KEY, "report_id").orderBy("path")
+    upto = w.rowsBetween(Window.unboundedPreceding, -1)
+    last_at = [F.last(F.when(F.col("depth") == d, F.col("line_no")), ignorenulls=True).over(upto) for d in range(max(levels - 1, 1))]
     numbered = flat.withColumn("line_no", F.row_number().over(w).cast("int"))
-    parents = numbered.select(
-        "report_id", F.col("path").alias("parent_path"), F.col("line_no").alias("parent_line_no")
-    )
-    child = numbered.withColumn("parent_path", F.slice("path", 1, F.size("path") - 1))
-    out = child.join(parents, ["report_id", "parent_path"], "left").drop("parent_path")
+    parent = F.when(F.col("depth") > 0, F.element_at(F.array(*last_at), F.col("depth")))
+    out = numbered.withColumn("parent_line_no", parent.cast("int"))
     label = F.coalesce(F.nullif(F.col("name"), F.lit("")), F.nullif(F.col("total_label"), F.lit("")))
     return out.withColumn("label", label).withColumn("is_group", F.coalesce(F.col("n_children"), F.lit(0)) > 0)
 
@@ -169,10 +189,24 @@ NODE_COLUMNS = [
 ]
 
 
-def report_nodes(envelopes: DataFrame, levels_per_pass: int = 8) -> DataFrame:
+def current_sections(envelopes: DataFrame) -> DataFrame:
+    """Key columns and section arrays of the current reports, materialized once.
+
+    Checkpointed to the shared folder so the report list and the node table
+    built from it do not parse the bodies again.
+    """
+    return current_reports(envelopes).select(*REPORT_COLUMNS, "sections").checkpoint(eager=True)
+
+
+def nodes_of_current(current: DataFrame) -> DataFrame:
+    """Node table (with the internal ``path``) of already selected, materialized current reports."""
+    levels = tree_levels(current)
+    return number_nodes(flatten_reports(current, levels), levels).select(*NODE_COLUMNS, "path")
+
+
+def report_nodes(envelopes: DataFrame) -> DataFrame:
     """Node table of the current reports (with ``path`` kept for ordering work)."""
-    current = current_reports(envelopes).select(*REPORT_COLUMNS, "sections")
-    return number_nodes(flatten_reports(current, levels_per_pass)).select(*NODE_COLUMNS, "path")
+    return nodes_of_current(current_sections(envelopes))
 
 
 def report_status(envelopes: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def upsert_bill_changes(spark: SparkSession, tables_dir: str, cutoff: dt.datetim
 def ingest_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Node table of the current reports, partitioned by org and report type, plus quarantined responses."""
     out_dir = out_dir or fresh_folder(spark, "ingest_reports")
-    env = rt.parse_envelopes(read_table(spark, tables_dir, "report_documents"))
+    env = rt.parse_envelopes(rt.spread_by_report(read_table(spark, tables_dir, "report_documents")))
     nodes = rt.report_nodes(env).select(*rt.NODE_COLUMNS)
     write_table(nodes, f"{out_dir}/nodes", ["org_id", "report_type"])
     bad = env.filter(~F.col("usable")).select(*rt.REPORT_COLUMNS, "fetched_time", "body", "reason")

@@ -16,8 +16,8 @@ YEAR_END_2025 = dt.date(2025, 12, 31)
 
 
 def envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed response, parsed and validated."""
-    return rt.parse_envelopes(read_table(spark, tables_dir, "report_documents"))
+    """Every landed response, spread by report key, parsed and validated."""
+    return rt.parse_envelopes(rt.spread_by_report(read_table(spark, tables_dir, "report_documents")))
 
 
 def report_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def period_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pnl_inputs(spark, tables_dir):
-    env = envelopes(spark, tables_dir)
-    return rt.current_reports(env).select(*rt.REPORT_COLUMNS), rt.report_nodes(env)
+    current = rt.current_sections(envelopes(spark, tables_dir))
+    return current.select(*rt.REPORT_COLUMNS), rt.nodes_of_current(current)
 
 
 def pnl_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

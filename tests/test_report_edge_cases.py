@@ -85,7 +85,8 @@ def test_sample_pnl_results(spark):
 def test_deep_tree_is_flattened_completely(spark):
     day = (dt.date(2025, 7, 31), dt.date(2025, 7, 31))
     env = rt.parse_envelopes(docs(spark, [(1, "balance_sheet", *day, json.dumps(deep_chain(20)))]))
-    rows = rt.report_nodes(env, levels_per_pass=3).orderBy("line_no").collect()
+    assert rt.tree_levels(rt.current_sections(env)) >= 20
+    rows = rt.report_nodes(env).orderBy("line_no").collect()
     assert [r["depth"] for r in rows] == list(range(20))
     assert [r["parent_line_no"] for r in rows] == [None] + list(range(1, 20))
     assert [r["is_group"] for r in rows] == [True] * 19 + [False]
