@@ -16,11 +16,20 @@ from pyspark.sql import functions as F
 
 
 def fully_paid_dates(paid_invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per paid invoice: (org_id, invoice_id, customer_id, due_date, paid_date)."""
-    pays = payments.filter(F.col("invoice_id").isNotNull()).select("org_id", "invoice_id", "payment_id", "date", "amount")
+    """Per paid invoice: (org_id, invoice_id, customer_id, due_date, paid_date).
+
+    Payments are first summed per invoice and day (map-side), so the running
+    total per invoice orders at most one row per day, however many payments
+    or repeats an invoice has.
+    """
+    daily = (
+        payments.filter(F.col("invoice_id").isNotNull())
+        .groupBy("org_id", "invoice_id", "date")
+        .agg(F.sum("amount").alias("amount"))
+    )
     inv = paid_invoices.select("org_id", "invoice_id", "customer_id", "due_date", "total")
-    j = pays.join(inv, ["org_id", "invoice_id"])
-    w = Window.partitionBy("org_id", "invoice_id").orderBy("date", "payment_id").rowsBetween(Window.unboundedPreceding, 0)
+    j = daily.join(inv, ["org_id", "invoice_id"])
+    w = Window.partitionBy("org_id", "invoice_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     j = j.withColumn("paid_so_far", F.sum("amount").over(w))
     return j.groupBy("org_id", "invoice_id", "customer_id", "due_date").agg(
         F.coalesce(F.min(F.when(F.col("paid_so_far") >= F.col("total"), F.col("date"))), F.max("date")).alias("paid_date")

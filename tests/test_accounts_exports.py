@@ -63,6 +63,10 @@ def test_report_json_round_trip(spark, odd):
     assert rows_of_spark(back.select("report_id", "fetched_time", "from_date")) == rows_of_spark(
         rt.current_reports(rt.parse_envelopes(read_table(spark, odd, "report_documents"))).select(
             "report_id", "fetched_time", "from_date"))
+    some = exports.read_reports(spark, out, "balance_sheet", "Accrual", dt.date(2025, 1, 1), dt.date(2025, 12, 31))
+    assert some.filter((some.report_type != "balance_sheet") | (some.to_date < dt.date(2025, 1, 1))).count() == 0
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "(report_type" in plan and "(basis" in plan
     a = rt.report_nodes(rt.parse_envelopes(back)).select(*rt.NODE_COLUMNS)
     b = rt.report_nodes(rt.parse_envelopes(read_table(spark, odd, "report_documents"))).select(*rt.NODE_COLUMNS)
     assert rows_of_spark(a) == rows_of_spark(b)
