@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.operators import report_tree as rt
 from ledgerlens.operators.current_state import current_documents, latest_versions, with_normalized_status
+from ledgerlens.plans.common import CURRENT_BILLS_SQL, CURRENT_INVOICES_SQL
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources.tables import read_table
 from ledgerlens.sources.writers import read_written, write_table
@@ -147,3 +148,12 @@ def ingest_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     bad = env.filter(~F.col("usable")).select(*rt.REPORT_COLUMNS, "fetched_time", "body", "reason")
     write_table(bad, f"{out_dir}/quarantine")
     return read_written(spark, f"{out_dir}/nodes", schemas.REPORT_NODES)
+
+
+CURRENT_INVOICE_TABLE_SQL = f"SELECT * FROM {CURRENT_INVOICES_SQL}"
+CURRENT_BILL_TABLE_SQL = f"SELECT * FROM {CURRENT_BILLS_SQL}"
+
+
+def distinct_table_sql(table: str) -> str:
+    """Every distinct row of ``table`` once, in the declared column order."""
+    return f"SELECT DISTINCT {', '.join(schemas.TABLES[table].fieldNames())} FROM {table}"

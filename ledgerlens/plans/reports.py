@@ -148,3 +148,11 @@ def balance_sheet_comparison_report(
     """Balance sheet at ``as_of`` beside up to four earlier sheets, one column per period."""
     dates = bs.comparison_dates(as_of, frequency, n)
     return bs.balance_sheet_comparison(bs.sheets_at(report_nodes(spark, tables_dir), dates), dates)
+
+
+PERIOD_STARTS_SQL = """
+SELECT ref_date, period, start_date FROM (SELECT DISTINCT to_date AS ref_date FROM report_documents) d,
+LATERAL (VALUES ('Today', ref_date), ('This Week', CAST(date_trunc('week', ref_date) AS DATE)),
+                ('This Month', CAST(date_trunc('month', ref_date) AS DATE)),
+                ('This Year', CAST(date_trunc('year', ref_date) AS DATE))) p(period, start_date)
+"""

@@ -77,3 +77,18 @@ def test_csv_export_keeps_headers(spark, sf001):
     exports.export_ar_aging_csv(spark, sf001, out, dt.date(2025, 12, 31))
     back = spark.read.option("header", "true").csv(out)
     assert {"Total (FCY)", "Current", "1-15 days", "16-30 days", "31-45 days", ">45 days", "Total", "org_id"} <= set(back.columns)
+
+
+def test_other_exports(spark, sf001):
+    root = tempfile.mkdtemp(prefix="csv-")
+    detail, summary = exports.export_settlement(spark, sf001, f"{root}/settle")
+    assert spark.read.option("header", "true").csv(detail).count() == spark.read.parquet(summary).groupBy().sum("bill_count").first()[0]
+    cmp_dir = exports.export_balance_sheet_comparison_csv(spark, sf001, f"{root}/cmp")
+    cols = spark.read.option("header", "true").csv(cmp_dir).columns
+    assert {"Account", "Current", "Prev_1 (2025-11-30)", "Prev_2 (2025-10-31)", "Prev_3 (2025-09-30)"} <= set(cols)
+    stmt = exports.export_statement_csv(spark, sf001, f"{root}/stmt")
+    back = spark.read.option("header", "true").option("ignoreLeadingWhiteSpace", "false").csv(stmt)
+    assert back.filter(back.Account.startswith("  ")).count() > 0
+    cov = exports.export_coverage_csv(spark, sf001, f"{root}/cov")
+    assert spark.read.option("header", "true").csv(cov).columns[:4] == ["line_no", "Category", "Amount", "Includes"]
+    exports.export_balance_sheet_csv(spark, sf001, f"{root}/tier", tiered=True)
