@@ -39,8 +39,14 @@ def age_overdue(docs: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def fcy_amount(amount: str = "balance", rate: str = "exchange_rate"):
-    """Amount in the document's own currency: amount / rate, null for a null or zero rate."""
+def fcy_amount(amount: str = "balance", rate: str = "exchange_rate", columns: list[str] | None = None):
+    """Amount in the document's own currency: amount / rate, null for a null or zero rate.
+
+    When ``columns`` (the table's columns) has no rate column at all, the
+    amount itself is the foreign-currency amount.
+    """
+    if columns is not None and rate not in columns:
+        return F.col(amount)
     return F.try_divide(F.col(amount), F.col(rate))
 
 
@@ -55,7 +61,7 @@ def aging_summary(aged: DataFrame, party_id: str, party_name: str) -> DataFrame:
     """
     money = "decimal(28,2)"
     per_name = aged.groupBy("org_id", party_id, party_name).agg(
-        F.sum(fcy_amount()).alias("__fcy"),
+        F.sum(fcy_amount(columns=aged.columns)).alias("__fcy"),
         *[
             F.sum(F.when(F.col("bucket") == label, F.col("balance"))).alias(name)
             for label, name in zip(OVERDUE_LABELS, OVERDUE_COLUMNS)
