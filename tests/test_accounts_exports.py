@@ -5,7 +5,7 @@ from ledgerlens.operators.hierarchy import resolve_hierarchy
 from ledgerlens.operators import report_tree as rt
 from ledgerlens.plans import accounts, exports
 from ledgerlens.sources.tables import read_table
-from tests.helpers import rows_of_spark
+from tests.helpers import assert_same_rows, rows_of_spark
 
 import pyarrow.parquet as pq
 import json
@@ -40,6 +40,11 @@ def test_hierarchy_matches_brute_force(spark, sf001, odd):
             assert (g[0], g[1], g[2], g[3], None if g[4] is None else list(g[4])) == want
 
 
+def test_hierarchy_matches_sql(spark, sf001, odd):
+    for tables in (sf001, odd):
+        assert_same_rows(accounts.account_hierarchy(spark, tables), tables, accounts.ACCOUNT_HIERARCHY_SQL)
+
+
 def test_hierarchy_long_chain_and_cycle(spark):
     # Made-up accounts: a chain of 40, a two-account cycle and an account leading into it.
     rows = [(i, 1, f"a{i}", i - 1 if i > 0 else None) for i in range(40)]
