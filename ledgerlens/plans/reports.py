@@ -156,3 +156,152 @@ LATERAL (VALUES ('Today', ref_date), ('This Week', CAST(date_trunc('week', ref_d
                 ('This Month', CAST(date_trunc('month', ref_date) AS DATE)),
                 ('This Year', CAST(date_trunc('year', ref_date) AS DATE))) p(period, start_date)
 """
+
+
+# Node table of the current reports in DuckDB SQL: a recursive walk over the JSON
+# bodies, numbered in pre-order. The queries below select from "nodes".
+_NODES_CTE = """
+WITH RECURSIVE env AS (
+  SELECT report_id, org_id, report_type, basis, from_date, to_date, fetched_time,
+         CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM report_documents
+), ok AS (
+  SELECT *, json_extract(j, '$.' || report_type) AS secs FROM env
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND TRY_CAST(json_extract_string(j, '$.code') AS BIGINT) = 0
+    AND json_type(json_extract(j, '$.' || report_type)) = 'ARRAY'
+), cur AS (
+  SELECT * FROM ok QUALIFY row_number() OVER (
+    PARTITION BY org_id, report_type, basis, from_date, to_date ORDER BY fetched_time DESC, report_id DESC) = 1
+), walk(report_id, path, depth, n) AS (
+  SELECT report_id, [CAST(i AS INTEGER)], 0, json_extract(secs, '$[' || i || ']')
+  FROM cur, range(0, CAST(json_array_length(secs) AS BIGINT)) r(i)
+  UNION ALL
+  SELECT w.report_id, list_append(w.path, CAST(i AS INTEGER)), w.depth + 1,
+         json_extract(w.n, '$.account_transactions[' || i || ']')
+  FROM walk w, range(0, CASE WHEN json_type(json_extract(w.n, '$.account_transactions')) = 'ARRAY'
+                             THEN CAST(json_array_length(json_extract(w.n, '$.account_transactions')) AS BIGINT) ELSE 0 END) r(i)
+), flat AS (
+  SELECT w.report_id, w.path, w.depth,
+    json_extract_string(w.n, '$.name') AS name,
+    json_extract_string(w.n, '$.total_label') AS total_label,
+    TRY_CAST(json_extract_string(w.n, '$.total') AS DECIMAL(18,2)) AS total,
+    json_extract_string(w.n, '$.account_id') AS account_id,
+    CASE WHEN json_type(json_extract(w.n, '$.account_transactions')) = 'ARRAY'
+         THEN json_array_length(json_extract(w.n, '$.account_transactions')) ELSE 0 END > 0 AS is_group,
+    CAST(row_number() OVER (PARTITION BY w.report_id ORDER BY w.path) AS INTEGER) AS line_no
+  FROM walk w
+),
+nodes AS (
+SELECT c.report_id, c.org_id, c.report_type, c.basis, c.from_date, c.to_date, f.line_no, p.line_no AS parent_line_no,
+  f.depth, f.name, f.total_label, coalesce(nullif(f.name, ''), nullif(f.total_label, '')) AS label, f.total, f.is_group, f.account_id
+FROM flat f JOIN cur c USING (report_id)
+LEFT JOIN flat p ON p.report_id = f.report_id AND p.path = f.path[1:len(f.path) - 1] AND len(f.path) > 1
+)"""
+
+_PNL = "(SELECT *, coalesce(name, '') AS nm, coalesce(total, 0) AS t FROM nodes WHERE report_type = 'profit_and_loss')"
+_PNL_REPORTS = "(SELECT report_id, org_id, basis, from_date, to_date FROM cur WHERE report_type = 'profit_and_loss')"
+
+
+def _with_nodes(select: str) -> str:
+    return _NODES_CTE + "\n" + select
+
+
+REPORT_NODES_SQL = _with_nodes("SELECT * FROM nodes")
+
+_METRICS_CTES = f""", m AS (
+  SELECT r.report_id, r.org_id, r.basis, r.from_date, r.to_date,
+    CAST(coalesce(max_by(n.t, n.line_no) FILTER (WHERE n.depth = 0 AND n.nm = 'Gross Profit'), 0) AS DECIMAL(18,2)) AS gross_profit,
+    CAST(coalesce(max_by(n.t, n.line_no) FILTER (WHERE n.depth = 0 AND n.nm = 'Operating Profit'), 0) AS DECIMAL(18,2)) AS operating_profit,
+    CAST(coalesce(max_by(n.t, n.line_no) FILTER (WHERE n.depth = 0 AND n.nm = 'Net Profit/Loss'), 0) AS DECIMAL(18,2)) AS net_profit,
+    CAST(coalesce(sum(n.t) FILTER (WHERE n.depth = 1 AND n.nm LIKE '%Income%'), 0) AS DECIMAL(28,2)) AS total_revenue,
+    CAST(coalesce(sum(n.t) FILTER (WHERE n.depth = 1 AND n.nm NOT LIKE '%Income%'
+         AND (n.nm LIKE '%Expense%' OR n.nm LIKE '%Cost%')), 0) AS DECIMAL(28,2)) AS total_expenses
+  FROM {_PNL_REPORTS} r LEFT JOIN {_PNL} n ON n.report_id = r.report_id
+  GROUP BY ALL),
+metrics AS (
+  SELECT *,
+    CASE WHEN total_revenue > 0 THEN CAST(gross_profit AS DOUBLE) * 100 / CAST(total_revenue AS DOUBLE) ELSE 0.0 END AS gross_margin,
+    CASE WHEN total_revenue > 0 THEN CAST(operating_profit AS DOUBLE) * 100 / CAST(total_revenue AS DOUBLE) ELSE 0.0 END AS operating_margin,
+    CASE WHEN total_revenue > 0 THEN CAST(net_profit AS DOUBLE) * 100 / CAST(total_revenue AS DOUBLE) ELSE 0.0 END AS net_margin
+  FROM m)
+"""
+
+PNL_METRICS_SQL = _with_nodes(_METRICS_CTES + "SELECT * FROM metrics")
+
+MARGIN_TABLE_SQL = _with_nodes(_METRICS_CTES + """
+SELECT x.report_id, x.org_id, v.line_no, v.margin_type, v.percentage FROM metrics x,
+LATERAL (VALUES (1, 'Gross Margin', x.gross_margin), (2, 'Operating Margin', x.operating_margin),
+                (3, 'Net Margin', x.net_margin)) v(line_no, margin_type, percentage)
+""")
+
+_HEADLINE_CTE = f""", headline AS (
+  SELECT r.report_id, r.org_id, r.basis, r.from_date, r.to_date,
+    CAST(coalesce(min_by(n.t, n.line_no) FILTER (WHERE n.depth = 0 AND n.nm = 'Gross Profit'), 0) AS DECIMAL(18,2)) AS gross_profit,
+    CAST(coalesce(min_by(n.t, n.line_no) FILTER (WHERE n.depth = 0 AND n.nm = 'Operating Profit'), 0) AS DECIMAL(18,2)) AS operating_profit,
+    CAST(coalesce(min_by(n.t, n.line_no) FILTER (WHERE n.depth = 0 AND n.nm = 'Net Profit/Loss'), 0) AS DECIMAL(18,2)) AS net_profit,
+    CAST(coalesce(sum(n.t) FILTER (WHERE n.depth = 1 AND n.nm LIKE '%Expense%'), 0) AS DECIMAL(28,2)) AS total_expenses
+  FROM {_PNL_REPORTS} r LEFT JOIN {_PNL} n ON n.report_id = r.report_id
+  GROUP BY ALL)
+"""
+
+PNL_HEADLINE_SQL = _with_nodes(_HEADLINE_CTE + "SELECT * FROM headline")
+
+EXPENSE_RATIO_SQL = _with_nodes(f""", e AS (
+  SELECT r.report_id, r.org_id, r.basis, r.from_date, r.to_date,
+    CAST(coalesce(sum(n.t) FILTER (WHERE n.depth = 1 AND n.nm LIKE '%Income%'), 0) AS DECIMAL(28,2)) AS total_income,
+    CAST(coalesce(sum(n.t) FILTER (WHERE n.depth = 1 AND (n.nm LIKE '%Expense%' OR n.nm LIKE '%Cost%')), 0) AS DECIMAL(28,2)) AS total_expenses
+  FROM {_PNL_REPORTS} r LEFT JOIN {_PNL} n ON n.report_id = r.report_id
+  GROUP BY ALL)
+SELECT *, CASE WHEN total_income > 0 THEN CAST(total_expenses AS DOUBLE) * 100 / CAST(total_income AS DOUBLE) END AS expense_ratio,
+  CASE WHEN total_income > 0
+       THEN CAST(round_even(CAST(CAST(total_expenses AS DOUBLE) * 100 / CAST(total_income AS DOUBLE) AS DECIMAL(38,10)), 1) AS VARCHAR) || '%'
+       ELSE 'N/A' END AS ratio_label
+FROM e
+""")
+
+SECTION_SUMMARY_SQL = _with_nodes(f"""
+SELECT report_id, org_id, basis, from_date, to_date, line_no, nm AS section_name, t AS total,
+  CASE WHEN nm LIKE '%Profit%' OR nm LIKE '%Income%' THEN 'positive'
+       WHEN nm LIKE '%Loss%' OR nm LIKE '%Expense%' THEN 'negative' ELSE 'neutral' END AS class
+FROM {_PNL} WHERE depth = 0
+""")
+
+PNL_TWO_LEVEL_REPORT_SQL = _with_nodes(""", two AS (SELECT *, CASE WHEN depth = 0 THEN list_append(path_key, 2147483647) ELSE path_key END AS k FROM (
+  SELECT n.*, f.path AS path_key FROM nodes n JOIN flat f ON f.report_id = n.report_id AND f.line_no = n.line_no
+  WHERE n.report_type = 'profit_and_loss' AND n.depth <= 1))
+SELECT report_id, org_id, from_date, to_date,
+  CAST(row_number() OVER (PARTITION BY report_id ORDER BY k) AS INTEGER) AS row_no,
+  name AS account, CAST(coalesce(total, 0) AS DECIMAL(18,2)) AS first_total,
+  CAST(NULL AS DECIMAL(18,2)) AS sub_total, CAST(NULL AS DECIMAL(18,2)) AS grand_total
+FROM two
+""")
+
+NON_ZERO_ACCOUNTS_SQL = _with_nodes("""
+SELECT report_id, org_id, line_no, depth, label, total, is_group FROM nodes
+WHERE NOT (NOT is_group AND account_id IS NOT NULL AND coalesce(total, 0) = 0)
+""")
+
+EXPENSE_BREAKDOWN_SQL = _with_nodes(f""", kids AS (
+  SELECT c.* FROM {_PNL} c JOIN {_PNL} p ON p.report_id = c.report_id AND p.line_no = c.parent_line_no
+  WHERE p.depth = 1 AND p.nm LIKE '%Expense%' AND c.depth = 2 AND c.t > 0)
+SELECT report_id, org_id, basis, from_date, to_date, line_no, coalesce(name, 'Unknown') AS name, t AS total,
+  CAST(t AS DOUBLE) / sum(CAST(t AS DOUBLE)) OVER (PARTITION BY report_id) AS share
+FROM kids
+""")
+
+FLAT_BALANCE_SHEET_REPORT_SQL = _with_nodes("""
+SELECT org_id, CAST(row_number() OVER (PARTITION BY org_id ORDER BY to_date, from_date, report_id, line_no) AS INTEGER) AS row_no,
+  label AS account, depth, CAST(coalesce(total, 0) AS DECIMAL(18,2)) AS balance
+FROM nodes WHERE report_type = 'balance_sheet' AND basis = 'Accrual' AND to_date = DATE '2025-12-31' AND label IS NOT NULL
+""")
+
+NET_PROFIT_TREND_SQL = _with_nodes(_HEADLINE_CTE + """,
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) t(m)),
+keys AS (SELECT DISTINCT org_id, basis FROM headline),
+monthly AS (SELECT org_id, basis, from_date AS month, net_profit FROM headline
+            WHERE date_trunc('month', from_date) = from_date AND last_day(from_date) = to_date)
+SELECT k.org_id, k.basis, m.month, CAST(coalesce(x.net_profit, 0) AS DECIMAL(18,2)) AS net_profit,
+  x.net_profit IS NOT NULL AS has_report
+FROM keys k CROSS JOIN months m LEFT JOIN monthly x ON x.org_id = k.org_id AND x.basis = k.basis AND x.month = m.month
+""")
