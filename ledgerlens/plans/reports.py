@@ -305,3 +305,83 @@ SELECT k.org_id, k.basis, m.month, CAST(coalesce(x.net_profit, 0) AS DECIMAL(18,
   x.net_profit IS NOT NULL AS has_report
 FROM keys k CROSS JOIN months m LEFT JOIN monthly x ON x.org_id = k.org_id AND x.basis = k.basis AND x.month = m.month
 """)
+
+REPORT_STATUS_SQL = """
+WITH e AS (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM report_documents),
+f AS (SELECT *, coalesce(j IS NOT NULL AND json_type(j) = 'OBJECT', false) AS parsed,
+        coalesce(TRY_CAST(json_extract_string(j, '$.code') AS BIGINT) = 0, false) AS code_ok FROM e)
+SELECT report_id, org_id, report_type, basis, from_date, to_date, fetched_time, parsed,
+  parsed AND code_ok AS success,
+  CASE WHEN parsed AND NOT code_ok THEN coalesce(json_extract_string(j, '$.message'), 'Unknown error') END AS message,
+  CASE WHEN parsed THEN CAST(CASE WHEN json_type(json_extract(j, '$.' || report_type)) = 'ARRAY'
+       THEN json_array_length(json_extract(j, '$.' || report_type)) ELSE 0 END AS INTEGER) END AS section_count,
+  coalesce(section_count > 0, false) AS has_sections
+FROM f
+"""
+
+REPORT_CATALOG_SQL = _with_nodes("""
+SELECT report_id, org_id, report_type, basis, from_date, to_date, fetched_time,
+  json_extract_string(j, '$.page_context.report_basis') AS ctx_report_basis,
+  json_extract_string(j, '$.page_context.report_type') AS ctx_report_type,
+  json_extract_string(j, '$.page_context.from_date') AS ctx_from_date,
+  json_extract_string(j, '$.page_context.to_date') AS ctx_to_date,
+  json_extract_string(j, '$.page_context.applied_filter') AS applied_filter,
+  json_extract_string(j, '$.page_context.show_rows') AS show_rows,
+  json_extract_string(j, '$.page_context.sort_column') AS sort_column,
+  json_extract_string(j, '$.page_context.sort_order') AS sort_order
+FROM cur
+""")
+
+NET_PROFIT_BAND_SQL = _with_nodes(_HEADLINE_CTE + """
+SELECT report_id, org_id, basis, from_date, to_date, net_profit, CAST(sign(net_profit) AS INTEGER) AS side,
+  CAST(greatest(abs(net_profit) * 1.2, 100000) AS DECIMAL(30,3)) AS bound
+FROM headline
+""")
+
+PNL_WATERFALL_SQL = _with_nodes(f""", steps AS (
+  SELECT report_id, 0 AS ord, 'Revenue' AS step_name, sum(t) AS amount FROM {_PNL}
+  WHERE depth = 1 AND nm LIKE '%Income%' GROUP BY report_id HAVING sum(t) > 0
+  UNION ALL
+  SELECT report_id, line_no, nm, -t FROM {_PNL}
+  WHERE depth = 1 AND (nm LIKE '%Expense%' OR nm LIKE '%Cost%') AND t > 0),
+rel AS (
+  SELECT report_id, CAST(row_number() OVER (PARTITION BY report_id ORDER BY ord) AS INTEGER) AS step_no, step_name,
+    CAST(amount AS DECIMAL(28,2)) AS amount, 'relative' AS kind,
+    CAST(sum(amount) OVER (PARTITION BY report_id ORDER BY ord ROWS UNBOUNDED PRECEDING) AS DECIMAL(28,2)) AS running_total
+  FROM steps),
+closing AS (
+  SELECT r.report_id, CAST(count(rel.report_id) + 1 AS INTEGER) AS step_no, 'Net Profit/Loss' AS step_name,
+    CAST(coalesce(sum(rel.amount), 0) AS DECIMAL(28,2)) AS amount, 'total' AS kind,
+    CAST(coalesce(sum(rel.amount), 0) AS DECIMAL(28,2)) AS running_total
+  FROM {_PNL_REPORTS} r LEFT JOIN rel ON rel.report_id = r.report_id GROUP BY r.report_id)
+SELECT r.report_id, r.org_id, r.basis, r.from_date, r.to_date, x.step_no, x.step_name, x.amount, x.kind, x.running_total
+FROM {_PNL_REPORTS} r JOIN (SELECT * FROM rel UNION ALL SELECT * FROM closing) x ON x.report_id = r.report_id
+""")
+
+PNL_ANALYSIS_REPORT_SQL = _with_nodes(f"""
+SELECT report_id, org_id, basis, from_date, to_date,
+  CAST(row_number() OVER (PARTITION BY report_id ORDER BY line_no) AS INTEGER) AS row_no,
+  repeat('  ', depth) || nm AS account, CAST(t AS DECIMAL(18,2)) AS amount,
+  CASE WHEN t = 0 THEN '$0.00' WHEN t > 0 THEN '$' || format('{{:,.2f}}', t)
+       ELSE '($' || format('{{:,.2f}}', -t) || ')' END AS formatted,
+  depth AS level, CASE depth WHEN 0 THEN 'section' WHEN 1 THEN 'account' ELSE 'sub_account' END AS type
+FROM {_PNL} WHERE depth <= 2
+""")
+
+BALANCE_SHEET_COMPARISON_REPORT_SQL = _with_nodes("""
+, d AS (SELECT * FROM (VALUES (0, DATE '2025-12-31'), (1, DATE '2025-11-30'), (2, DATE '2025-10-31'),
+                              (3, DATE '2025-09-30')) t(k, d)),
+lab AS (
+  SELECT n.org_id, d.k, n.label AS account,
+    row_number() OVER (PARTITION BY n.report_id, n.label ORDER BY n.line_no) AS occurrence,
+    coalesce(n.total, 0) AS total
+  FROM nodes n JOIN d ON n.to_date = d.d
+  WHERE n.report_type = 'balance_sheet' AND n.basis = 'Accrual' AND n.label IS NOT NULL)
+SELECT org_id, account, CAST(occurrence AS INTEGER) AS occurrence,
+  CAST(max(total) FILTER (WHERE k = 0) AS DECIMAL(18,2)) AS current,
+  CAST(max(total) FILTER (WHERE k = 1) AS DECIMAL(18,2)) AS prev_1,
+  CAST(max(total) FILTER (WHERE k = 2) AS DECIMAL(18,2)) AS prev_2,
+  CAST(max(total) FILTER (WHERE k = 3) AS DECIMAL(18,2)) AS prev_3,
+  CAST(NULL AS DECIMAL(18,2)) AS prev_4
+FROM lab GROUP BY org_id, account, occurrence
+""")

@@ -22,6 +22,12 @@ CASES = [
     (R.flat_balance_sheet_report, R.FLAT_BALANCE_SHEET_REPORT_SQL),
     (R.net_profit_trend, R.NET_PROFIT_TREND_SQL),
     (R.period_starts, R.PERIOD_STARTS_SQL),
+    (R.report_status, R.REPORT_STATUS_SQL),
+    (R.report_catalog, R.REPORT_CATALOG_SQL),
+    (R.net_profit_band, R.NET_PROFIT_BAND_SQL),
+    (R.pnl_waterfall, R.PNL_WATERFALL_SQL),
+    (R.pnl_analysis_report, R.PNL_ANALYSIS_REPORT_SQL),
+    (R.balance_sheet_comparison_report, R.BALANCE_SHEET_COMPARISON_REPORT_SQL),
 ]
 
 
