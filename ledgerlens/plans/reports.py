@@ -385,3 +385,49 @@ SELECT org_id, account, CAST(occurrence AS INTEGER) AS occurrence,
   CAST(NULL AS DECIMAL(18,2)) AS prev_4
 FROM lab GROUP BY org_id, account, occurrence
 """)
+
+REPORT_RESTATEMENTS_SQL = _with_nodes(""", ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY org_id, report_type, basis, from_date, to_date
+                               ORDER BY fetched_time DESC, report_id DESC) AS rk,
+         count(*) OVER (PARTITION BY org_id, report_type, basis, from_date, to_date) AS fetches
+  FROM ok),
+secs AS (
+  SELECT org_id, report_type, basis, from_date, to_date, report_id, rk, i AS pos,
+    coalesce(nullif(json_extract_string(secs, '$[' || i || '].name'), ''),
+             nullif(json_extract_string(secs, '$[' || i || '].total_label'), ''), '') AS section,
+    TRY_CAST(json_extract_string(secs, '$[' || i || '].total') AS DECIMAL(18,2)) AS total
+  FROM ranked, range(0, CAST(json_array_length(secs) AS BIGINT)) r(i)
+  WHERE rk <= 2 AND fetches >= 2),
+occ AS (SELECT *, CAST(row_number() OVER (PARTITION BY report_id, section ORDER BY pos) AS INTEGER) AS occurrence FROM secs),
+c AS (SELECT * FROM occ WHERE rk = 1),
+p AS (SELECT * FROM occ WHERE rk = 2)
+SELECT coalesce(c.org_id, p.org_id) AS org_id, coalesce(c.report_type, p.report_type) AS report_type,
+  coalesce(c.basis, p.basis) AS basis, coalesce(c.from_date, p.from_date) AS from_date,
+  coalesce(c.to_date, p.to_date) AS to_date, coalesce(c.section, p.section) AS section,
+  coalesce(c.occurrence, p.occurrence) AS occurrence, p.total AS previous_total, c.total AS current_total
+FROM c FULL OUTER JOIN p ON c.org_id = p.org_id AND c.report_type = p.report_type AND c.basis = p.basis
+  AND c.from_date = p.from_date AND c.to_date = p.to_date AND c.section = p.section AND c.occurrence = p.occurrence
+WHERE p.total IS DISTINCT FROM c.total
+""")
+
+TIERED_BALANCE_SHEET_REPORT_SQL = _with_nodes(""", sheet AS (
+  SELECT n.*, f.path FROM nodes n JOIN flat f ON f.report_id = n.report_id AND f.line_no = n.line_no
+  WHERE n.report_type = 'balance_sheet' AND n.basis = 'Accrual' AND n.to_date = DATE '2025-12-31'),
+sec AS (SELECT report_id, min(path[1]) AS a FROM sheet WHERE depth = 0 AND name = 'Assets' GROUP BY report_id),
+child AS (SELECT s.report_id, min(s.path[2]) AS c FROM sheet s JOIN sec ON sec.report_id = s.report_id
+          WHERE s.depth = 1 AND s.name = 'Other Current Assets' AND s.path[1] = sec.a GROUP BY s.report_id),
+moved AS (
+  SELECT s.*, (child.c IS NOT NULL AND s.path[1] = sec.a AND len(s.path) >= 2 AND s.path[2] = child.c) AS mv,
+         sec.a AS a
+  FROM sheet s LEFT JOIN sec ON sec.report_id = s.report_id LEFT JOIN child ON child.report_id = s.report_id),
+keyed AS (
+  SELECT *, CASE WHEN mv THEN list_concat([2 * path[1] + 1], path[3:]) ELSE list_concat([2 * path[1]], path[2:]) END AS k,
+         CASE WHEN mv THEN depth - 1 ELSE depth END AS d
+  FROM moved WHERE label IS NOT NULL)
+SELECT org_id, CAST(row_number() OVER (PARTITION BY org_id ORDER BY to_date, from_date, report_id, k) AS INTEGER) AS row_no,
+  label AS account,
+  CASE WHEN d <> 0 AND NOT is_group THEN CAST(coalesce(total, 0) AS DECIMAL(18,2)) END AS first_total,
+  CASE WHEN d <> 0 AND is_group THEN CAST(coalesce(total, 0) AS DECIMAL(18,2)) END AS sub_total,
+  CASE WHEN d = 0 THEN CAST(coalesce(total, 0) AS DECIMAL(18,2)) END AS grand_total
+FROM keyed
+""")

@@ -28,6 +28,8 @@ CASES = [
     (R.pnl_waterfall, R.PNL_WATERFALL_SQL),
     (R.pnl_analysis_report, R.PNL_ANALYSIS_REPORT_SQL),
     (R.balance_sheet_comparison_report, R.BALANCE_SHEET_COMPARISON_REPORT_SQL),
+    (R.report_restatements, R.REPORT_RESTATEMENTS_SQL),
+    (R.tiered_balance_sheet_report, R.TIERED_BALANCE_SHEET_REPORT_SQL),
 ]
 
 
