@@ -68,20 +68,23 @@ def parse_envelopes(docs: DataFrame) -> DataFrame:
 
 
 def spread_by_report(docs: DataFrame) -> DataFrame:
-    """Hash-partition landed responses by report key before parsing.
+    """Spread landed responses evenly over the cluster before parsing.
 
-    Parsing then runs in parallel however the files are laid out, and the
-    choice of the current fetch and the numbering of nodes, both keyed by
-    report, reuse this one shuffle of the raw bodies.
+    Keyed by ``report_id``, which is unique per response, so parsing runs in
+    parallel however the files are laid out and however many times one report
+    was fetched. The choice of the current fetch then shuffles by report key
+    after a map-side limit of one row per key, so a much-fetched report never
+    lands whole in one task.
     """
-    return docs.repartition(*REPORT_KEY)
+    return docs.repartition("report_id")
 
 
 def current_reports(envelopes: DataFrame) -> DataFrame:
     """The current fetch of every report key: its usable row with the latest fetch time.
 
-    Ties on fetch time go to the greater report id. A ``row_number`` window per
-    report key, so each body is parsed once and shuffled at most once.
+    Ties on fetch time go to the greater report id. A ``row_number() = 1``
+    window per report key: Spark keeps one row per key in each task before the
+    shuffle, so each body is parsed once and repeats of a key do not pile up.
     """
     w = Window.partitionBy(*REPORT_KEY).orderBy(F.col("fetched_time").desc(), F.col("report_id").desc())
     usable = envelopes.filter(F.col("usable"))
