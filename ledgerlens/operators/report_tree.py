@@ -74,7 +74,8 @@ def spread_by_report(docs: DataFrame) -> DataFrame:
     parallel however the files are laid out and however many times one report
     was fetched. The choice of the current fetch then shuffles by report key
     after a map-side limit of one row per key, so a much-fetched report never
-    lands whole in one task.
+    lands whole in one task. Report responses are a small table next to the
+    document feeds, so this extra shuffle is cheap.
     """
     return docs.repartition("report_id")
 

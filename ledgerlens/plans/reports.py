@@ -112,9 +112,21 @@ def section_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pnl.section_summary(report_nodes(spark, tables_dir))
 
 
-def pnl_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Indented, formatted P&L statements (sections, accounts, sub-accounts)."""
-    return pnl.pnl_statement(report_nodes(spark, tables_dir))
+def pnl_analysis_report(
+    spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """Indented, formatted P&L statements (sections, accounts, sub-accounts).
+
+    With ``first``/``last``, only reports whose period lies within them; by
+    default every period. Failed or empty responses give no statement; they
+    are listed by :func:`report_status`.
+    """
+    nodes = report_nodes(spark, tables_dir)
+    if first is not None:
+        nodes = nodes.filter(F.col("from_date") >= F.lit(first))
+    if last is not None:
+        nodes = nodes.filter(F.col("to_date") <= F.lit(last))
+    return pnl.pnl_statement(nodes)
 
 
 def pnl_two_level_report(spark: SparkSession, tables_dir: str) -> DataFrame:

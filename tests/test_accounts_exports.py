@@ -97,3 +97,13 @@ def test_other_exports(spark, sf001):
     cov = exports.export_coverage_csv(spark, sf001, f"{root}/cov")
     assert spark.read.option("header", "true").csv(cov).columns[:4] == ["line_no", "Category", "Amount", "Includes"]
     exports.export_balance_sheet_csv(spark, sf001, f"{root}/tier", tiered=True)
+
+
+def test_pnl_statement_export(spark, odd):
+    root = tempfile.mkdtemp(prefix="stmt-")
+    out = exports.export_pnl_statements(spark, odd, f"{root}/pnl", dt.date(2024, 1, 1), dt.date(2025, 12, 31))
+    skipped = spark.read.parquet(out["skipped"])
+    assert skipped.filter(skipped.success & skipped.has_sections).count() == 0
+    back = exports.read_report_json(spark, out["json"])
+    assert back.filter(back.from_date < dt.date(2024, 1, 1)).count() == 0
+    assert spark.read.option("header", "true").csv(out["statements"]).count() > 0
