@@ -4,7 +4,6 @@ import datetime as dt
 import decimal
 import json
 
-from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import aging, pnl, settlement
