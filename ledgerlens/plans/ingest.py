@@ -32,7 +32,7 @@ CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 def ingest_change_feed(feed: DataFrame, key: str, out_dir: str) -> tuple[str, str]:
     """Write the current state of ``feed`` to ``out_dir``/current and its rejects to ``out_dir``/quarantine."""
     current, quarantine = current_documents(feed, key)
-    write_table(current, f"{out_dir}/current", ["org_id"])
+    write_table(current, f"{out_dir}/current", ["org_id"], [key])
     write_table(quarantine, f"{out_dir}/quarantine")
     return f"{out_dir}/current", f"{out_dir}/quarantine"
 
@@ -56,7 +56,8 @@ def ingest_bill_feed(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def ingest_distinct(spark: SparkSession, tables_dir: str, table: str, out_dir: str | None = None) -> DataFrame:
     """Write ``table`` without page-overlap repeats, partitioned by org_id, and read it back."""
     out_dir = out_dir or fresh_folder(spark, f"ingest_{table}")
-    write_table(read_table(spark, tables_dir, table).distinct(), f"{out_dir}/table", ["org_id"])
+    key = schemas.TABLES[table].fieldNames()[0]
+    write_table(read_table(spark, tables_dir, table).distinct(), f"{out_dir}/table", ["org_id"], [key])
     return read_written(spark, f"{out_dir}/table", schemas.TABLES[table])
 
 
@@ -112,7 +113,7 @@ def upsert_changes(spark: SparkSession, table_dir: str, changes: DataFrame, tabl
     """
     existing = read_written(spark, table_dir, schemas.TABLES[table])
     merged, quarantine = merge_current_state(existing, changes, FEED_KEYS[table])
-    write_table(merged, f"{out_dir}/current", ["org_id"])
+    write_table(merged, f"{out_dir}/current", ["org_id"], [FEED_KEYS[table]])
     write_table(quarantine, f"{out_dir}/quarantine")
     return f"{out_dir}/current"
 
@@ -144,7 +145,7 @@ def ingest_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out_dir = out_dir or fresh_folder(spark, "ingest_reports")
     env = rt.parse_envelopes(rt.spread_by_report(read_table(spark, tables_dir, "report_documents")))
     nodes = rt.report_nodes(env).select(*rt.NODE_COLUMNS)
-    write_table(nodes, f"{out_dir}/nodes", ["org_id", "report_type"])
+    write_table(nodes, f"{out_dir}/nodes", ["org_id", "report_type"], ["report_id", "line_no"])
     bad = env.filter(~F.col("usable")).select(*rt.REPORT_COLUMNS, "fetched_time", "body", "reason")
     write_table(bad, f"{out_dir}/quarantine")
     return read_written(spark, f"{out_dir}/nodes", schemas.REPORT_NODES)

@@ -12,8 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet to a new folder ``path``, partitioned by ``partition_by``."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                cluster_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet to a new folder ``path``, partitioned by ``partition_by``.
+
+    Rows are first range-partitioned on the partition columns followed by
+    ``cluster_by`` (a key): Spark samples the data so write tasks get equal
+    shares, a large organization is split over several tasks and small ones
+    share a task. Each task then writes files for a few folders only, instead
+    of every task writing one small file into every folder.
+    """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *(cluster_by or []))
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -40,14 +50,16 @@ def write_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None,
               partition_by: list[str] | None = None, order_by: list[str] | None = None) -> str:
     """Export ``df`` as CSV with a header row (no index), one folder per partition value.
 
-    ``headers`` renames columns to their display names. With ``order_by`` the rows
-    of each partition are written sorted, so a report reads in its own order.
+    ``headers`` renames columns to their display names. With ``order_by`` the
+    rows are range-partitioned on the partition and order columns and sorted
+    within each task, so a large organization is written by several tasks and
+    its part files, read in name order, follow the report's own order.
     """
     out = df
-    if order_by and partition_by:
-        out = out.repartition(*partition_by).sortWithinPartitions(*partition_by, *order_by)
-    elif order_by:
-        out = out.coalesce(1).sortWithinPartitions(*order_by)
+    if order_by:
+        out = out.repartitionByRange(*(partition_by or []), *order_by).sortWithinPartitions(
+            *(partition_by or []), *order_by
+        )
     if headers:
         for c, h in headers.items():
             out = out.withColumnRenamed(c, h)

@@ -82,6 +82,16 @@ def test_csv_export_keeps_headers(spark, sf001):
     exports.export_ar_aging_csv(spark, sf001, out, dt.date(2025, 12, 31))
     back = spark.read.option("header", "true").csv(out)
     assert {"Total (FCY)", "Current", "1-15 days", "16-30 days", "31-45 days", ">45 days", "Total", "org_id"} <= set(back.columns)
+    # Part files of one organization, read in name order, are in customer order.
+    import glob
+    import os
+
+    import pandas as pd
+
+    for folder in glob.glob(os.path.join(out, "org_id=*")):
+        parts = sorted(glob.glob(os.path.join(folder, "part-*.csv")))
+        ids = pd.concat([pd.read_csv(f) for f in parts])["customer_id"].tolist()
+        assert ids == sorted(ids)
 
 
 def test_other_exports(spark, sf001):

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerlens.operators import report_tree as rt
 from ledgerlens.plans import reports as R
-from tests import report_reference as ref
+from tests import report_walk as ref
 from tests.helpers import norm, key
 
 
