@@ -1,15 +1,18 @@
 import datetime as dt
+import glob
+import json
+import os
 import tempfile
 
+import pandas as pd
+import pyarrow.parquet as pq
+
 from ledgerlens.operators.hierarchy import resolve_hierarchy
 from ledgerlens.operators import report_tree as rt
 from ledgerlens.plans import accounts, exports
 from ledgerlens.sources.tables import read_table
 from tests.helpers import assert_same_rows, rows_of_spark
 
-import pyarrow.parquet as pq
-import json
-
 
 def brute_force(rows):
     by = {(r["org_id"], r["account_id"]): r for r in rows}
@@ -83,11 +86,6 @@ def test_csv_export_keeps_headers(spark, sf001):
     back = spark.read.option("header", "true").csv(out)
     assert {"Total (FCY)", "Current", "1-15 days", "16-30 days", "31-45 days", ">45 days", "Total", "org_id"} <= set(back.columns)
     # Part files of one organization, read in name order, are in customer order.
-    import glob
-    import os
-
-    import pandas as pd
-
     for folder in glob.glob(os.path.join(out, "org_id=*")):
         parts = sorted(glob.glob(os.path.join(folder, "part-*.csv")))
         ids = pd.concat([pd.read_csv(f) for f in parts])["customer_id"].tolist()
