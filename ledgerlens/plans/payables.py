@@ -108,6 +108,35 @@ def payables_from_balance(spark: SparkSession, tables_dir: str, as_of: dt.date =
     )
 
 
+def vendor_credit_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor credit: amount applied to landed bills, what remains, and the reported balance's gap.
+
+    Applications are de-duplicated and kept only for landed bills of the same
+    organization (as in the bill credit lines), summed per credit before the
+    join, so the join is one row per credit on each side.
+    """
+    bills = current_bills(spark, tables_dir, ["bill_id", "org_id"])
+    lines = settlement.credit_lines(
+        read_table(spark, tables_dir, "credit_applications"), read_table(spark, tables_dir, "vendor_credits"), bills
+    )
+    applied = lines.groupBy("org_id", "vendor_credit_id").agg(
+        F.sum("credit_amount").alias("applied"), F.countDistinct("bill_id").alias("bill_count")
+    )
+    credits = read_table(spark, tables_dir, "vendor_credits").select(
+        "vendor_credit_id", "org_id", "vendor_id", "status", "total", "balance"
+    )
+    money = "decimal(28,2)"
+    out = credits.join(applied, ["org_id", "vendor_credit_id"], "left")
+    applied_amt = F.coalesce(F.col("applied"), F.lit(0)).cast(money)
+    return out.select(
+        "vendor_credit_id", "org_id", "vendor_id", "status", "total", "balance",
+        applied_amt.alias("applied"),
+        (F.col("total") - applied_amt).cast(money).alias("unapplied"),
+        (F.col("balance") - (F.col("total") - applied_amt)).cast(money).alias("balance_gap"),
+        F.coalesce(F.col("bill_count"), F.lit(0)).cast("bigint").alias("bill_count"),
+    )
+
+
 DEFAULT_VENDORS = ("Orvanel Millworks Supply LLC",)
 DEFAULT_STATUSES = ("open", "overdue", "partially_paid")
 
@@ -200,3 +229,15 @@ BILLS_BY_VENDOR_AND_STATUS_SQL = f"""
 SELECT * FROM ({BILL_SETTLEMENT_REPORT_SQL})
 WHERE vendor_name IN ('Orvanel Millworks Supply LLC') AND status IN ('open', 'overdue', 'partially_paid')
 """
+
+VENDOR_CREDIT_UTILIZATION_SQL = f"""
+WITH lines AS ({BILL_CREDIT_LINES_SQL}),
+applied AS (SELECT org_id, vendor_credit_id, sum(credit_amount) AS applied, count(DISTINCT bill_id) AS bill_count
+            FROM lines GROUP BY 1, 2)
+SELECT v.vendor_credit_id, v.org_id, v.vendor_id, v.status, v.total, v.balance,
+  CAST(coalesce(a.applied, 0) AS DECIMAL(28,2)) AS applied,
+  CAST(v.total - coalesce(a.applied, 0) AS DECIMAL(28,2)) AS unapplied,
+  CAST(v.balance - (v.total - coalesce(a.applied, 0)) AS DECIMAL(28,2)) AS balance_gap,
+  coalesce(a.bill_count, 0) AS bill_count
+FROM vendor_credits v LEFT JOIN applied a ON a.org_id = v.org_id AND a.vendor_credit_id = v.vendor_credit_id
+"""

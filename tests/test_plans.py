@@ -14,7 +14,7 @@ JOBS = [
     receivables.invoice_payment_delay_forecast,
     payables.bill_settlement_report, payables.bill_payment_lines, payables.bill_credit_lines,
     payables.due_bucket_summary, payables.vendor_due_crosstab, payables.payables_balance_gap,
-    payables.payables_from_balance, payables.bills_by_vendor_and_status,
+    payables.payables_from_balance, payables.bills_by_vendor_and_status, payables.vendor_credit_utilization,
     documents.open_documents, documents.documents_by_status, documents.bill_facets, documents.bank_accounts,
     documents.transactions_in_period, documents.expense_by_account,
     periods.financial_coverage_summary, periods.financial_coverage_detail, periods.derived_balance_sheet_report,
