@@ -139,6 +139,23 @@ def expense_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def customer_credit_note_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit notes per organization, customer and month, split into applied and unapplied.
+
+    A note is applied when it names an invoice. Repeats count once; one hash
+    aggregation with conditional sums, combined map-side for busy customers.
+    """
+    notes = distinct_table(spark, tables_dir, "credit_notes")
+    applied = F.col("invoice_id").isNotNull()
+    money = "decimal(28,2)"
+    return notes.groupBy("org_id", "customer_id", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("note_count"),
+        F.coalesce(F.sum(F.when(applied, F.col("total"))), F.lit(0)).cast(money).alias("applied_total"),
+        F.coalesce(F.sum(F.when(~applied, F.col("total"))), F.lit(0)).cast(money).alias("unapplied_total"),
+        F.sum(F.when(applied, 1).otherwise(0)).cast("bigint").alias("applied_count"),
+    )
+
+
 OPEN_DOCUMENTS_SQL = f"""
 SELECT 'invoice' AS doc_type, invoice_id AS doc_id, org_id, customer_id AS party_id, customer_name AS party_name,
   status, date, due_date, total, balance, exchange_rate
@@ -183,3 +200,11 @@ SELECT org_id, account_id, CAST(date_trunc('month', date) AS DATE) AS month, min
   CAST(sum(coalesce(amount, total)) AS DECIMAL(28,2)) AS amount, count(*) AS expense_count
 FROM (SELECT DISTINCT * FROM expenses) GROUP BY 1, 2, 3
 """
+
+CUSTOMER_CREDIT_NOTE_SUMMARY_SQL = """
+SELECT org_id, customer_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS note_count,
+  CAST(coalesce(sum(total) FILTER (WHERE invoice_id IS NOT NULL), 0) AS DECIMAL(28,2)) AS applied_total,
+  CAST(coalesce(sum(total) FILTER (WHERE invoice_id IS NULL), 0) AS DECIMAL(28,2)) AS unapplied_total,
+  count(*) FILTER (WHERE invoice_id IS NOT NULL) AS applied_count
+FROM (SELECT DISTINCT * FROM credit_notes) GROUP BY 1, 2, 3
+"""

@@ -16,7 +16,7 @@ JOBS = [
     payables.due_bucket_summary, payables.vendor_due_crosstab, payables.payables_balance_gap,
     payables.payables_from_balance, payables.bills_by_vendor_and_status, payables.vendor_credit_utilization,
     documents.open_documents, documents.documents_by_status, documents.bill_facets, documents.bank_accounts,
-    documents.transactions_in_period, documents.expense_by_account,
+    documents.transactions_in_period, documents.expense_by_account, documents.customer_credit_note_summary,
     periods.financial_coverage_summary, periods.financial_coverage_detail, periods.derived_balance_sheet_report,
     periods.monthly_period_results,
     reports.report_status, reports.report_catalog, reports.report_restatements, reports.period_starts,
