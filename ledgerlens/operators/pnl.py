@@ -167,13 +167,16 @@ def pnl_waterfall(reports: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def expense_breakdown(nodes: DataFrame, parent_depth: int = 1) -> DataFrame:
-    """Positive direct children of nodes at ``parent_depth`` named with 'Expense', with shares."""
+    """Positive direct children of nodes at ``parent_depth`` named with 'Expense', with shares.
+
+    Each node carries its parent's name from the numbering window, so this is
+    one filter over the node table and a share window per report.
+    """
     p = prepared(nodes)
-    parents = p.filter((F.col("depth") == parent_depth) & F.col("nm").contains("Expense")).select(
-        "report_id", F.col("line_no").alias("parent_line_no")
-    )
-    kids = p.filter((F.col("depth") == parent_depth + 1) & (F.col("t") > 0)).join(
-        parents, ["report_id", "parent_line_no"], "left_semi"
+    kids = p.filter(
+        (F.col("depth") == parent_depth + 1)
+        & (F.col("t") > 0)
+        & F.coalesce(F.col("parent_name"), F.lit("")).contains("Expense")
     )
     w = Window.partitionBy("report_id")
     return kids.select(

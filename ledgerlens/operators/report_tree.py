@@ -179,10 +179,18 @@ def number_nodes(flat: DataFrame, levels: int) -> DataFrame:
     """
     w = Window.partitionBy(*REPORT_KEY, "report_id").orderBy("path")
     upto = w.rowsBetween(Window.unboundedPreceding, -1)
-    last_at = [F.last(F.when(F.col("depth") == d, F.col("line_no")), ignorenulls=True).over(upto) for d in range(max(levels - 1, 1))]
+    levels_above = range(max(levels - 1, 1))
     numbered = flat.withColumn("line_no", F.row_number().over(w).cast("int"))
-    parent = F.when(F.col("depth") > 0, F.element_at(F.array(*last_at), F.col("depth")))
-    out = numbered.withColumn("parent_line_no", parent.cast("int"))
+    line_at = [F.last(F.when(F.col("depth") == d, F.col("line_no")), ignorenulls=True).over(upto) for d in levels_above]
+    # The parent's name rides along the same way (a struct keeps a null name distinct from "no row").
+    name_at = [
+        F.last(F.when(F.col("depth") == d, F.struct(F.col("name").alias("v"))), ignorenulls=True).over(upto)
+        for d in levels_above
+    ]
+    is_child = F.col("depth") > 0
+    out = numbered.withColumn(
+        "parent_line_no", F.when(is_child, F.element_at(F.array(*line_at), F.col("depth"))).cast("int")
+    ).withColumn("parent_name", F.when(is_child, F.element_at(F.array(*name_at), F.col("depth"))["v"]))
     label = F.coalesce(F.nullif(F.col("name"), F.lit("")), F.nullif(F.col("total_label"), F.lit("")))
     return out.withColumn("label", label).withColumn("is_group", F.coalesce(F.col("n_children"), F.lit(0)) > 0)
 
@@ -203,9 +211,12 @@ def current_sections(envelopes: DataFrame) -> DataFrame:
 
 
 def nodes_of_current(current: DataFrame) -> DataFrame:
-    """Node table (with the internal ``path``) of already selected, materialized current reports."""
+    """Node table of already selected, materialized current reports.
+
+    Adds the internal ``path`` (for ordering work) and ``parent_name``.
+    """
     levels = tree_levels(current)
-    return number_nodes(flatten_reports(current, levels), levels).select(*NODE_COLUMNS, "path")
+    return number_nodes(flatten_reports(current, levels), levels).select(*NODE_COLUMNS, "path", "parent_name")
 
 
 def report_nodes(envelopes: DataFrame) -> DataFrame:
