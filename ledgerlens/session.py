@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,10 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Jobs write their tables and streaming progress below this folder, so the
-    results survive the loss of any executor. It must be set by the deployment
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    results survive the loss of any executor. A cluster must set it
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``). A session on a single
+    machine, where every task sees the same disk, gets a new temporary folder instead.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="ledgerlens-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return root.rstrip("/")
