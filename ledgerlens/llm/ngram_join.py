@@ -37,7 +37,9 @@ BUCKETS = 1 << 22
 #: A bucket is frequent once a task counts this many n-grams in it, and the expected number four times.
 FREQUENT = 12
 FRAGMENT_BITS = 4
-_BITS = [f"b{i}" for i in range(4)]
+#: Columns of a set's parity bitmap, and of the same bitmap folded to a quarter.
+_BITS = [f"b{i}" for i in range(16)]
+_FOLDED = [f"f{i}" for i in range(4)]
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
@@ -53,8 +55,8 @@ def _node(values: np.ndarray) -> int:
 
 
 def _parity(values: np.ndarray) -> np.ndarray:
-    """256 bits, each telling whether an odd number of members falls on it."""
-    odd = np.bincount((values >> np.uint64(8)).astype(np.uint8), minlength=256).astype(np.uint8) & 1
+    """1024 bits, each telling whether an odd number of members falls on it."""
+    odd = np.bincount(((values >> np.uint64(8)) & np.uint64(1023)).astype(np.int64), minlength=1024).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
@@ -70,14 +72,14 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
             for values in shingle_sets(_texts(batch), width):
                 np.add.at(counts, (values & np.uint64(BUCKETS - 1)).astype(np.int64), 1)
                 rows.append((_node(values), len(values), *_parity(values)))
-            columns = np.array(rows, np.int64).reshape(-1, 6).T
+            columns = np.array(rows, np.int64).reshape(-1, 2 + len(_BITS)).T
             nulls = pa.nulls(len(rows), pa.int64())
             id_type = batch.column("doc_id").type
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns), nulls, nulls], names=names)
         at = np.flatnonzero(counts >= max(FREQUENT, 4 * counts.mean()))
         if len(at):
             nulls = pa.nulls(len(at), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(at), id_type), *[nulls] * 6, pa.array(at), pa.array(counts[at].astype(np.int64))], names=names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(at), id_type), *[nulls] * (2 + len(_BITS)), pa.array(at), pa.array(counts[at].astype(np.int64))], names=names)
 
     docs = docs.select("doc_id", "text")
     columns = ", ".join(f"{c} long" for c in ("node", "n", *_BITS, "bucket", "hits"))
@@ -128,23 +130,31 @@ def fragments(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, fragment int, members array<long>")
 
 
-def possible(a: str, b: str, percent: int) -> str:
+def possible(a: str, b: str, percent: int, bits: list[str]) -> str:
     """SQL: whether sets ``a`` and ``b`` may link, by their sizes and the least difference their bitmaps allow."""
-    least = " + ".join(f"bit_count({a}.{c} ^ {b}.{c})" for c in _BITS)
+    least = " + ".join(f"bit_count({a}.{c} ^ {b}.{c})" for c in bits)
     sizes = f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
     return f"{sizes} AND {100 + percent} * ({least}) <= {100 - percent} * ({a}.n + {b}.n)"
 
 
+def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that sizes and whole bitmaps do not exclude."""
+    described = pairs.join(sets.alias("x"), F.col("a") == F.col("x.node")).join(sets.alias("y"), F.col("b") == F.col("y.node"))
+    return described.filter(possible("x", "y", percent, _BITS)).select("a", "b")
+
+
 def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets link, by summed overlaps of fragments."""
-    pairs = written(pairs, "ngram-pairs")
+    pairs = written(plausible(pairs, sets, percent), "ngram-pairs")
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = written(needed.join(sets.select("node", "doc_id"), "node").select("doc_id").distinct(), "ngram-compared")
     texts = docs.join(small_side(ids), "doc_id", "left_semi")
-    cut = written(fragments(texts, width).dropDuplicates(["node", "fragment"]), "ngram-fragments")
+    cut = written(fragments(texts, width), "ngram-fragments")
     of_a = pairs.join(cut.select(F.col("node").alias("a"), "fragment", F.col("members").alias("left")), "a")
     both = of_a.join(cut.select(F.col("node").alias("b"), "fragment", F.col("members").alias("right")), ["b", "fragment"])
-    shared = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("partial")).groupBy("a", "b").agg(F.sum("partial").alias("shared"))
+    # A repeated row gives its fragments again; the same overlap is then taken once.
+    partial = both.select("a", "b", "fragment", F.size(F.array_intersect("left", "right")).alias("partial")).distinct()
+    shared = partial.groupBy("a", "b").agg(F.sum("partial").alias("shared"))
     size_a, size_b = (sets.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}")) for c in "ab")
     united = F.col("n_a") + F.col("n_b") - F.col("shared")
     return shared.join(size_a, "a").join(size_b, "b").filter(100 * F.col("shared") >= percent * united).select("a", "b")
@@ -166,15 +176,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shared = written(firsts.join(several, "ngram").distinct(), "ngram-shared")
 
     to_hub = shared.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    described_a, described_b = sets.alias("x"), sets.alias("y")
-    to_hub = to_hub.join(described_a, F.col("a") == F.col("x.node")).join(described_b, F.col("b") == F.col("y.node")).filter(possible("x", "y", percent)).select("a", "b")
     links = written(linked(to_hub, docs, sets, width, percent), "ngram-links")
 
     groups = connected_components(links)
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = grouped.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("ngram")
-    left = written(grouped.join(apart, "ngram").join(sets.drop("doc_id"), "node"), "ngram-apart")
-    other = F.expr(f"x.ngram = y.ngram AND x.node < y.node AND x.component != y.component AND x.node != x.hub AND y.node != y.hub AND {possible('x', 'y', percent)}")
+    folded = sets.select("node", "n", *(F.expr(" ^ ".join(_BITS[i::4])).alias(c) for i, c in enumerate(_FOLDED)))
+    left = written(grouped.join(apart, "ngram").join(folded, "node"), "ngram-apart")
+    other = F.expr(f"x.ngram = y.ngram AND x.node < y.node AND x.component != y.component AND x.node != x.hub AND y.node != y.hub AND {possible('x', 'y', percent, _FOLDED)}")
     more = left.alias("x").join(left.alias("y"), other).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     links = links.union(linked(more, docs, sets, width, percent))
 
