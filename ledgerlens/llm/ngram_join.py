@@ -138,26 +138,35 @@ def possible(a: str, b: str, percent: int, bits: list[str]) -> str:
 
 
 def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that sizes and whole bitmaps do not exclude."""
+    """The pairs ``a``, ``b`` that sizes and whole bitmaps do not exclude, with the sets' sizes."""
     described = pairs.join(sets.alias("x"), F.col("a") == F.col("x.node")).join(sets.alias("y"), F.col("b") == F.col("y.node"))
-    return described.filter(possible("x", "y", percent, _BITS)).select("a", "b")
+    return described.filter(possible("x", "y", percent, _BITS)).select("a", "b", F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
+
+
+def overlaps(pairs: DataFrame, cut: DataFrame) -> DataFrame:
+    """Per pair, summed over the fragments in ``cut``: the n-grams in both sets, and those in only one."""
+    of_a = pairs.join(cut.select(F.col("node").alias("a"), "fragment", F.col("members").alias("left")), "a")
+    both = of_a.join(cut.select(F.col("node").alias("b"), "fragment", F.col("members").alias("right")), ["b", "fragment"])
+    common = F.size(F.array_intersect("left", "right"))
+    # A repeated row gives its fragments again; the same overlap is then taken once.
+    partial = both.select("a", "b", "n_a", "n_b", "fragment", common.alias("common"), (F.size("left") + F.size("right") - 2 * common).alias("single")).distinct()
+    return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"), F.sum("single").alias("single"))
 
 
 def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose sets link, by summed overlaps of fragments."""
+    """The pairs ``a``, ``b`` of nodes whose sets link, by summed overlaps of fragments.
+
+    Most pairs that do not link differ too much in the first fragments already.
+    """
     pairs = written(plausible(pairs, sets, percent), "ngram-pairs")
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = written(needed.join(sets.select("node", "doc_id"), "node").select("doc_id").distinct(), "ngram-compared")
     texts = docs.join(small_side(ids), "doc_id", "left_semi")
     cut = written(fragments(texts, width), "ngram-fragments")
-    of_a = pairs.join(cut.select(F.col("node").alias("a"), "fragment", F.col("members").alias("left")), "a")
-    both = of_a.join(cut.select(F.col("node").alias("b"), "fragment", F.col("members").alias("right")), ["b", "fragment"])
-    # A repeated row gives its fragments again; the same overlap is then taken once.
-    partial = both.select("a", "b", "fragment", F.size(F.array_intersect("left", "right")).alias("partial")).distinct()
-    shared = partial.groupBy("a", "b").agg(F.sum("partial").alias("shared"))
-    size_a, size_b = (sets.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}")) for c in "ab")
-    united = F.col("n_a") + F.col("n_b") - F.col("shared")
-    return shared.join(size_a, "a").join(size_b, "b").filter(100 * F.col("shared") >= percent * united).select("a", "b")
+    apart = overlaps(pairs, cut.filter("fragment < 3")).filter((100 + percent) * F.col("single") > (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    close = written(pairs.join(apart.select("a", "b"), ["a", "b"], "left_anti"), "ngram-close")
+    united = F.col("n_a") + F.col("n_b") - F.col("common")
+    return overlaps(close, cut).filter(100 * F.col("common") >= percent * united).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

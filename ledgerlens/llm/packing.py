@@ -20,35 +20,44 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerlens.llm import pretokens
-from ledgerlens.llm.storage import documents, written
+from ledgerlens.llm.storage import documents, text_blocks, written
 
 #: Encoded pieces that a Python worker remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
+#: Marks that a tokenizer always parts from the Latin word before them, and where such letters end.
+MARKS, LATIN_END = frozenset(".,;:!?)"), "\u0250"
 _memory: dict[str, dict[str, bytes]] = {}
 
 
+def _remember(known: dict[str, bytes], new: list[str], encoder: Tokenizer) -> None:
+    """Add the token ids of ``new`` pieces, encoding each word once, whatever mark follows it."""
+    marked = [k for k in new if k[-1:] in MARKS and k[:-1].isalpha() and max(k) < LATIN_END]
+    plain = list({*new, *(k[:-1] for k in marked), *(pretokens.MARK + k[-1] for k in marked)}.difference(known, marked))
+    encoded = encoder.encode_batch([pretokens.piece(k) for k in plain], add_special_tokens=False)
+    known.update((k, np.array(e.ids, "<u4").tobytes()) for k, e in zip(plain, encoded, strict=True))
+    known.update((k, known[k[:-1]] + known[pretokens.MARK + k[-1]]) for k in marked)
+
+
 def token_bytes(texts: list[str], tokenizer: str) -> list[bytes]:
     """The token ids of each text as little-endian unsigned 32-bit numbers."""
     encoder, special = pretokens.load(tokenizer)
     known = _memory.setdefault(tokenizer, {})
-    out = []
-    for text in texts:
-        names = pretokens.keys(text, special)
-        if new := list(set(names).difference(known)):
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(names))
-            encoded = encoder.encode_batch([pretokens.piece(k) for k in new], add_special_tokens=False)
-            known.update((k, np.array(e.ids, "<u4").tobytes()) for k, e in zip(new, encoded, strict=True))
-        out.append(b"".join(map(known.__getitem__, names)))
-    return out
+    named = [pretokens.keys(text, special) for text in texts]
+    if new := {k for names in named for k in names if k not in known}:
+        if len(known) > REMEMBERED:  # what came first is mostly what is frequent
+            known = _memory[tokenizer] = dict(islice(known.items(), REMEMBERED // 2))
+            new = {k for names in named for k in names if k not in known}
+        _remember(known, list(new), encoder)
+    return [b"".join(map(known.__getitem__, names)) for names in named]
 
 
 def encode_parts(docs: DataFrame, tokenizer: str, capacity: int, separator: int) -> DataFrame:
@@ -59,8 +68,8 @@ def encode_parts(docs: DataFrame, tokenizer: str, capacity: int, separator: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner, rows = [], []
-            for i, text in enumerate(batch.column("text")):
-                ids = token_bytes([text.as_py() or ""], tokenizer)[0] + end
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for i, ids in enumerate(ids + end for a, b in text_blocks(texts) for ids in token_bytes(texts[a:b], tokenizer)):
                 total = len(ids) // 4
                 first = total % capacity or capacity
                 for k, start in enumerate([0, *range(first, total, capacity)]):

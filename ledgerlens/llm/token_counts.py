@@ -63,11 +63,23 @@ def distinct_pretokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     return counted.mapInArrow(encode, "piece string, n long, tokens long")
 
 
+def least_frequency(pieces: DataFrame, most: int) -> float:
+    """The frequency from which on there are at most ``most`` pieces, to a 64th part of a doubling."""
+    steps = sorted(pieces.groupBy(F.ceil(64 * F.log2("n")).alias("step")).agg(F.count("*").alias("pieces"), F.max("n").alias("n")).collect(), reverse=True)
+    least, total = float("inf"), 0
+    for i, row in enumerate(steps):
+        total += row["pieces"]
+        if total > most:
+            break
+        least = steps[i + 1]["n"] + 1 if i + 1 < len(steps) else 0
+    return least
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row of ``docs`` (columns ``doc_id``, ``text``)."""
     docs = docs.select("doc_id", "text")
     pieces = written(distinct_pretokens(docs, tokenizer), "pretokens")
-    common = pieces.orderBy(F.desc("n"), "piece").limit(frequent).select("piece", "tokens").toPandas()
+    common = pieces.filter(F.col("n") >= least_frequency(pieces, frequent)).select("piece", "tokens").toPandas()
     handle = docs.sparkSession.sparkContext.broadcast(dict(zip(common["piece"], common["tokens"].astype(int), strict=True)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
