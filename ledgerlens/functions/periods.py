@@ -42,6 +42,10 @@ def shifted_date(as_of, frequency, k) -> Column:
 
 
 def comparison_periods(requests: DataFrame, as_of: str = "as_of", frequency: str = "frequency", n: str = "n") -> DataFrame:
-    """Expand each request row into k = 0..n rows with its k-th earlier as-of date ``period_date``."""
-    k = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.least(F.col(n), F.lit(4))))).alias("k")
+    """Expand each request row into k = 0..n rows with its k-th earlier as-of date ``period_date``.
+
+    The run fails if a row asks for fewer than 0 or more than 4 earlier periods.
+    """
+    wrong = F.raise_error(F.concat(F.lit("a report compares 0 to 4 earlier periods, not "), F.col(n).cast("string"))).cast("int")
+    k = F.explode(F.sequence(F.lit(0), F.when(F.col(n).between(0, 4), F.col(n)).otherwise(wrong))).alias("k")
     return requests.select("*", k).withColumn("period_date", shifted_date(as_of, frequency, F.col("k")))

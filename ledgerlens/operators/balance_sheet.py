@@ -100,11 +100,12 @@ def shift_date(d: dt.date, frequency: str, k: int) -> dt.date:
 
 
 def comparison_dates(as_of: dt.date, frequency: str, n: int) -> list[dt.date]:
-    """d_0..d_n; an unknown frequency gives only d_0."""
+    """d_0..d_n for ``n`` from 0 to 4; an unknown frequency gives only d_0."""
+    if not 0 <= int(n) <= 4:
+        raise ValueError(f"a report compares 0 to 4 earlier periods, not {n}")
     if frequency not in FREQUENCIES:
         return [as_of]
-    n = max(0, min(int(n), 4))
-    return [shift_date(as_of, frequency, k) for k in range(n + 1)]
+    return [shift_date(as_of, frequency, k) for k in range(int(n) + 1)]
 
 
 def compare_periods(rows: DataFrame, key: list[str], value: str, dates: list[dt.date], dtype: str) -> DataFrame:

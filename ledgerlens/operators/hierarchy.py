@@ -5,7 +5,8 @@ round every account that has not reached its root jumps to the pointer of the
 account it points at, taking that account's name path with it, so the
 distance covered doubles: a chain of length L needs about log2(L) rounds of
 one join each, with no limit on L. An account whose chain grows longer than
-its organization has accounts is on, or leads into, a cycle.
+its organization has accounts is on, or leads into, a cycle. A first pass
+without names finds those accounts, so names are only gathered along chains that end.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_hierarchy(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_hierarchy(accounts: DataFrame) -> DataFrame:
     """Per account: root_account_id, level (parent steps) and path_names (root first).
 
     ``accounts`` needs account_id, org_id, account_name, parent_account_id.
@@ -24,7 +25,7 @@ def resolve_hierarchy(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
     a = accounts.select("account_id", "org_id", "account_name", "parent_account_id")
     ids = a.select(F.col("account_id").alias("parent_account_id"), "org_id", F.lit(True).alias("__known"))
     sizes = a.groupBy("org_id").agg(F.count(F.lit(1)).alias("org_size"))
-    state = (
+    start = (
         a.join(ids, ["parent_account_id", "org_id"], "left")
         .join(sizes, "org_id")
         .select(
@@ -36,38 +37,39 @@ def resolve_hierarchy(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.lit(0).alias("steps"),
             F.array(F.col("account_name")).alias("path"),
         )
+        .checkpoint(eager=True)
     )
-    state = state.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    nameless = start.withColumn("path", F.array().cast("array<string>"))
+    ended = _follow(nameless).filter("next IS NULL AND steps <= org_size").select("account_id", "org_id")
+    named = _follow(start.join(ended, ["account_id", "org_id"], "left_semi"))
+    found = named.select(
+        "account_id", "org_id", F.col("hop").alias("root_account_id"), F.col("steps").cast("int").alias("level"), F.col("path").alias("path_names")
+    )
+    return start.select("account_id", "org_id").join(found, ["account_id", "org_id"], "left")
+
+
+def _follow(state: DataFrame) -> DataFrame:
+    """Jump from pointer to pointer until every chain has ended or outgrown its organization."""
+    while True:
         active = F.col("next").isNotNull() & (F.col("steps") <= F.col("org_size"))
-        if state.filter(active).isEmpty():
-            break
+        moving, still = state.filter(active), state.filter(~active)
+        if moving.isEmpty():
+            return state
         y = state.select(
-            F.col("account_id").alias("y_id"),
-            F.col("org_id").alias("y_org"),
+            F.col("account_id").alias("next"),
+            "org_id",
             F.col("hop").alias("y_hop"),
             F.col("next").alias("y_next"),
             F.col("steps").alias("y_steps"),
             F.col("path").alias("y_path"),
         )
-        joined = state.join(
-            y, (F.col("next") == F.col("y_id")) & (F.col("org_id") == F.col("y_org")) & active, "left"
-        )
-        moved = F.col("y_id").isNotNull()
-        state = joined.select(
+        moved = moving.join(y, ["next", "org_id"]).select(
             "account_id",
             "org_id",
             "org_size",
-            F.when(moved, F.col("y_hop")).otherwise(F.col("hop")).alias("hop"),
-            F.when(moved, F.col("y_next")).otherwise(F.col("next")).alias("next"),
-            F.when(moved, F.col("steps") + 1 + F.col("y_steps")).otherwise(F.col("steps")).alias("steps"),
-            F.when(moved, F.concat(F.col("y_path"), F.col("path"))).otherwise(F.col("path")).alias("path"),
-        ).checkpoint(eager=True)
-    done = F.col("next").isNull() & (F.col("steps") <= F.col("org_size"))
-    return state.select(
-        "account_id",
-        "org_id",
-        F.when(done, F.col("hop")).alias("root_account_id"),
-        F.when(done, F.col("steps")).cast("int").alias("level"),
-        F.when(done, F.col("path")).alias("path_names"),
-    )
+            F.col("y_hop").alias("hop"),
+            F.col("y_next").alias("next"),
+            (F.col("steps") + 1 + F.col("y_steps")).alias("steps"),
+            F.concat(F.col("y_path"), F.col("path")).alias("path"),
+        )
+        state = still.union(moved).checkpoint(eager=True)

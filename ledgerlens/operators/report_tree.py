@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-REPORT_TYPES = ("profit_and_loss", "balance_sheet")
 REPORT_KEY = ["org_id", "report_type", "basis", "from_date", "to_date"]
 REPORT_COLUMNS = ["report_id", *REPORT_KEY]
 CONTEXT_FIELDS = (
@@ -32,10 +31,7 @@ def _vget(v: Column, path: str, dtype: str) -> Column:
 
 def sections_of(v: Column, report_type: Column) -> Column:
     """The section array named after the report type (null when absent or not an array)."""
-    out = F.lit(None).cast("array<variant>")
-    for rt in reversed(REPORT_TYPES):
-        out = F.when(report_type == rt, _vget(v, f"$.{rt}", "array<variant>")).otherwise(out)
-    return out
+    return _vget(F.try_element_at(_vget(v, "$", "map<string,variant>"), report_type), "$", "array<variant>")
 
 
 def parse_envelopes(docs: DataFrame) -> DataFrame:
@@ -48,19 +44,23 @@ def parse_envelopes(docs: DataFrame) -> DataFrame:
     # The parsed document comes out of a one-row generator: later filters on
     # fields derived from it stay above the generator, so every body is
     # parsed once, however many fields are read from it.
-    parsed = F.array(F.struct(F.try_parse_json(F.col("body")).alias("doc")))
-    out = docs.select("*", F.inline(parsed)).withColumn(
-        "parsed", F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{")
-    )
+    #
+    # The parser ignores what follows a complete value. Inside an array that ends
+    # with a known string, any text after the object spoils the array.
+    closed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    parts = F.array(F.struct(_vget(closed, "$", "array<variant>").alias("parts")))
+    whole = (F.size("parts") == 2) & (_vget(F.try_element_at("parts", F.lit(2)), "$", "string") == "end")
+    out = docs.select("*", F.inline(parts)).withColumn("doc", F.when(whole, F.try_element_at("parts", F.lit(1)))).drop("parts")
+    out = out.withColumn("parsed", F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{"))
     out = (
-        out.withColumn("code", F.when(F.col("parsed"), _vget(F.col("doc"), "$.code", "bigint")))
+        out.withColumn("code", F.when(F.col("parsed"), _vget(F.col("doc"), "$.code", "decimal(38,10)")))
         .withColumn("message", F.when(F.col("parsed"), _vget(F.col("doc"), "$.message", "string")))
         .withColumn("sections", F.when(F.col("parsed"), sections_of(F.col("doc"), F.col("report_type"))))
     )
     reason = (
         F.when(~F.col("parsed"), F.lit("body is not a JSON object"))
         .when(F.col("code").isNull(), F.lit("missing response code"))
-        .when(F.col("code") != 0, F.concat(F.lit("error code "), F.col("code").cast("string"), F.lit(": "),
+        .when(F.col("code") != 0, F.concat(F.lit("error code "), _vget(F.col("doc"), "$.code", "string"), F.lit(": "),
                                             F.coalesce(F.col("message"), F.lit("Unknown error"))))
         .when(F.col("sections").isNull(), F.concat(F.lit("no "), F.col("report_type"), F.lit(" array")))
     )
@@ -133,13 +133,28 @@ def tree_levels(reports: DataFrame) -> int:
 
     ``schema_of_variant`` merges the shapes of all nodes of a report, so its
     text has one ``account_transactions`` per level of nesting whatever the
-    number of nodes; the maximum over reports is one small aggregation.
+    number of nodes; the maximum over reports is one small aggregation. Where some
+    node has another value in place of a child list, the merged shape hides what is
+    nested deeper; levels are then added until no node is left.
     """
     nesting = F.array_max(
         F.transform("sections", lambda s: F.size(F.split(F.schema_of_variant(s), "account_transactions")) - 1)
     )
-    deepest = reports.filter(F.size("sections") > 0).agg(F.max(nesting)).first()[0]
-    return 1 + int(deepest or 0)
+    hidden = F.exists("sections", lambda s: F.schema_of_variant(s).contains("account_transactions: VARIANT"))
+    deepest, mixed = reports.filter(F.size("sections") > 0).agg(F.max(nesting), F.max(hidden)).first()
+    levels = 1 + int(deepest or 0)
+    while mixed and not _expanded(reports, levels).filter("n.node IS NOT NULL").isEmpty():
+        levels += 1
+    return levels
+
+
+def _expanded(reports: DataFrame, levels: int) -> DataFrame:
+    """The nodes of the first ``levels`` levels; those of the next one are pending."""
+    frontier = reports.select(*REPORT_COLUMNS, F.posexplode("sections").alias("pos", "v"))
+    frontier = frontier.select(*REPORT_COLUMNS, _node_struct(F.array(F.col("pos").cast("int")), F.lit(0), F.col("v")).alias("n"))
+    for _ in range(levels):
+        frontier = _expand_one_level(frontier, REPORT_COLUMNS)
+    return frontier
 
 
 def flatten_reports(reports: DataFrame, levels: int | None = None) -> DataFrame:
@@ -154,11 +169,7 @@ def flatten_reports(reports: DataFrame, levels: int | None = None) -> DataFrame:
     """
     keep = REPORT_COLUMNS
     levels = levels if levels is not None else tree_levels(reports)
-    frontier = reports.select(
-        *keep, F.posexplode(F.col("sections")).alias("pos", "v")
-    ).select(*keep, _node_struct(F.array(F.col("pos").cast("int")), F.lit(0), F.col("v")).alias("n"))
-    for _ in range(levels):
-        frontier = _expand_one_level(frontier, keep)
+    frontier = _expanded(reports, levels)
     # Every node is resolved after ``levels`` expansions; fail loudly rather than drop any.
     guard = F.when(F.col("n.node").isNotNull(), F.raise_error(F.lit("report tree deeper than its measured depth")))
     return frontier.select(

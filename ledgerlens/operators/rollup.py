@@ -29,9 +29,13 @@ PNL_GROUPS = tuple(g for _, gs in PNL_LAYOUT for g in gs)
 
 
 def postings_of(postings: DataFrame, report_type: str, basis: str) -> DataFrame:
-    """Distinct postings of one report type and basis with a non-empty name path."""
+    """Distinct postings of one report type and basis with a non-empty name path.
+
+    Copies of a posting agree in all columns, so only those that a rollup reads are compared.
+    """
     return (
         postings.filter((F.col("report_type") == report_type) & (F.col("basis") == basis))
+        .select("posting_id", "org_id", "account_id", "date", "name_path", "amount")
         .distinct()
         .filter(F.size("name_path") >= 1)
     )
@@ -153,14 +157,18 @@ def rollup_pnl(postings: DataFrame, basis: str = "Accrual") -> DataFrame:
 
 
 def pnl_rollup_trend(postings: DataFrame, first_month: dt.date, last_month: dt.date, basis: str = "Accrual") -> DataFrame:
-    """Monthly net profit and revenue per organization from postings, 0 for empty months."""
+    """Monthly net profit and revenue per organization from postings, 0 for empty months.
+
+    Every organization with a posting of this report type and basis is listed.
+    """
     p = postings_of(postings, "profit_and_loss", basis).filter(F.element_at("name_path", 1).isin(*PNL_GROUPS))
     sums = group_sums(p)
     net = section_totals(sums)["Net Profit/Loss"]
     per_month = sums.select(
         "org_id", "month", net.alias("net_profit"), (F.col("`Operating Income`") + F.col("`Non Operating Income`")).alias("revenue")
     )
-    spine = sums.select("org_id").distinct().select(
+    listed = postings.filter((F.col("report_type") == "profit_and_loss") & (F.col("basis") == basis))
+    spine = listed.select("org_id").distinct().select(
         "org_id", F.explode(F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
     out = spine.join(per_month, ["org_id", "month"], "left")

@@ -10,8 +10,6 @@ from ledgerlens.operators import rollup
 from ledgerlens.operators.balance_sheet import comparison_dates
 from ledgerlens.sources.tables import read_table
 
-POSTING_COLUMNS = ["posting_id", "org_id", "account_id", "date", "report_type", "basis", "name_path", "amount"]
-
 
 def _postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ledger_postings")

@@ -15,18 +15,27 @@ from ledgerlens.sources.tables import read_table
 YEAR_END_2025 = dt.date(2025, 12, 31)
 
 
-def envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed response, spread by report key, parsed and validated."""
-    return rt.parse_envelopes(rt.spread_by_report(read_table(spark, tables_dir, "report_documents")))
+def envelopes(spark: SparkSession, tables_dir: str, wanted: str | None = None) -> DataFrame:
+    """Landed responses, parsed and validated.
 
+    ``wanted`` is an SQL condition on the columns of the report key. It selects whole reports with
+    all their fetches, so it is applied before any body is read.
+    """
+    docs = read_table(spark, tables_dir, "report_documents")
+    return rt.parse_envelopes(docs if wanted is None else docs.filter(wanted))
 
-def report_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Node table of the current reports, with the internal ``path`` column."""
-    return rt.report_nodes(envelopes(spark, tables_dir))
+
+PNL = "report_type = 'profit_and_loss'"
 
 
-def current_report_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.current_reports(envelopes(spark, tables_dir)).select(*rt.REPORT_COLUMNS)
+def _sheets(dates: list[dt.date]) -> str:
+    days = ", ".join(f"DATE'{d}'" for d in dates)
+    return f"report_type = 'balance_sheet' AND basis = 'Accrual' AND to_date IN ({days})"
+
+
+def report_nodes(spark: SparkSession, tables_dir: str, wanted: str | None = None) -> DataFrame:
+    """Node table of the current reports, with the internal ``path`` column."""
+    return rt.report_nodes(envelopes(spark, tables_dir, wanted))
 
 
 def report_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +67,7 @@ def period_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pnl_inputs(spark, tables_dir):
-    current = rt.current_sections(envelopes(spark, tables_dir))
+    current = rt.current_sections(envelopes(spark, tables_dir, PNL))
     return current.select(*rt.REPORT_COLUMNS), rt.nodes_of_current(current)
 
 
@@ -104,12 +113,12 @@ def pnl_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expense_breakdown(spark: SparkSession, tables_dir: str, parent_depth: int = 1) -> DataFrame:
     """Positive children of expense nodes with their share of the report's expense total."""
-    return pnl.expense_breakdown(report_nodes(spark, tables_dir), parent_depth)
+    return pnl.expense_breakdown(report_nodes(spark, tables_dir, PNL), parent_depth)
 
 
 def section_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sections of each P&L report with total and class."""
-    return pnl.section_summary(report_nodes(spark, tables_dir))
+    return pnl.section_summary(report_nodes(spark, tables_dir, PNL))
 
 
 def pnl_analysis_report(
@@ -121,17 +130,17 @@ def pnl_analysis_report(
     default every period. Failed or empty responses give no statement; they
     are listed by :func:`report_status`.
     """
-    nodes = report_nodes(spark, tables_dir)
+    wanted = PNL
     if first is not None:
-        nodes = nodes.filter(F.col("from_date") >= F.lit(first))
+        wanted += f" AND from_date >= DATE'{first}'"
     if last is not None:
-        nodes = nodes.filter(F.col("to_date") <= F.lit(last))
-    return pnl.pnl_statement(nodes)
+        wanted += f" AND to_date <= DATE'{last}'"
+    return pnl.pnl_statement(report_nodes(spark, tables_dir, wanted))
 
 
 def pnl_two_level_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each P&L section after its direct children, amounts in the first-total column."""
-    return pnl.pnl_two_level(report_nodes(spark, tables_dir))
+    return pnl.pnl_two_level(report_nodes(spark, tables_dir, PNL))
 
 
 def non_zero_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,12 +150,12 @@ def non_zero_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flat_balance_sheet_report(spark: SparkSession, tables_dir: str, as_of: dt.date = YEAR_END_2025) -> DataFrame:
     """Each organization's Accrual balance sheet at ``as_of`` as account and balance rows."""
-    return bs.flat_balance_sheet(bs.sheets_at(report_nodes(spark, tables_dir), [as_of]))
+    return bs.flat_balance_sheet(bs.sheets_at(report_nodes(spark, tables_dir, _sheets([as_of])), [as_of]))
 
 
 def tiered_balance_sheet_report(spark: SparkSession, tables_dir: str, as_of: dt.date = YEAR_END_2025) -> DataFrame:
     """Balance sheets at ``as_of`` in grand/sub/first total columns, Other Current Assets promoted."""
-    sheets = bs.sheets_at(report_nodes(spark, tables_dir), [as_of])
+    sheets = bs.sheets_at(report_nodes(spark, tables_dir, _sheets([as_of])), [as_of])
     return bs.tiered_balance_sheet(bs.promote_subtree(sheets))
 
 
@@ -159,7 +168,7 @@ def balance_sheet_comparison_report(
 ) -> DataFrame:
     """Balance sheet at ``as_of`` beside up to four earlier sheets, one column per period."""
     dates = bs.comparison_dates(as_of, frequency, n)
-    return bs.balance_sheet_comparison(bs.sheets_at(report_nodes(spark, tables_dir), dates), dates)
+    return bs.balance_sheet_comparison(bs.sheets_at(report_nodes(spark, tables_dir, _sheets(dates)), dates), dates)
 
 
 PERIOD_STARTS_SQL = """
