@@ -18,13 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     shuffled, and no node's neighbours are ever gathered in a row.
     """
     edges = links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges, before = written(edges, "components"), None
+    edges = written(edges, "components")
     while True:
-        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-        if state == before or not state[0]:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
-        before = state
         both = edges.union(edges.select("v", "u"))
+        lower, higher = F.count_if(F.col("v") < F.col("u")), F.count_if(F.col("v") > F.col("u"))
+        if both.groupBy("u").agg(lower.alias("lower"), higher.alias("higher")).filter("lower > 1 OR lower = 1 AND higher > 0").isEmpty():
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
         lowest = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
         large = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = written(large, "components")
