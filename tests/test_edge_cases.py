@@ -59,29 +59,32 @@ def test_fcy_without_a_rate_column(spark):
     assert row["total_fcy"] == D("10.00")
 
 
-def test_settlement_vectors(spark):
+def test_settlement_of_bills_paid_in_parts(spark):
     bills = spark.createDataFrame(
-        [(1, 7, "A", AS_OF - dt.timedelta(days=5), D("100.00")), (2, 7, "B", AS_OF + dt.timedelta(days=20), D("200.00")),
-         (3, 7, "C", AS_OF + dt.timedelta(days=100), D("300.00")), (4, 7, "D", None, D("50.00")),
-         (1, 8, "A other org", AS_OF, D("10.00"))],
+        [(1, 7, "Harbor Print", AS_OF + dt.timedelta(days=12), D("840.50")), (2, 7, "Mill Foods", AS_OF + dt.timedelta(days=45), D("1260.00")),
+         (3, 7, "Quarry Tools", AS_OF - dt.timedelta(days=3), D("95.25")), (4, 7, "Undated", None, D("61.00")),
+         (1, 8, "Same id, other organization", AS_OF, D("33.10"))],
         "bill_id long, org_id long, vendor_name string, due_date date, total decimal(18,2)")
     pays = spark.createDataFrame(
-        [(7, 1, 11, D("10.00"), AS_OF), (7, 1, 12, D("10.00"), AS_OF), (7, 1, 12, D("10.00"), AS_OF),
-         (7, 2, 13, D("50.00"), AS_OF), (7, None, 14, D("99.00"), AS_OF)],
+        [(7, 1, 11, D("300.25"), AS_OF), (7, 1, 12, D("140.00"), AS_OF), (7, 1, 12, D("140.00"), AS_OF),  # a repeated row counts once
+         (7, 3, 13, D("80.25"), AS_OF), (7, None, 14, D("17.00"), AS_OF)],
         "org_id long, bill_id long, payment_id long, amount decimal(18,2), payment_date date")
     apps = spark.createDataFrame(
-        [(21, 7, 1, D("4.00"), AS_OF), (22, 7, 1, D("6.00"), AS_OF), (23, 7, 3, D("100.00"), AS_OF),
-         (24, 7, 3, D("5.00"), AS_OF), (21, 7, 999, D("1.00"), AS_OF)],
+        [(21, 7, 1, D("15.00"), AS_OF), (22, 7, 1, D("35.25"), AS_OF), (23, 7, 2, D("400.00"), AS_OF),
+         (24, 7, 2, D("8.00"), AS_OF),  # its credit never landed
+         (21, 7, 999, D("2.00"), AS_OF)],
         "vendor_credit_id long, org_id long, bill_id long, credit_amount decimal(18,2), date date")
     credits = spark.createDataFrame([(21, 7), (22, 7), (23, 7)], "vendor_credit_id long, org_id long")
     paid, credited = settlement.settlement_totals(pays, apps, credits)
-    out = {(r["org_id"], r["bill_id"]): r for r in settlement.settle_bills(bills, paid, credited, AS_OF).collect()}
-    assert out[(7, 1)]["amount_due"] == D("70.00") and out[(7, 1)]["aging_bucket"] == "Overdue"
-    assert out[(7, 2)]["amount_due"] == D("150.00") and out[(7, 2)]["aging_bucket"] == "0–30 days"
-    assert out[(7, 3)]["amount_due"] == D("200.00") and out[(7, 3)]["aging_bucket"] == ">90 days"
-    assert out[(7, 4)]["amount_due"] == D("50.00") and out[(7, 4)]["aging_bucket"] is None
-    assert out[(8, 1)]["total_paid"] == 0 and out[(8, 1)]["amount_due"] == D("10.00")
-    assert len(out) == 5
+    out = {(r["org_id"], r["bill_id"]): (r["total_paid"], r["amount_due"], r["aging_bucket"])
+           for r in settlement.settle_bills(bills, paid, credited, AS_OF).collect()}
+    assert out == {
+        (7, 1): (D("440.25"), D("350.00"), "0–30 days"),
+        (7, 2): (D("0.00"), D("860.00"), "31–60 days"),
+        (7, 3): (D("80.25"), D("15.00"), "Overdue"),
+        (7, 4): (D("0.00"), D("61.00"), None),
+        (8, 1): (D("0.00"), D("33.10"), "0–30 days"),
+    }
 
 
 def test_settlement_of_empty_inputs(spark):

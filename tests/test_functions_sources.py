@@ -12,10 +12,11 @@ from tests.helpers import rows_of_spark
 
 
 def test_due_bucket_boundaries(spark):
-    days = [-1, 0, 15, 30, 31, 60, 61, 90, 91, 150, None]
-    df = spark.createDataFrame([(d,) for d in days], "d int")
-    got = [r[0] for r in df.select(C.due_bucket("d")).collect()]
-    assert got == ["Overdue"] + ["0–30 days"] * 3 + ["31–60 days"] * 2 + ["61–90 days"] * 2 + [">90 days"] * 2 + [None]
+    expected = {-1: "Overdue", 91: ">90 days", None: None}
+    for first, last in [(0, 30), (31, 60), (61, 90)]:
+        expected |= {first: f"{first}–{last} days", last: f"{first}–{last} days"}
+    df = spark.createDataFrame([(d,) for d in expected], "d int")
+    assert {r[0]: r[1] for r in df.select("d", C.due_bucket("d")).collect()} == expected
 
 
 def test_overdue_bucket_boundaries(spark):

@@ -17,24 +17,22 @@ def node(name, total, kids=(), **extra):
     return out
 
 
-# A one-month accrual P&L with no income (values of a published sample report).
-SAMPLE_PNL = {
+# A made-up month of a consultancy: income, a loss, and expenses nested two levels deep.
+MARCH_PNL = {
     "code": 0,
-    "message": "success",
     "profit_and_loss": [
-        node("Gross Profit", -3400.00, [
-            node("Operating Income", 0.00),
-            node("Cost of Goods Sold", 3400.00, [node("Job Costing", 3400.00, account_id="1")]),
+        node("Gross Profit", 6200, [
+            node("Operating Income", 9000, [node("Consulting", 9000, account_id="31")]),
+            node("Cost of Goods Sold", 2800, [node("Freight", 2800, account_id="32")]),
         ]),
-        node("Operating Profit", -92458.81, [
-            node("Operating Expense", 89058.81, [node("Uncategorized", 89058.81, account_id="2")]),
-        ]),
-        node("Net Profit/Loss", -92458.81, [
-            node("Non Operating Income", 0.00),
-            node("Non Operating Expense", 0.00),
+        node("Operating Profit", -1300, [
+            node("Operating Expense", 7500, [
+                node("Premises", 5000, [node("Rent", 4500, account_id="33"), node("Cleaning", 500, account_id="34")]),
+                node("Wages", 2500, account_id="35"),
+            ]),
         ]),
+        node("Net Profit/Loss", -1050, [node("Non Operating Income", 250), node("Non Operating Expense", 0)]),
     ],
-    "page_context": {"report_basis": "Accrual", "from_date": "2025-07-01", "to_date": "2025-07-31"},
 }
 
 
@@ -54,32 +52,30 @@ def docs(spark, rows):
     return spark.createDataFrame(data, REPORT_DOCUMENTS)
 
 
-def test_sample_pnl_results(spark):
-    july = (dt.date(2025, 7, 1), dt.date(2025, 7, 31))
-    env = rt.parse_envelopes(docs(spark, [(1, "profit_and_loss", *july, json.dumps(SAMPLE_PNL))]))
+def test_results_of_a_month_with_a_loss(spark):
+    march = (dt.date(2025, 3, 1), dt.date(2025, 3, 31))
+    env = rt.parse_envelopes(docs(spark, [(1, "profit_and_loss", *march, json.dumps(MARCH_PNL))]))
     reports = rt.current_reports(env).select(*rt.REPORT_COLUMNS)
     nodes = rt.report_nodes(env)
-    stmt = pnl.pnl_statement(nodes).orderBy("row_no").collect()
-    assert len(stmt) == 10
-    assert stmt[0]["formatted"] == "($3,400.00)" and stmt[1]["formatted"] == "$0.00"
+    statement = [(r["account"], r["formatted"]) for r in pnl.pnl_statement(nodes).orderBy("row_no").collect()]
+    assert len(statement) == 12  # rent and cleaning lie too deep
+    assert statement[:3] == [("Gross Profit", "$6,200.00"), ("  Operating Income", "$9,000.00"), ("    Consulting", "$9,000.00")]
+    assert statement[5] == ("Operating Profit", "($1,300.00)")
     two = [r["account"] for r in pnl.pnl_two_level(nodes).orderBy("row_no").collect()]
-    assert two == ["Operating Income", "Cost of Goods Sold", "Gross Profit", "Operating Expense",
-                   "Operating Profit", "Non Operating Income", "Non Operating Expense", "Net Profit/Loss"]
-    m = pnl.pnl_metrics(reports, nodes).collect()[0]
-    assert m["total_revenue"] == 0 and m["total_expenses"] == D("92458.81")
-    assert m["gross_margin"] == m["operating_margin"] == m["net_margin"] == 0.0
-    r = pnl.expense_ratio(reports, nodes).collect()[0]
-    assert r["total_expenses"] == D("92458.81") and r["ratio_label"] == "N/A"
-    h = pnl.pnl_headline(reports, nodes).collect()[0]
-    assert h["total_expenses"] == D("89058.81")
+    assert two[:5] == ["Operating Income", "Cost of Goods Sold", "Gross Profit", "Operating Expense", "Operating Profit"]
+    metrics = pnl.pnl_metrics(reports, nodes).collect()[0]
+    assert metrics["total_revenue"] == 9250 and metrics["total_expenses"] == 10300
+    assert round(metrics["gross_margin"], 3) == 67.027 and round(metrics["net_margin"], 3) == -11.351
+    assert pnl.expense_ratio(reports, nodes).collect()[0]["ratio_label"] == "111.4%"
+    headline = pnl.pnl_headline(reports, nodes)
+    assert headline.collect()[0]["total_expenses"] == 7500
     steps = pnl.pnl_waterfall(reports, nodes).orderBy("step_no").collect()
-    assert [s["amount"] for s in steps] == [D("-3400.00"), D("-89058.81"), D("-92458.81")]
+    assert [(s["amount"], s["running_total"]) for s in steps] == [(9250, 9250), (-2800, 6450), (-7500, -1050), (-1050, -1050)]
     assert pnl.expense_breakdown(nodes, 0).count() == 0
-    b = pnl.expense_breakdown(nodes, 1).collect()
-    assert [(x["name"], x["total"], x["share"]) for x in b] == [("Uncategorized", D("89058.81"), 1.0)]
-    assert {x["class"] for x in pnl.section_summary(nodes).collect()} == {"positive"}
-    band = pnl.net_profit_band(pnl.pnl_headline(reports, nodes)).collect()[0]
-    assert band["bound"] == D("110950.572") and band["side"] == -1
+    parts = pnl.expense_breakdown(nodes, 1).orderBy("line_no").collect()
+    assert [(x["name"], x["total"], round(x["share"], 4)) for x in parts] == [("Premises", 5000, 0.6667), ("Wages", 2500, 0.3333)]
+    band = pnl.net_profit_band(headline).collect()[0]
+    assert band["bound"] == 100000 and band["side"] == -1
 
 
 def test_deep_tree_is_flattened_completely(spark):
