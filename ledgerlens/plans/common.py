@@ -19,9 +19,13 @@ def current_bills(spark: SparkSession, tables_dir: str, columns: list[str] | Non
     return current_documents(read_table(spark, tables_dir, "bills"), "bill_id", columns)[0]
 
 
-def distinct_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A landed table with page-overlap repeats removed."""
-    return read_table(spark, tables_dir, name).distinct()
+def distinct_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """``columns`` of a landed table with page-overlap repeats removed.
+
+    Repeats agree in all columns, so the row's id and the columns that a job reads tell them apart;
+    long texts such as descriptions are neither read nor shuffled.
+    """
+    return read_table(spark, tables_dir, name).select(*columns).distinct()
 
 
 def vendor_payments_once(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,10 +115,10 @@ def transactions_in_period(
     parts = [
         pick(current_invoices(spark, tables_dir, ["invoice_id", "org_id", "date", "total"]), "invoice", "invoice_id", "date", "total"),
         pick(current_bills(spark, tables_dir, ["bill_id", "org_id", "date", "total"]), "bill", "bill_id", "date", "total"),
-        pick(distinct_table(spark, tables_dir, "credit_notes"), "credit_note", "creditnote_id", "date", "total"),
-        pick(distinct_table(spark, tables_dir, "customer_payments"), "customer_payment", "payment_id", "date", "amount"),
+        pick(distinct_table(spark, tables_dir, "credit_notes", ["creditnote_id", "org_id", "date", "total"]), "credit_note", "creditnote_id", "date", "total"),
+        pick(distinct_table(spark, tables_dir, "customer_payments", ["payment_id", "org_id", "date", "amount"]), "customer_payment", "payment_id", "date", "amount"),
         pick(vendor_payments_once(spark, tables_dir), "vendor_payment", "payment_id", "payment_date", "amount"),
-        pick(distinct_table(spark, tables_dir, "expenses"), "expense", "expense_id", "date", "total"),
+        pick(distinct_table(spark, tables_dir, "expenses", ["expense_id", "org_id", "date", "total"]), "expense", "expense_id", "date", "total"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -128,7 +128,7 @@ def transactions_in_period(
 
 def expense_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expenses per organization, expense account and month (amount, else total)."""
-    exp = distinct_table(spark, tables_dir, "expenses")
+    exp = distinct_table(spark, tables_dir, "expenses", ["expense_id", "org_id", "account_id", "account_name", "date", "amount", "total"])
     per_name = exp.groupBy("org_id", "account_id", F.trunc("date", "month").alias("month"), "account_name").agg(
         F.sum(F.coalesce("amount", "total")).alias("amount"), F.count(F.lit(1)).alias("expense_count")
     )
@@ -145,7 +145,7 @@ def customer_credit_note_summary(spark: SparkSession, tables_dir: str) -> DataFr
     A note is applied when it names an invoice. Repeats count once; one hash
     aggregation with conditional sums, combined map-side for busy customers.
     """
-    notes = distinct_table(spark, tables_dir, "credit_notes")
+    notes = distinct_table(spark, tables_dir, "credit_notes", ["creditnote_id", "org_id", "customer_id", "invoice_id", "date", "total"])
     applied = F.col("invoice_id").isNotNull()
     money = "decimal(28,2)"
     return notes.groupBy("org_id", "customer_id", F.trunc("date", "month").alias("month")).agg(

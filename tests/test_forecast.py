@@ -10,7 +10,7 @@ from ledgerlens.plans.receivables import invoice_payment_delay_forecast
 def test_held_out_error_not_worse_than_global_median(spark, data_root):
     d = f"{data_root}/sf0.01"
     inv = current_invoices(spark, d, ["invoice_id", "org_id", "customer_id", "status", "due_date", "total", "balance"])
-    h = forecast.delay_history(inv.filter(F.col("status") == "paid"), distinct_table(spark, d, "customer_payments"))
+    h = forecast.delay_history(inv.filter(F.col("status") == "paid"), distinct_table(spark, d, "customer_payments", ["payment_id", "org_id", "invoice_id", "date", "amount"]))
     held_out = F.pmod(F.xxhash64("invoice_id"), F.lit(5)) == 0
     train, test = h.filter(~held_out), h.filter(held_out)
     pred = forecast.predict_delays(test.withColumn("balance", F.lit(1)), train).join(

@@ -55,6 +55,14 @@ def test_scans_are_pruned(spark, sf001):
     assert "PushedFilters: [IsNotNull(invoice_id), IsNotNull(org_id), IsNotNull(last_modified_time)" in plan
 
 
+def test_period_reports_leave_other_dates_and_texts_unread(spark, sf001):
+    plan = periods.financial_coverage_detail(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert not [line for line in scans if "description" in line or "reason" in line]
+    dated = [line for line in scans if "GreaterThanOrEqual(date,2025-06-01)" in line and "LessThanOrEqual(date,2025-12-31)" in line]
+    assert len(dated) >= 3  # credit notes, expenses, customer payments
+
+
 def test_detector_sees_an_unpartitioned_window(spark):
     df = spark.range(100).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert windows_on_one_partition(df._jdf.queryExecution().executedPlan().toString()) == 1
