@@ -33,18 +33,15 @@ from ledgerlens.llm.storage import documents, text_blocks, written
 
 #: Encoded pieces that a Python worker remembers at most.
 REMEMBERED = 1_200_000
-#: Marks that a tokenizer always parts from the Latin word before them, and where such letters end.
-MARKS, LATIN_END = frozenset(".,;:!?)"), "\u0250"
 _memory: dict[str, dict[str, bytes]] = {}
 
 
 def _remember(known: dict[str, bytes], new: list[str], encoder: Tokenizer) -> None:
-    """Add the token ids of ``new`` pieces, encoding each word once, whatever mark follows it."""
-    marked = [k for k in new if k[-1:] in MARKS and k[:-1].isalpha() and max(k) < LATIN_END]
-    plain = list({*new, *(k[:-1] for k in marked), *(pretokens.MARK + k[-1] for k in marked)}.difference(known, marked))
-    encoded = encoder.encode_batch([pretokens.piece(k) for k in plain], add_special_tokens=False)
-    known.update((k, np.array(e.ids, "<u4").tobytes()) for k, e in zip(plain, encoded, strict=True))
-    known.update((k, known[k[:-1]] + known[pretokens.MARK + k[-1]]) for k in marked)
+    """Add the token ids of ``new`` pieces, encoding what several of them share once."""
+    cuts = {k: parts for k in new if len(parts := pretokens.cut(k)) > 1}
+    single = {part for parts in cuts.values() for part in parts}.union(new).difference(known, cuts)
+    known.update(pretokens.encoded(list(single), encoder))
+    known.update((k, b"".join(map(known.__getitem__, parts))) for k, parts in cuts.items())
 
 
 def token_bytes(texts: list[str], tokenizer: str) -> list[bytes]:
@@ -52,10 +49,11 @@ def token_bytes(texts: list[str], tokenizer: str) -> list[bytes]:
     encoder, special = pretokens.load(tokenizer)
     known = _memory.setdefault(tokenizer, {})
     named = [pretokens.keys(text, special) for text in texts]
-    if new := {k for names in named for k in names if k not in known}:
+    every = set().union(*named)
+    if new := every.difference(known):
         if len(known) > REMEMBERED:  # what came first is mostly what is frequent
             known = _memory[tokenizer] = dict(islice(known.items(), REMEMBERED // 2))
-            new = {k for names in named for k in names if k not in known}
+            new = every.difference(known)
         _remember(known, list(new), encoder)
     return [b"".join(map(known.__getitem__, names)) for names in named]
 

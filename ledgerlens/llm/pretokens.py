@@ -14,14 +14,20 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 MARK = "\uffff"
 #: Unicode white space, which the tokenizers' pattern means by its space class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACE_RUN = re.compile(f"[{SPACE}] ")
+#: The pattern by which byte-level BPE splits a text, and the end of the letters on which all Unicode versions agree.
+_SPLIT = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_LATIN_END = "\u0250"
 _PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
@@ -64,3 +70,30 @@ def keys(text: str, special: re.Pattern | None) -> list[str]:
 def piece(key: str) -> str:
     """The text that a key names."""
     return key[1:] if key[:1] == MARK else " " + key
+
+
+def cut(key: str) -> list[str]:
+    """The keys of the parts that the tokenizer splits a piece into; the piece's own where that is not certain."""
+    if not key or key.isalpha() or max(key[1:], default="") >= _LATIN_END or "<" in key:  # a special token may start so
+        return [key]
+    return [p[1:] if p[0] == " " and len(p) > 1 else MARK + p for p in _SPLIT.findall(piece(key))]
+
+
+def encoded(names: list[str], encoder: Tokenizer, block: int = 1000) -> Iterator[tuple[str, bytes]]:
+    """Each key with its piece's token ids, as little-endian unsigned 32-bit numbers.
+
+    Words are encoded many at a time, a line each: a line break between letters is always a token of its own.
+    """
+    line_break = encoder.encode("\n", add_special_tokens=False).ids
+    words = [k for k in names if k.removeprefix(MARK).isalpha()] if len(line_break) == 1 else []
+    for i in range(0, len(words), block):
+        part = words[i : i + block]
+        ids = np.array(encoder.encode_batch_fast(["\n".join(map(piece, part))], add_special_tokens=False)[0].ids, "<u4")
+        ends = [*np.flatnonzero(ids == line_break[0]).tolist(), len(ids)]
+        raw, start = ids.tobytes(), 0
+        for key, end in zip(part, ends, strict=True):
+            yield key, raw[4 * start : 4 * end]
+            start = end + 1
+    others = list(set(names).difference(words))
+    for key, found in zip(others, encoder.encode_batch_fast(list(map(piece, others)), add_special_tokens=False), strict=True):
+        yield key, np.array(found.ids, "<u4").tobytes()
