@@ -19,6 +19,7 @@ from ledgerlens.operators import report_tree as rt
 from ledgerlens.operators.current_state import current_documents, latest_versions, with_normalized_status
 from ledgerlens.plans.common import CURRENT_BILLS_SQL, CURRENT_INVOICES_SQL
 from ledgerlens.session import fresh_folder
+from ledgerlens.sources.pages import ENDPOINT_TABLES, read_entity_pages, unreadable_pages
 from ledgerlens.sources.tables import read_table
 from ledgerlens.sources.writers import read_written, write_table
 
@@ -91,6 +92,23 @@ def ingest_ledger_postings(spark: SparkSession, tables_dir: str, out_dir: str |
     return ingest_distinct(spark, tables_dir, "ledger_postings", out_dir)
 
 
+def ingest_list_pages(spark: SparkSession, pages_dir: str, endpoint: str = "invoices", out_dir: str | None = None) -> DataFrame:
+    """Load landed list pages, in folders named ``org_id=<id>``, into the endpoint's table and read it back.
+
+    Invoices and bills keep their latest version, other endpoints lose repeats. Pages that cannot be
+    read go to ``out_dir``/pages_quarantine with their path and a reason.
+    """
+    table = ENDPOINT_TABLES[endpoint]
+    out_dir = out_dir or fresh_folder(spark, f"pages_{table}")
+    records = read_entity_pages(spark, pages_dir, endpoint)
+    write_table(unreadable_pages(spark, pages_dir, endpoint), f"{out_dir}/pages_quarantine")
+    if table in FEED_KEYS:
+        ingest_change_feed(records, FEED_KEYS[table], out_dir)
+    else:
+        write_table(records.distinct(), f"{out_dir}/current", ["org_id"], [schemas.TABLES[table].fieldNames()[0]])
+    return read_written(spark, f"{out_dir}/current", schemas.TABLES[table])
+
+
 def merge_current_state(existing: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(merged table, quarantined changes): apply a batch of newer versions to a current-state table.
 

@@ -28,7 +28,7 @@ ENDPOINT_TABLES = {
 
 
 def landed_pages(spark: SparkSession, paths: str | list[str], endpoint: str, one_page_per_file: bool = True) -> DataFrame:
-    """A row per page: its ``file``, ``org_id``, ``records`` and, for a page that is not JSON, its text as ``broken``.
+    """A row per page: its ``file``, ``org_id``, ``code``, ``records`` and, for a page that is not JSON, its text as ``broken``.
 
     The array is looked up under the endpoint's name, else that name plus 's'. ``org_id`` comes
     from folders named ``org_id=<id>``. Pages are whole files (as landed responses are), or one per
@@ -38,12 +38,13 @@ def landed_pages(spark: SparkSession, paths: str | list[str], endpoint: str, one
     page = T.StructType([
         T.StructField(endpoint, T.ArrayType(record)),
         T.StructField(endpoint + "s", T.ArrayType(record)),
+        T.StructField("code", T.DoubleType()),
         T.StructField("broken", T.StringType()),
         T.StructField("org_id", T.LongType()),
     ])
     pages = spark.read.schema(page).json(paths, multiLine=one_page_per_file, columnNameOfCorruptRecord="broken")
     records = F.coalesce(F.col(endpoint), F.col(endpoint + "s"))
-    return pages.select(F.col("_metadata.file_path").alias("file"), "org_id", records.alias("records"), "broken")
+    return pages.select(F.col("_metadata.file_path").alias("file"), "org_id", F.coalesce("code", F.lit(0.0)).alias("code"), records.alias("records"), "broken")
 
 
 def read_entity_pages(
@@ -54,7 +55,7 @@ def read_entity_pages(
     A record without ``org_id`` gets that of its folder. :func:`unreadable_pages` lists the rest.
     """
     fields = schemas.TABLES[ENDPOINT_TABLES[endpoint]].fieldNames()
-    pages = landed_pages(spark, paths, endpoint, one_page_per_file).filter("broken IS NULL")
+    pages = landed_pages(spark, paths, endpoint, one_page_per_file).filter("broken IS NULL AND code = 0")
     rows = pages.select(F.col("org_id").alias("folder_org"), F.inline("records"))
     return rows.withColumn("org_id", F.coalesce("org_id", "folder_org")).select(*fields)
 
@@ -62,5 +63,5 @@ def read_entity_pages(
 def unreadable_pages(spark: SparkSession, paths: str | list[str], endpoint: str, one_page_per_file: bool = True) -> DataFrame:
     """``file``, ``org_id`` and ``reason`` of every page without usable records."""
     pages = landed_pages(spark, paths, endpoint, one_page_per_file)
-    reason = F.when(F.col("broken").isNotNull(), F.lit("page is not valid JSON")).when(F.col("records").isNull(), F.lit(f"no {endpoint} array"))
+    reason = F.when(F.col("broken").isNotNull(), F.lit("page is not valid JSON")).when(F.col("code") != 0, F.lit("response code is not 0")).when(F.col("records").isNull(), F.lit(f"no {endpoint} array"))
     return pages.select("file", "org_id", reason.alias("reason")).filter("reason IS NOT NULL")
