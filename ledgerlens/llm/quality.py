@@ -1,14 +1,15 @@
 """Document quality from random-indexing word vectors and a two-layer network.
 
 Random indexing gives every word a fixed sparse random index vector and represents
-it by the sum of the index vectors of the words around it. A document is pooled from
-the vectors of all its words: their mean, and the mean product of neighbours, which is
-large where words repeat. A network with one hidden layer, trained in numpy on a
+it by the sum of the index vectors of the words around it, over all documents. A document
+is pooled from the vectors of all its words: their mean, and the mean product of neighbours,
+which is large where words repeat. A network with one hidden layer, trained in numpy on a
 bounded sample of labelled documents, turns the pooled vector into a score; a
 temperature fitted on a part of the sample makes it a probability.
 
-Words that the sample does not hold are represented by their shape (case, digits,
-symbols), so new vocabulary is still judged.
+Every word of the corpus has a vector. The most frequent ones are broadcast and
+pooled where a document is read. The rest are joined by a shuffle to the short pieces of text
+around them, and what they add is summed afterwards. Words are equal if their 64-bit hashes are.
 
 Edge cases: null and empty texts pool to the zero vector and get its score. Repeated
 rows are scored alike. Without labels every score is 0.5. Other columns are ignored.
@@ -17,83 +18,227 @@ rows are scored alike. Without labels every score is 0.5. Other columns are igno
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import bounded_sample, documents, held_out, text_blocks
+from ledgerlens.llm.storage import bounded_sample, documents, held_out, text_blocks, written
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 DIMENSIONS = 48
-
-
-def shape(token: str) -> str:
-    """What a token looks like: capitals, a capitalized word, lower case, digits or its symbols."""
-    if token[0].isdigit():
-        return "<digits>"
-    if not token[0].isalpha():
-        return f"<symbols {token[:1]}{min(len(token), 3)}>"
-    return "<capitals>" if len(token) > 1 and token.isupper() else "<title>" if token[0].isupper() else "<word>"
-
-
-class Vocabulary(dict):
-    """Token to row number; a token that is not listed gets the row of its shape."""
-
-    def __missing__(self, token: str) -> int:
-        return self.get(shape(token), 0)
+#: Words whose vectors are broadcast, and those a task collects before it passes them on.
+FREQUENT = 500_000
+HELD = 200_000
 
 
 @dataclass
 class QualityModel:
-    vocabulary: dict[str, int]
-    vectors: np.ndarray
     center: np.ndarray
     scale: np.ndarray
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, float]
     temperature: float
 
 
-def word_vectors(texts: list[str], most_words: int = 20_000) -> tuple[dict[str, int], np.ndarray]:
-    """Random-indexing vectors of the words found in at least three texts, and of word shapes."""
-    tokens = [TOKEN.findall(t) for t in texts]
-    spread = Counter(w for ts in tokens for w in set(ts))
-    shapes = sorted({shape(w) for w in spread})
-    words = [w for w, n in sorted(spread.items(), key=lambda x: (-x[1], x[0]))[:most_words] if n >= 3]
-    listed = Vocabulary({w: i + 1 for i, w in enumerate(dict.fromkeys(["", *shapes, *words]))} | {"": 0})
-    random = np.random.default_rng(11)
-    index = np.zeros((len(listed) + 1, DIMENSIONS), np.float32)
-    for _ in range(4):
-        index[np.arange(len(index)), random.integers(0, DIMENSIONS, len(index))] += random.choice([-1, 1], len(index))
-    vectors = 0.5 * index
-    for ts in tokens:
-        ids = np.fromiter(map(listed.__getitem__, ts), np.int64, len(ts))
-        for gap in (1, 2):
-            np.add.at(vectors, ids[gap:], index[ids[:-gap]])
-            np.add.at(vectors, ids[:-gap], index[ids[gap:]])
-    vectors[0] = 0
-    return dict(listed), vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-
-
-def pool(vocabulary: Vocabulary, vectors: np.ndarray, texts: list[str]) -> np.ndarray:
-    """Per text: the mean of its word vectors and the mean product of neighbouring ones."""
-    out = np.zeros((len(texts), 2 * DIMENSIONS), np.float32)
-    for i, text in enumerate(texts):
-        tokens = TOKEN.findall(text)
-        if tokens:
-            ids = np.fromiter(map(vocabulary.__getitem__, tokens), np.int64, len(tokens))
-            counts = np.bincount(ids, minlength=0)
-            seen = np.flatnonzero(counts)
-            out[i, :DIMENSIONS] = counts[seen] @ vectors[seen] / len(ids)
-            pairs, times = np.unique(ids[:-1] * len(vectors) + ids[1:], return_counts=True)
-            out[i, DIMENSIONS:] = times @ (vectors[pairs // len(vectors)] * vectors[pairs % len(vectors)]) / len(ids)
+def numbered(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words, all words in reading order as places in them, and each text's start.
+
+    Place 0 stands for no word; two of them follow every text.
+    """
+    places: defaultdict[str, int] = defaultdict()
+    places.default_factory = places.__len__
+    places[""]
+    parts = [np.fromiter(map(places.__getitem__, chain(TOKEN.findall(t), ("", ""))), np.int64) for t in texts]
+    ids = np.concatenate(parts)
+    names = hash_array(np.array(list(places), dtype=object), categorize=False).view(np.int64)
+    names[0] = 0
+    return names, ids, np.cumsum([0, *map(len, parts)])[:-1]
+
+
+def index_entries(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fixed index vectors of words: four components each, told by the hash, and 1 or -1 for each."""
+    parts = (names[:, None] >> np.array([0, 16, 32, 48])) & 0xFFFF
+    return (parts >> 1) % DIMENSIONS, np.where(names[:, None] == 0, 0, np.where(parts & 1, 1, -1)).astype(np.int8)
+
+
+def summed(names: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The distinct names in order, and the sums of their rows in each of ``values``."""
+    order = np.argsort(names, kind="stable")
+    found, starts, times = np.unique(names[order], return_index=True, return_counts=True)
+    sums = [v[order[starts]] for v in values]
+    for i in range(1, times.max(initial=0)):  # the next row of each name that has one
+        more = np.flatnonzero(times > i)
+        for total, v in zip(sums, values, strict=True):
+            total[more] += v[order[starts[more] + i]]
+    return [found, *sums]
+
+
+def contexts(texts: list[str]) -> list[np.ndarray]:
+    """The distinct words, how often each occurs, and the sum of the index vectors up to two words away."""
+    names, ids, _ = numbered(texts)
+    components, signs = (x[ids] for x in index_entries(names))
+    sums = np.zeros(len(names) * DIMENSIONS, np.int32)
+    rows = ids[:, None] * DIMENSIONS
+    for gap in (1, 2):
+        for to, of in ((slice(gap, None), slice(None, -gap)), (slice(None, -gap), slice(gap, None))):
+            sums += np.bincount((rows[to] + components[of]).ravel(), signs[of].ravel(), len(sums)).astype(np.int32)
+    return [names[1:], np.bincount(ids)[1:], sums.reshape(-1, DIMENSIONS)[1:]]
+
+
+def _vectors(rows: np.ndarray) -> pa.Array:
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def _matrix(column: pa.Array, kind: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)
+
+
+def word_vectors(docs: DataFrame) -> DataFrame:
+    """``word`` (its hash), ``n`` and ``vector`` of every word in the texts; vectors have length 127, in bytes."""
+
+    def digits(words: np.ndarray, n: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # A row holds one base-128 digit of every component, so a rare word takes a single short row.
+        for i in range(0, len(words), 20_000):
+            names, times, rest, power = words[i : i + 20_000], n[i : i + 20_000], sums[i : i + 20_000], 0
+            while len(names):
+                low = ((rest + 64) & 127) - 64
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(times), pa.array(np.full(len(names), power, np.int32)), _vectors(low.astype(np.int8))], names=["word", "n", "power", "digits"])
+                rest = (rest - low) >> 7
+                more = rest.any(axis=1)
+                names, times, rest, power = names[more], np.zeros(more.sum(), np.int64), rest[more], power + 1
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for a, b in text_blocks(texts, 3_000_000):
+                held.append(contexts(texts[a:b]))
+                if sum(len(h[0]) for h in held) > 2 * HELD:
+                    held = [summed(*map(np.concatenate, zip(*held, strict=True)))]
+                    # Sums of so many words are sure to fit 32 bits.
+                    if len(held[0][0]) > HELD or held[0][1].sum() > 50_000_000:
+                        yield from digits(*held.pop())
+        if held:
+            yield from digits(*summed(*map(np.concatenate, zip(*held, strict=True))))
+
+    def finish(words: np.ndarray, n: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        vectors = sums.astype(np.float64)
+        components, signs = index_entries(words)
+        np.add.at(vectors, (np.arange(len(words))[:, None], components), 0.5 * signs)
+        vectors *= 127 / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n), _vectors(np.rint(vectors).astype(np.int8))], names=["word", "n", "vector"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come in order of words; the last word of a batch may go on in the next.
+        last = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, DIMENSIONS), np.int64)]
+        for batch in batches:
+            sums = _matrix(batch.column("digits"), np.int8, DIMENSIONS).astype(np.int64) << (7 * batch.column("power").to_numpy()[:, None].astype(np.int64))
+            new = batch.column("word").to_numpy(), batch.column("n").to_numpy(), sums
+            found = summed(*(np.concatenate(x) for x in zip(last, new, strict=True)))
+            last = [x[-1:] for x in found]
+            yield finish(*(x[:-1] for x in found))
+        yield finish(*last)
+
+    partial = docs.select("text").mapInArrow(collect, "word long, n long, power int, digits binary")
+    return written(partial.repartition("word").sortWithinPartitions("word").mapInArrow(merge, "word long, n long, vector binary"), "quality-words")
+
+
+def frequent_words(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and vectors of the most frequent words, ``most`` at most."""
+    total, least = 0, None
+    for n, times in sorted(map(tuple, words.groupBy("n").count().collect()), reverse=True):
+        total += times
+        if total > most:
+            break
+        least = n
+    table = words.filter(F.col("n") >= least if least is not None else F.lit(False)).select("word", "vector").toArrow()
+    order = np.argsort(names := table.column("word").to_numpy())
+    return names[order], _matrix(table.column("vector"), np.int8, DIMENSIONS)[order]
+
+
+def looked_up(names: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of length 1 of the names, zero for those not in the table, and which are in it."""
+    known, vectors = table
+    if not len(known):
+        return np.zeros((len(names), DIMENSIONS), np.float32), np.zeros(len(names), bool)
+    at = np.minimum(np.searchsorted(known, names), len(known) - 1)
+    found = known[at] == names
+    return vectors[at] * (found[:, None] / np.float32(127)).astype(np.float32), found
+
+
+def pool(ids: np.ndarray, vectors: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per text: the sum of its word vectors and the sum of the products of neighbouring ones."""
+    out = np.zeros((len(starts), 2 * DIMENSIONS), np.float32)
+    for i, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
+        rows = vectors[ids[start:end]]
+        out[i, :DIMENSIONS] = rows.sum(axis=0)
+        out[i, DIMENSIONS:] = np.einsum("ij,ij->j", rows[:-1], rows[1:])
     return out
 
 
+def document_vectors(docs: DataFrame, words: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """``doc_id`` and ``pooled`` of every row of ``docs``, from the vectors of all its words."""
+    docs = docs.select("doc_id", "text")
+    handle = docs.sparkSession.sparkContext.broadcast(frequent_words(words, frequent))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for a, b in text_blocks(texts):
+                names, ids, starts = numbered(texts[a:b])
+                vectors, found = looked_up(names, handle.value)
+                found[0] = True
+                sizes = np.diff([*starts, len(ids)]) - 2
+                sums = pool(ids, vectors, starts) / np.maximum(sizes, 1)[:, None]
+                rare = ~found[ids]
+                near = rare.copy()
+                near[1:] |= rare[:-1]
+                near[:-1] |= rare[1:]
+                # Rare words with a neighbour on each side; 0 parts the pieces.
+                kept = near | np.concatenate([[False], near[:-1]])
+                pieces, places = np.where(near, names[ids], 0), np.concatenate([[0], np.cumsum(kept)])
+                ends = places[[*starts, len(ids)]].astype(np.int32)
+                lists = [np.unique(names[ids[s : s + n][rare[s : s + n]]]) for s, n in zip(starts, sizes, strict=True)]
+                rest = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, lists)]).astype(np.int32)), pa.array(np.concatenate(lists)))
+                near_rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(pieces[kept]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + b - a)), batch.column("doc_id").slice(a, b - a), pa.array(sizes), _vectors(sums.astype(np.float32)), rest, near_rest], names=["row", "doc_id", "size", "pooled", "rest", "pieces"])
+                row += b - a
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = _matrix(batch.column("pooled"), np.float32, 2 * DIMENSIONS).copy()
+            pieces = batch.column("pieces")
+            sizes = pieces.value_lengths().to_numpy()
+            some = np.flatnonzero(sizes)
+            if len(some):
+                names, ids = np.unique(pieces.flatten().to_numpy(), return_inverse=True)
+                known, _ = looked_up(names, handle.value)
+                given = batch.column("given").flatten()
+                rare, first = np.unique(given.field("word").to_numpy(), return_index=True)
+                vectors, _ = looked_up(names, (rare, _matrix(given.field("vector").take(pa.array(first)), np.int8, DIMENSIONS)))
+                starts = (np.cumsum(sizes) - sizes)[some]
+                # What the frequent words add on their own is in the sums already.
+                more = pool(ids, known + vectors, starts) - pool(ids, known, starts)
+                sums[some] += more / batch.column("size").to_numpy()[some, None]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _vectors(sums)], names=["doc_id", "pooled"])
+
+    rows = written(docs.mapInArrow(read, f"row long, doc_id {id_type}, size long, pooled binary, rest array<long>, pieces array<long>"), "quality-rows")
+    asked = rows.select("row", F.explode("rest").alias("word")).join(words.select("word", "vector"), "word")
+    given = asked.groupBy("row").agg(F.collect_list(F.struct("word", "vector")).alias("given"))
+    whole = rows.drop("rest").join(given, "row", "left").select("doc_id", "size", "pooled", "pieces", "given")
+    return written(whole.mapInArrow(add, f"doc_id {id_type}, pooled binary"), "quality-documents")
+
+
 def _forward(layers: tuple, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     w1, b1, w2, b2 = layers
     hidden = np.maximum(x @ w1 + b1, 0)
@@ -104,12 +249,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def train(texts: list[str], labels: list[int], hidden: int = 24, epochs: int = 60) -> QualityModel | None:
-    """Fit word vectors and network; every fourth text serves calibration only."""
+def train(x: np.ndarray, labels: list[int], hidden: int = 24, epochs: int = 60) -> QualityModel | None:
+    """Fit the network on pooled documents; every fourth serves calibration only."""
     if len(set(labels)) < 2:
         return None
-    vocabulary, vectors = word_vectors(texts)
-    x, y = pool(Vocabulary(vocabulary), vectors, texts), np.array(labels, np.float32)
+    y = np.array(labels, np.float32)
     center, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
     x = (x - center) / scale
     random = np.random.default_rng(13)
@@ -128,44 +272,37 @@ def train(texts: list[str], labels: list[int], hidden: int = 24, epochs: int = 6
     logits = _forward(tuple(layers), x[calibration])[1]
     truth = y[calibration]
     loss = lambda t: -np.log(np.where(truth > 0, _sigmoid(logits / t), _sigmoid(-logits / t)) + 1e-12).mean()
-    return QualityModel(vocabulary, vectors, center, scale, tuple(layers), float(min(np.geomspace(0.2, 10, 40), key=loss)))
-
-
-def scores(model: QualityModel | None, vocabulary: Vocabulary, texts: list[str]) -> np.ndarray:
-    """The probability that each text is good."""
-    if model is None:
-        return np.full(len(texts), 0.5)
-    x = (pool(vocabulary, model.vectors, texts) - model.center) / model.scale
-    return _sigmoid(_forward(model.layers, x)[1] / model.temperature).astype(np.float64)
+    return QualityModel(center, scale, tuple(layers), float(min(np.geomspace(0.2, 10, 40), key=loss)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> QualityModel | None:
+def fit(pooled: DataFrame, labels: DataFrame, per_label: int = 1000) -> QualityModel | None:
     """Train on about ``per_label`` labelled documents of each class that are not held out."""
     known = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1) & ~held_out())
     chosen = bounded_sample(known, "quality", per_label).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id * 2654435761 % 2**32, r.text))
-    return train([r.text for r in rows], [r.quality for r in rows])
+    rows = pooled.join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id").alias("k"), "pooled", "quality").collect()
+    rows.sort(key=lambda r: (r.k, bytes(r.pooled)))
+    return train(np.array([np.frombuffer(r.pooled, np.float32) for r in rows]), [r.quality for r in rows])
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """``doc_id`` and ``score`` of every row of ``docs`` (columns ``doc_id`` and ``text``)."""
+    """``doc_id`` and ``score`` of every row of ``docs``, which has ``pooled`` vectors if there is a model."""
+    if model is None:
+        return docs.select("doc_id", F.lit(0.5).alias("score"))
     handle = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = handle.value
-        vocabulary = Vocabulary(fitted.vocabulary if fitted else {})
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = [scores(fitted, vocabulary, texts[a:b]) for a, b in text_blocks(texts)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate([*found, np.zeros(0)]))], names=["doc_id", "score"])
+            x = (_matrix(batch.column("pooled"), np.float32, 2 * DIMENSIONS) - fitted.center) / fitted.scale
+            found = _sigmoid(_forward(fitted.layers, x)[1] / fitted.temperature).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], names=["doc_id", "score"])
 
-    docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return docs.select("doc_id", "pooled").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
 def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
     """The quality score of every stored document, and whether it reaches the threshold."""
     docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
-    scored = score_quality(docs, fit(docs, labels))
+    pooled = document_vectors(docs, word_vectors(docs))
+    scored = score_quality(pooled, fit(pooled, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
