@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.boosting import Trees, train_trees
+from ledgerlens.llm.storage import refuse_empty, sampled
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -278,9 +279,11 @@ def train(pages: list[str]) -> Trees | None:
 def fit(pages: DataFrame, sample: int = 150) -> Trees | None:
     """Train on about ``sample`` stored pages."""
     usable = pages.select("page_id", "html").filter("html IS NOT NULL")
-    share = min(1.0, 2 * sample / max(1, pages.count()))
-    chosen = usable.filter(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(1_000_000 * share)).limit(20 * sample)
+    share = 2 * sample / max(1, pages.count())
+    chosen = usable.filter(sampled(share, "page_id")).limit(20 * sample)
     rows = sorted(chosen.select(F.xxhash64("page_id").alias("k"), "html").collect())
+    if not rows:
+        refuse_empty(chosen, usable)
     return train([r["html"] for r in rows[:sample]])
 
 

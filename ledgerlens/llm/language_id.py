@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import bounded_sample, documents, held_out, text_blocks
+from ledgerlens.llm.storage import bounded_sample, documents, held_out, refuse_empty, text_blocks
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
@@ -134,7 +134,10 @@ def predict(model: LanguageModel | None, texts: list[str]) -> tuple[list[str], n
 def fit(docs: DataFrame, per_language: int = 400) -> LanguageModel | None:
     """Train on about ``per_language`` documents of each language that are not held out."""
     labelled = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    rows = bounded_sample(labelled, "lang", per_language).select("text", "lang", F.xxhash64("doc_id").alias("k")).collect()
+    chosen = bounded_sample(labelled, "lang", per_language)
+    rows = chosen.select("text", "lang", F.xxhash64("doc_id").alias("k")).collect()
+    if not rows:
+        refuse_empty(chosen, labelled)
     rows.sort(key=lambda r: (r.k, r.text))
     return train([r.text for r in rows], [r.lang for r in rows])
 

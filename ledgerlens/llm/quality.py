@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import bounded_sample, documents, held_out, text_blocks, written
+from ledgerlens.llm.storage import bounded_sample, documents, held_out, refuse_empty, text_blocks, written
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 DIMENSIONS = 48
@@ -278,8 +278,11 @@ def train(x: np.ndarray, labels: list[int], hidden: int = 24, epochs: int = 60)
 def fit(pooled: DataFrame, labels: DataFrame, per_label: int = 1000) -> QualityModel | None:
     """Train on about ``per_label`` labelled documents of each class that are not held out."""
     known = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1) & ~held_out())
-    chosen = bounded_sample(known, "quality", per_label).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    sample = bounded_sample(known, "quality", per_label)
+    chosen = sample.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     rows = pooled.join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id").alias("k"), "pooled", "quality").collect()
+    if not rows:
+        refuse_empty(sample, known)
     rows.sort(key=lambda r: (r.k, bytes(r.pooled)))
     return train(np.array([np.frombuffer(r.pooled, np.float32) for r in rows]), [r.quality for r in rows])
 

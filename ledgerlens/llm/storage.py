@@ -38,16 +38,26 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def sampled(share: float, *key: F.Column | str) -> F.Column:
+    """True for about ``share`` of all keys, by their hash; fine enough for shares of any table."""
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 62)) < int((1 << 62) * min(1.0, share))
+
+
+def refuse_empty(sample: DataFrame, table: DataFrame) -> None:
+    """Raise an error if nothing was sampled from a table that has rows."""
+    if sample.isEmpty() and not table.isEmpty():
+        raise ValueError("the training sample is empty although the table has rows; are its ids distinct?")
+
+
 def bounded_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc_id") -> DataFrame:
     """About ``per_label`` rows of every label, chosen by a hash of ``key`` so that reruns agree.
 
     ``label`` must have few distinct values: one fraction for each is computed.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect() if r[0] is not None}
-    place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000))
     chosen = F.lit(False)
     for value, n in sorted(counts.items()):
-        chosen = chosen | ((F.col(label) == value) & (place < int(1_000_000 * min(1.0, per_label / n))))
+        chosen = chosen | ((F.col(label) == value) & sampled(per_label / n, F.col(key), F.lit("sample")))
     return rows.filter(chosen)
 
 
