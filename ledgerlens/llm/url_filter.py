@@ -8,8 +8,8 @@ an address blocks none of its members. Groups are the connected components of th
 found by distributed joins. Only built-in functions run.
 
 Edge cases: a null url, or one without ``://``, has an empty host and path, fits no rule and is
-allowed. Repeated pages are judged alike. Links of a null page, and links that are not
-absolute or rooted, are ignored.
+allowed. Repeated pages are judged alike. Links of a null page, and links that lead to no page
+(``mailto:``, ``#part``), are ignored.
 """
 
 from __future__ import annotations
@@ -53,15 +53,32 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host(url), F.regexp_replace(path(url), "/+$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
+def without_dots(path: Column) -> Column:
+    """A rooted path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    # The first step is the empty one before the root, which stays.
+    back = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, s: F.when(s == "..", back(done)).when(s == ".", done).otherwise(F.concat(done, F.array(s))))
+    return F.array_join(taken, "/")
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``url`` and ``target`` of every redirect and canonical link in the pages' html."""
-    targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
+    targets = F.concat(*(F.regexp_extract_all("html", F.lit(tag), F.lit(1)) for tag in (_CANONICAL, _REFRESH)))
     found = pages.filter("url IS NOT NULL AND html IS NOT NULL").select("url", F.explode(targets).alias("target")).filter("target != ''")
     target, scheme = F.replace("target", F.lit("&amp;"), F.lit("&")), F.regexp_extract("url", "^([^:]*):", 1)
+    url = F.col("url")
+    own = F.when(path(url) == "", "/").otherwise(path(url))
+    rooted = (
+        F.when(target.startswith("/"), target)
+        .when(target.startswith("?"), F.concat(own, target))
+        .when(~target.rlike("^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), F.concat(F.regexp_replace(own, "[^/]*$", ""), target))
+    )
+    resolved = F.concat(without_dots(F.regexp_extract(rooted, "(?s)^[^?#]*", 0)), F.regexp_extract(rooted, "(?s)^[^?#]*(.*)$", 1))
     absolute = (
         F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
         .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-        .when(target.startswith("/"), F.concat(scheme, F.lit("://"), host(F.col("url")), target))
+        .when(url.contains("://"), F.concat(scheme, F.lit("://"), host(url), resolved))
     )
     return found.select("url", absolute.alias("target")).filter("target IS NOT NULL")
 

@@ -27,6 +27,17 @@ def test_decisions_follow_redirects_but_not_over_an_allow(spark):
     assert url_filter.judge_urls(table.limit(0), url_filter.page_links(table.limit(0)), url_filter.RULES).count() == 0
 
 
+def test_links_are_resolved_against_their_page(spark):
+    tags = ["page2.html", "../de/x", "?id=3", "/r/./s/..", "../../../top", "//b.io/y", "http://c.io/z", "#part", "mailto:a@b.io"]
+    html = "".join(f'<link rel="canonical" href="{t}">' for t in tags) + '<meta http-equiv="refresh" content="0; url=next"><meta http-equiv="refresh" content="5; url=./later">'
+    table = spark.createDataFrame([(1, "https://a.io/en/x/page1.html?q=1", html), (2, "http://a.io", '<link rel="canonical" href="home">')], "page_id long, url string, html string")
+    got = sorted(r["target"] for r in url_filter.page_links(table).collect())
+    assert got == sorted([
+        "https://a.io/en/x/page2.html", "https://a.io/en/de/x", "https://a.io/en/x/page1.html?id=3", "https://a.io/r/", "https://a.io/top", "https://b.io/y", "http://c.io/z",
+        "https://a.io/en/x/next", "https://a.io/en/x/later", "http://a.io/home",
+    ])
+
+
 def test_main_text_without_the_parts_around_it(spark):
     model = html_text.train([PAGE.replace("story", w) for w in ("report", "tale", "essay", "piece", "letter", "note") for _ in range(5)])
     main = "Head & line\n\nA first story with some words of text. More.\n\nSecond part of the story, also with text."
