@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.json_objects import variant_field, with_document
+
 REPORT_KEY = ["org_id", "report_type", "basis", "from_date", "to_date"]
 REPORT_COLUMNS = ["report_id", *REPORT_KEY]
 CONTEXT_FIELDS = (
@@ -25,13 +27,9 @@ NODE_TYPE = (
 )
 
 
-def _vget(v: Column, path: str, dtype: str) -> Column:
-    return F.try_variant_get(v, path, dtype)
-
-
 def sections_of(v: Column, report_type: Column) -> Column:
     """The section array named after the report type (null when absent or not an array)."""
-    return _vget(F.try_element_at(_vget(v, "$", "map<string,variant>"), report_type), "$", "array<variant>")
+    return variant_field(F.try_element_at(variant_field(v, "$", "map<string,variant>"), report_type), "$", "array<variant>")
 
 
 def parse_envelopes(docs: DataFrame) -> DataFrame:
@@ -41,32 +39,38 @@ def parse_envelopes(docs: DataFrame) -> DataFrame:
     ``code``, ``message``, ``sections`` and ``usable``: parsed, code 0 and a
     section array present.
     """
-    # The parsed document comes out of a one-row generator: later filters on
-    # fields derived from it stay above the generator, so every body is
-    # parsed once, however many fields are read from it.
-    #
-    # The parser ignores what follows a complete value. Inside an array that ends
-    # with a known string, any text after the object spoils the array.
-    closed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
-    parts = F.array(F.struct(_vget(closed, "$", "array<variant>").alias("parts")))
-    whole = (F.size("parts") == 2) & (_vget(F.try_element_at("parts", F.lit(2)), "$", "string") == "end")
-    out = docs.select("*", F.inline(parts)).withColumn("doc", F.when(whole, F.try_element_at("parts", F.lit(1)))).drop("parts")
-    out = out.withColumn("parsed", F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{"))
+    out = with_document(docs, "body").withColumn("parsed", F.col("doc").isNotNull())
     out = (
-        out.withColumn("code", F.when(F.col("parsed"), _vget(F.col("doc"), "$.code", "decimal(38,10)")))
-        .withColumn("message", F.when(F.col("parsed"), _vget(F.col("doc"), "$.message", "string")))
+        out.withColumn("code", F.when(F.col("parsed"), variant_field(F.col("doc"), "$.code", "decimal(38,10)")))
+        .withColumn("message", F.when(F.col("parsed"), variant_field(F.col("doc"), "$.message", "string")))
         .withColumn("sections", F.when(F.col("parsed"), sections_of(F.col("doc"), F.col("report_type"))))
     )
     reason = (
-        F.when(~F.col("parsed"), F.lit("body is not a JSON object"))
+        F.when(F.array_contains(F.array(*(F.col(c).isNull() for c in (*REPORT_COLUMNS, "fetched_time"))), True), F.lit("report key or fetch time is missing"))
+        .when(~F.col("parsed"), F.lit("body is not a JSON object"))
         .when(F.col("code").isNull(), F.lit("missing response code"))
-        .when(F.col("code") != 0, F.concat(F.lit("error code "), _vget(F.col("doc"), "$.code", "string"), F.lit(": "),
+        .when(F.col("code") != 0, F.concat(F.lit("error code "), variant_field(F.col("doc"), "$.code", "string"), F.lit(": "),
                                             F.coalesce(F.col("message"), F.lit("Unknown error"))))
         .when(F.col("sections").isNull(), F.concat(F.lit("no "), F.col("report_type"), F.lit(" array")))
     )
     return out.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
+def parsed_once(docs: DataFrame, *more: str) -> DataFrame:
+    """Parsed responses, materialized, to split into good and failed ones without parsing them again.
+
+    Only failed ones keep their ``body``. ``more`` names further columns to keep.
+    """
+    env = parse_envelopes(docs)
+    body = F.when(F.col("usable"), F.lit(None).cast("string")).otherwise(F.col("body"))
+    return env.select(*REPORT_COLUMNS, "fetched_time", *more, body.alias("body"), "reason", "usable", "sections").checkpoint(eager=True)
+
+
+def refused(parsed: DataFrame) -> DataFrame:
+    """The failed responses of :func:`parsed_once` with their reason."""
+    return parsed.filter(~F.col("usable")).drop("usable", "sections")
+
+
 def spread_by_report(docs: DataFrame) -> DataFrame:
     """Spread landed responses evenly over the cluster before parsing.
 
@@ -110,14 +114,14 @@ def _expand_one_level(nodes: DataFrame, keep: list[str]) -> DataFrame:
     """Resolve every pending node: read its fields and emit its children as pending nodes."""
     n = F.col("n")
     v = n["node"]
-    children = F.coalesce(_vget(v, "$.account_transactions", "array<variant>"), F.array().cast("array<variant>"))
+    children = F.coalesce(variant_field(v, "$.account_transactions", "array<variant>"), F.array().cast("array<variant>"))
     resolved = F.struct(
         n["path"].alias("path"),
         n["depth"].alias("depth"),
-        _vget(v, "$.name", "string").alias("name"),
-        _vget(v, "$.total_label", "string").alias("total_label"),
-        _vget(v, "$.total", "decimal(18,2)").alias("total"),
-        _vget(v, "$.account_id", "string").alias("account_id"),
+        variant_field(v, "$.name", "string").alias("name"),
+        variant_field(v, "$.total_label", "string").alias("total_label"),
+        variant_field(v, "$.total", "decimal(18,2)").alias("total"),
+        variant_field(v, "$.account_id", "string").alias("account_id"),
         F.size(children).alias("n_children"),
         F.lit(None).cast("variant").alias("node"),
     )
@@ -254,7 +258,7 @@ def report_catalog(envelopes: DataFrame) -> DataFrame:
     """Current reports with the metadata of their ``page_context``, as given."""
     cur = current_reports(envelopes)
     ctx = [
-        _vget(F.col("doc"), f"$.page_context.{f}", "string").alias(
+        variant_field(F.col("doc"), f"$.page_context.{f}", "string").alias(
             f"ctx_{f}" if f in ("report_basis", "report_type", "from_date", "to_date") else f
         )
         for f in CONTEXT_FIELDS
@@ -268,11 +272,11 @@ def section_rows(envelopes: DataFrame) -> DataFrame:
         *REPORT_COLUMNS, "fetched_time", F.posexplode("sections").alias("pos", "v")
     )
     label = F.coalesce(
-        F.nullif(_vget(F.col("v"), "$.name", "string"), F.lit("")),
-        F.nullif(_vget(F.col("v"), "$.total_label", "string"), F.lit("")),
+        F.nullif(variant_field(F.col("v"), "$.name", "string"), F.lit("")),
+        F.nullif(variant_field(F.col("v"), "$.total_label", "string"), F.lit("")),
         F.lit(""),
     )
-    s = s.withColumn("section", label).withColumn("total", _vget(F.col("v"), "$.total", "decimal(18,2)"))
+    s = s.withColumn("section", label).withColumn("total", variant_field(F.col("v"), "$.total", "decimal(18,2)"))
     w = Window.partitionBy("report_id", "section").orderBy("pos")
     return s.withColumn("occurrence", F.row_number().over(w).cast("int")).drop("v")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.current_state import split_unusable, with_normalized_status
 from ledgerlens.plans.common import BILL_COLUMNS, INVOICE_COLUMNS
 from ledgerlens.session import fresh_folder
+from ledgerlens.sources.commits import Result
 from ledgerlens.sources.tables import read_table
-from ledgerlens.sources.writers import write_table
 
 HISTORY_COLUMNS = [
     "doc_type", "doc_id", "version_no", "org_id", "valid_from", "valid_to", "status", "counterparty_id",
@@ -35,7 +35,7 @@ def version_history(feed: DataFrame, key: str) -> DataFrame:
 def document_version_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Invoice and bill versions with their times of validity, written by organization and read back.
 
-    Rows without an id, organization or modification time go to ``out_dir``/quarantine with a reason.
+    Rows without an id, organization or modification time go to table ``quarantine`` with a reason.
     """
     out_dir = out_dir or fresh_folder(spark, "version_history")
     histories, rejects = [], []
@@ -46,9 +46,11 @@ def document_version_history(spark: SparkSession, tables_dir: str, out_dir: str
         histories.append(version_history(usable, key).withColumnsRenamed(named).withColumn("doc_type", F.lit(doc_type)).select(*HISTORY_COLUMNS))
         rejects.append(rejected.withColumnsRenamed(named).withColumn("doc_type", F.lit(doc_type)))
     history = histories[0].unionByName(histories[1])
-    write_table(history, f"{out_dir}/history", ["org_id"], ["doc_type", "doc_id"])
-    write_table(rejects[0].unionByName(rejects[1], allowMissingColumns=True), f"{out_dir}/quarantine")
-    return spark.read.schema(history.schema).parquet(f"{out_dir}/history").select(*HISTORY_COLUMNS)
+    result = Result.latest(spark, out_dir)
+    result.write("history", history, ["org_id"], ["doc_type", "doc_id"])
+    result.write("quarantine", rejects[0].unionByName(rejects[1], allowMissingColumns=True))
+    result.commit()
+    return result.read("history", history.schema)
 
 
 def _history_sql(doc_type: str, party: str) -> str:

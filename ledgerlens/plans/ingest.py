@@ -3,8 +3,9 @@
 Change feeds (invoices, bills) become current-state tables, one row per
 document with its latest version; the other feeds become repeat-free tables.
 Rows that cannot be placed are written to a quarantine table with a reason.
-Every output is partitioned by ``org_id``; outputs go to new folders, so a
-rerun (or a restart after a stop) writes the same table again.
+Every output is partitioned by ``org_id``. All tables of a run become visible together, by one commit
+record in the job's folder (:mod:`ledgerlens.sources.commits`): a rerun into the same folder, or a restart after
+a stop between two writes, gives the same tables again.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from ledgerlens.operators import report_tree as rt
 from ledgerlens.operators.current_state import current_documents, latest_versions, with_normalized_status
 from ledgerlens.plans.common import CURRENT_BILLS_SQL, CURRENT_INVOICES_SQL
 from ledgerlens.session import fresh_folder
-from ledgerlens.sources.pages import ENDPOINT_TABLES, read_entity_pages, unreadable_pages
+from ledgerlens.sources.commits import Result
+from ledgerlens.sources.landed_files import read_report_files
+from ledgerlens.sources.pages import ENDPOINT_TABLES, landed_pages, page_records, refused_pages
 from ledgerlens.sources.tables import read_table
-from ledgerlens.sources.writers import read_written, write_table
 
 FEED_KEYS = {"invoices": "invoice_id", "bills": "bill_id"}
 DEDUP_TABLES = (
@@ -30,18 +32,21 @@ DEDUP_TABLES = (
 CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
-def ingest_change_feed(feed: DataFrame, key: str, out_dir: str) -> tuple[str, str]:
-    """Write the current state of ``feed`` to ``out_dir``/current and its rejects to ``out_dir``/quarantine."""
+def ingest_change_feed(feed: DataFrame, key: str, out_dir: str, refused_pages: DataFrame | None = None) -> Result:
+    """Write the current state of ``feed`` as table ``current`` in ``out_dir`` and its rejects as ``quarantine``."""
     current, quarantine = current_documents(feed, key)
-    write_table(current, f"{out_dir}/current", ["org_id"], [key])
-    write_table(quarantine, f"{out_dir}/quarantine")
-    return f"{out_dir}/current", f"{out_dir}/quarantine"
+    result = Result.latest(feed.sparkSession, out_dir)
+    result.write("current", current, ["org_id"], [key])
+    result.write("quarantine", quarantine)
+    if refused_pages is not None:
+        result.write("pages_quarantine", refused_pages)
+    result.commit()
+    return result
 
 
 def _ingest_feed_job(spark: SparkSession, tables_dir: str, table: str, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or fresh_folder(spark, f"ingest_{table}")
-    current, _ = ingest_change_feed(read_table(spark, tables_dir, table), FEED_KEYS[table], out_dir)
-    return read_written(spark, current, schemas.TABLES[table])
+    return ingest_change_feed(read_table(spark, tables_dir, table), FEED_KEYS[table], out_dir).read("current", schemas.TABLES[table])
 
 
 def ingest_invoice_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,8 +63,10 @@ def ingest_distinct(spark: SparkSession, tables_dir: str, table: str, out_dir: s
     """Write ``table`` without page-overlap repeats, partitioned by org_id, and read it back."""
     out_dir = out_dir or fresh_folder(spark, f"ingest_{table}")
     key = schemas.TABLES[table].fieldNames()[0]
-    write_table(read_table(spark, tables_dir, table).distinct(), f"{out_dir}/table", ["org_id"], [key])
-    return read_written(spark, f"{out_dir}/table", schemas.TABLES[table])
+    result = Result.latest(spark, out_dir)
+    result.write("table", read_table(spark, tables_dir, table).distinct(), ["org_id"], [key])
+    result.commit()
+    return result.read("table", schemas.TABLES[table])
 
 
 def ingest_vendor_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,17 +103,20 @@ def ingest_list_pages(spark: SparkSession, pages_dir: str, endpoint: str = "invo
     """Load landed list pages, in folders named ``org_id=<id>``, into the endpoint's table and read it back.
 
     Invoices and bills keep their latest version, other endpoints lose repeats. Pages that cannot be
-    read go to ``out_dir``/pages_quarantine with their path and a reason.
+    read go to table ``pages_quarantine`` with their path and a reason. Every page is parsed once.
     """
     table = ENDPOINT_TABLES[endpoint]
     out_dir = out_dir or fresh_folder(spark, f"pages_{table}")
-    records = read_entity_pages(spark, pages_dir, endpoint)
-    write_table(unreadable_pages(spark, pages_dir, endpoint), f"{out_dir}/pages_quarantine")
+    pages = landed_pages(spark, pages_dir, endpoint).checkpoint(eager=True)
+    records = page_records(pages, endpoint)
     if table in FEED_KEYS:
-        ingest_change_feed(records, FEED_KEYS[table], out_dir)
+        result = ingest_change_feed(records, FEED_KEYS[table], out_dir, refused_pages(pages))
     else:
-        write_table(records.distinct(), f"{out_dir}/current", ["org_id"], [schemas.TABLES[table].fieldNames()[0]])
-    return read_written(spark, f"{out_dir}/current", schemas.TABLES[table])
+        result = Result.latest(spark, out_dir)
+        result.write("current", records.distinct(), ["org_id"], [schemas.TABLES[table].fieldNames()[0]])
+        result.write("pages_quarantine", refused_pages(pages))
+        result.commit()
+    return result.read("current", schemas.TABLES[table])
 
 
 def merge_current_state(existing: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -122,30 +132,27 @@ def merge_current_state(existing: DataFrame, changes: DataFrame, key: str) -> tu
     return with_normalized_status(merged), quarantine
 
 
-def upsert_changes(spark: SparkSession, table_dir: str, changes: DataFrame, table: str, out_dir: str) -> str:
-    """Merge ``changes`` into the current-state table at ``table_dir``; write the result to ``out_dir``.
+def upsert_changes(spark: SparkSession, out_dir: str, changes: DataFrame, table: str) -> Result:
+    """Merge ``changes`` into table ``current`` of ``out_dir``; ``quarantine`` then holds the rejects of this batch.
 
-    The existing table is never modified: the merged table is a new folder,
-    committed as a whole, so an interrupted merge leaves no partial rows and
-    is simply run again.
+    Readers see the old table until the merged one is complete, so an interrupted merge is simply run again.
     """
-    existing = read_written(spark, table_dir, schemas.TABLES[table])
-    merged, quarantine = merge_current_state(existing, changes, FEED_KEYS[table])
-    write_table(merged, f"{out_dir}/current", ["org_id"], [FEED_KEYS[table]])
-    write_table(quarantine, f"{out_dir}/quarantine")
-    return f"{out_dir}/current"
+    result = Result.latest(spark, out_dir)
+    merged, quarantine = merge_current_state(result.read("current", schemas.TABLES[table]), changes, FEED_KEYS[table])
+    result.write("current", merged, ["org_id"], [FEED_KEYS[table]])
+    result.write("quarantine", quarantine)
+    result.commit()
+    return result
 
 
 def _upsert_job(spark: SparkSession, tables_dir: str, table: str, cutoff: dt.datetime) -> DataFrame:
     feed = read_table(spark, tables_dir, table)
     ts = F.col("last_modified_time")
-    before = feed.filter(ts < F.lit(cutoff))
+    out_dir = fresh_folder(spark, f"upsert_{table}")
+    ingest_change_feed(feed.filter(ts < F.lit(cutoff)), FEED_KEYS[table], out_dir)
     # Rows without a modification time cannot be ordered; they travel with the batch to its quarantine.
     batch = feed.filter((ts >= F.lit(cutoff)) | ts.isNull())
-    base_dir = fresh_folder(spark, f"upsert_{table}")
-    existing, _ = ingest_change_feed(before, FEED_KEYS[table], f"{base_dir}/existing")
-    merged = upsert_changes(spark, existing, batch, table, f"{base_dir}/merged")
-    return read_written(spark, merged, schemas.TABLES[table])
+    return upsert_changes(spark, out_dir, batch, table).read("current", schemas.TABLES[table])
 
 
 def upsert_invoice_changes(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
@@ -158,15 +165,32 @@ def upsert_bill_changes(spark: SparkSession, tables_dir: str, cutoff: dt.datetim
     return _upsert_job(spark, tables_dir, "bills", cutoff)
 
 
+def ingest_responses(docs: DataFrame, out_dir: str, *more: str) -> DataFrame:
+    """Write table ``nodes``, the trees of the current reports, and ``quarantine``, the failed responses with reasons.
+
+    Responses are parsed once. ``more`` names further columns that the quarantine keeps.
+    """
+    parsed = rt.parsed_once(docs, *more)
+    result = Result.latest(docs.sparkSession, out_dir)
+    result.write("nodes", rt.report_nodes(parsed).select(*rt.NODE_COLUMNS), ["org_id", "report_type"], ["report_id", "line_no"])
+    result.write("quarantine", rt.refused(parsed))
+    result.commit()
+    return result.read("nodes", schemas.REPORT_NODES)
+
+
 def ingest_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Node table of the current reports, partitioned by org and report type, plus quarantined responses."""
-    out_dir = out_dir or fresh_folder(spark, "ingest_reports")
-    env = rt.parse_envelopes(rt.spread_by_report(read_table(spark, tables_dir, "report_documents")))
-    nodes = rt.report_nodes(env).select(*rt.NODE_COLUMNS)
-    write_table(nodes, f"{out_dir}/nodes", ["org_id", "report_type"], ["report_id", "line_no"])
-    bad = env.filter(~F.col("usable")).select(*rt.REPORT_COLUMNS, "fetched_time", "body", "reason")
-    write_table(bad, f"{out_dir}/quarantine")
-    return read_written(spark, f"{out_dir}/nodes", schemas.REPORT_NODES)
+    docs = rt.spread_by_report(read_table(spark, tables_dir, "report_documents"))
+    return ingest_responses(docs, out_dir or fresh_folder(spark, "ingest_reports"))
+
+
+def ingest_report_files(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Node table of the current reports among landed files, each one raw response.
+
+    Folder and file names decide a report's key and fetch time (see :func:`read_report_files`). Failed, cut-off and empty
+    files go to the quarantine with their path and reason, as do files whose path doesn't name a report.
+    """
+    return ingest_responses(read_report_files(spark, files_dir), out_dir or fresh_folder(spark, "report_files"), "file")
 
 
 CURRENT_INVOICE_TABLE_SQL = f"SELECT * FROM {CURRENT_INVOICES_SQL}"

@@ -1,18 +1,18 @@
 """Landed JSON list pages of the bookkeeping service.
 
 A list response holds its records in an array named after the endpoint
-(``invoices``, ``bills``, ``creditnotes``, ...). Pages are read with the
-declared record schema and their arrays flattened into one table, on the
-executors, whatever the number of pages.
+(``invoices``, ``bills``, ``creditnotes``, ...). Every page is read whole and parsed
+once, on the executors, and comes out either with its records or with the reason why it has none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens import schemas
+from ledgerlens.operators.json_objects import variant_field, with_document
+from ledgerlens.sources.landed_files import folder_value, read_whole_files
 
 # Array key of each landed endpoint's pages, and the table its records fill.
 ENDPOINT_TABLES = {
@@ -28,40 +28,47 @@ ENDPOINT_TABLES = {
 
 
 def landed_pages(spark: SparkSession, paths: str | list[str], endpoint: str, one_page_per_file: bool = True) -> DataFrame:
-    """A row per page: its ``file``, ``org_id``, ``code``, ``records`` and, for a page that is not JSON, its text as ``broken``.
+    """A row per page: its ``file``, ``org_id``, ``records`` and, for a page without usable records, the ``reason``.
 
     The array is looked up under the endpoint's name, else that name plus 's'. ``org_id`` comes
     from folders named ``org_id=<id>``. Pages are whole files (as landed responses are), or one per
     line with ``one_page_per_file=False``.
     """
-    record = schemas.TABLES[ENDPOINT_TABLES[endpoint]]
-    page = T.StructType([
-        T.StructField(endpoint, T.ArrayType(record)),
-        T.StructField(endpoint + "s", T.ArrayType(record)),
-        T.StructField("code", T.DoubleType()),
-        T.StructField("broken", T.StringType()),
-        T.StructField("org_id", T.LongType()),
-    ])
-    pages = spark.read.schema(page).json(paths, multiLine=one_page_per_file, columnNameOfCorruptRecord="broken")
-    records = F.coalesce(F.col(endpoint), F.col(endpoint + "s"))
-    return pages.select(F.col("_metadata.file_path").alias("file"), "org_id", F.coalesce("code", F.lit(0.0)).alias("code"), records.alias("records"), "broken")
-
-
-def read_entity_pages(
-    spark: SparkSession, paths: str | list[str], endpoint: str, one_page_per_file: bool = True
-) -> DataFrame:
-    """Records of every readable page under ``paths`` for ``endpoint``, as one typed table.
-
-    A record without ``org_id`` gets that of its folder. :func:`unreadable_pages` lists the rest.
-    """
-    fields = schemas.TABLES[ENDPOINT_TABLES[endpoint]].fieldNames()
-    pages = landed_pages(spark, paths, endpoint, one_page_per_file).filter("broken IS NULL AND code = 0")
-    rows = pages.select(F.col("org_id").alias("folder_org"), F.inline("records"))
-    return rows.withColumn("org_id", F.coalesce("org_id", "folder_org")).select(*fields)
+    if one_page_per_file:
+        pages = read_whole_files(spark, paths)
+    else:
+        pages = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
+    doc = F.col("doc")
+    pages = with_document(pages.select("file", folder_value("org_id").try_cast("long").alias("org_id"), "body"), "body")
+    code = F.coalesce(variant_field(doc, "$.code", "string"), F.lit("0"))
+    records = F.coalesce(*(variant_field(doc, f"$.{name}", "array<variant>") for name in (endpoint, endpoint + "s")))
+    reason = (
+        F.when(F.trim("body") == "", "file is empty")
+        .when(doc.isNull(), "page is not valid JSON")
+        .when(F.coalesce(code.try_cast("decimal(38,10)") != 0, F.lit(True)), "response code is not 0")
+        .when(records.isNull(), f"no {endpoint} array")
+    )
+    return pages.select("file", "org_id", records.alias("records"), reason.alias("reason"))
+
+
+def page_records(pages: DataFrame, endpoint: str) -> DataFrame:
+    """Records of all usable ``pages``, typed as the endpoint's table; one without ``org_id`` gets that of its folder."""
+    fields = schemas.TABLES[ENDPOINT_TABLES[endpoint]].fields
+    rows = pages.filter("reason IS NULL").select(F.col("org_id").alias("folder_org"), F.explode("records").alias("r"))
+    rows = rows.select("folder_org", *(variant_field(F.col("r"), f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in fields))
+    return rows.withColumn("org_id", F.coalesce("org_id", "folder_org")).select(*(f.name for f in fields))
+
+
+def refused_pages(pages: DataFrame) -> DataFrame:
+    """``file``, ``org_id`` and ``reason`` of the ``pages`` without usable records."""
+    return pages.filter("reason IS NOT NULL").select("file", "org_id", "reason")
+
+
+def read_entity_pages(spark: SparkSession, paths: str | list[str], endpoint: str, one_page_per_file: bool = True) -> DataFrame:
+    """Records of every readable page under ``paths`` for ``endpoint``, as one typed table."""
+    return page_records(landed_pages(spark, paths, endpoint, one_page_per_file), endpoint)
 
 
 def unreadable_pages(spark: SparkSession, paths: str | list[str], endpoint: str, one_page_per_file: bool = True) -> DataFrame:
-    """``file``, ``org_id`` and ``reason`` of every page without usable records."""
-    pages = landed_pages(spark, paths, endpoint, one_page_per_file)
-    reason = F.when(F.col("broken").isNotNull(), F.lit("page is not valid JSON")).when(F.col("code") != 0, F.lit("response code is not 0")).when(F.col("records").isNull(), F.lit(f"no {endpoint} array"))
-    return pages.select("file", "org_id", reason.alias("reason")).filter("reason IS NOT NULL")
+    """``file``, ``org_id`` and ``reason`` of every page under ``paths`` without usable records."""
+    return refused_pages(landed_pages(spark, paths, endpoint, one_page_per_file))
