@@ -9,10 +9,13 @@ FILTER clause, sums are filtered sums.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import accounting_amount, percent_label
+from ledgerlens.operators import balance_sheet as bs
 
 REPORT_OUT = ["report_id", "org_id", "basis", "from_date", "to_date"]
 MONEY_SUM = "decimal(28,2)"
@@ -255,3 +258,33 @@ def non_zero_accounts(nodes: DataFrame) -> DataFrame:
     """Drop childless account nodes whose total is 0 or null; keep every group and section."""
     zero_leaf = (~F.col("is_group")) & F.col("account_id").isNotNull() & (F.coalesce(F.col("total"), F.lit(0)) == 0)
     return nodes.filter(~zero_leaf).select("report_id", "org_id", "line_no", "depth", "label", "total", "is_group")
+
+
+def compare_months(reports: DataFrame, nodes: DataFrame, month: dt.date) -> DataFrame:
+    """Per (org, basis, account path): the month beside earlier ones, from reports that cover one calendar month each.
+
+    ``current``, ``previous_month`` and ``last_year`` are 0 if that month's report lacks the account and null
+    if there is no such report; the years to date add up the reports that exist. Every account path is
+    summed once, whatever the number of months.
+    """
+    months = compared_months(month)
+    named = {"current": months[:1], "previous_month": [bs.shift_date(month, "Monthly", 1)], "last_year": [bs.shift_date(month, "Yearly", 1)]}
+    named |= {"year_to_date": months[: month.month], "last_year_to_date": [bs.shift_date(m, "Yearly", 1) for m in months[: month.month]]}
+    keys = ["org_id", "basis"]
+    sums = nodes.groupBy(*keys, "account_path").agg(*(F.sum(F.when(F.col("from_date").isin(days), F.col("total"))).alias(name) for name, days in named.items()))
+    filed = reports.groupBy(*keys).agg(*(F.max(F.col("from_date").isin(days)).alias(f"has_{name}") for name, days in named.items()))
+    figures = {name: F.when(F.col(f"has_{name}"), F.coalesce(name, F.lit(0))).cast(MONEY_SUM).alias(name) for name in named}
+    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
+    found = sums.alias("s").join(filed.alias("f"), same[0] & same[1]).select("s.org_id", "s.basis", "account_path", *figures.values())
+    change = F.col("current") - F.col("previous_month")
+    share = F.when(F.col("previous_month") != 0, change.cast("double") * 100 / F.abs("previous_month").cast("double"))
+    return found.select(
+        *keys, "account_path", "current", "previous_month", "last_year", change.cast(MONEY_SUM).alias("change"), share.alias("change_pct"),
+        "year_to_date", "last_year_to_date",
+    )
+
+
+def compared_months(month: dt.date) -> list[dt.date]:
+    """First days of all months that a comparison for ``month`` reads, itself first: both years to date and the month before."""
+    this_year = [bs.shift_date(month, "Monthly", k) for k in range(month.month)]
+    return [*this_year, *(bs.shift_date(m, "Yearly", 1) for m in this_year), bs.shift_date(month, "Monthly", 1)]

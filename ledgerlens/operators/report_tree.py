@@ -207,7 +207,11 @@ def number_nodes(flat: DataFrame, levels: int) -> DataFrame:
         "parent_line_no", F.when(is_child, F.element_at(F.array(*line_at), F.col("depth"))).cast("int")
     ).withColumn("parent_name", F.when(is_child, F.element_at(F.array(*name_at), F.col("depth"))["v"]))
     label = F.coalesce(F.nullif(F.col("name"), F.lit("")), F.nullif(F.col("total_label"), F.lit("")))
-    return out.withColumn("label", label).withColumn("is_group", F.coalesce(F.col("n_children"), F.lit(0)) > 0)
+    out = out.withColumn("label", label).withColumn("is_group", F.coalesce(F.col("n_children"), F.lit(0)) > 0)
+    # The labels from the section down to the node itself, the latest of each level.
+    down_to = w.rowsBetween(Window.unboundedPreceding, 0)
+    labels = [F.last(F.when(F.col("depth") == d, F.coalesce("label", F.lit(""))), ignorenulls=True).over(down_to) for d in range(levels)]
+    return out.withColumn("account_path", F.array_join(F.slice(F.array(*labels), F.lit(1), F.col("depth") + 1), " > "))
 
 
 NODE_COLUMNS = [
@@ -228,10 +232,11 @@ def current_sections(envelopes: DataFrame) -> DataFrame:
 def nodes_of_current(current: DataFrame) -> DataFrame:
     """Node table of already selected, materialized current reports.
 
-    Adds the internal ``path`` (for ordering work) and ``parent_name``.
+    Adds the internal ``path`` (for ordering work), ``parent_name`` and ``account_path``, the labels from the
+    section down joined by ' > ', missing ones as empty strings.
     """
     levels = tree_levels(current)
-    return number_nodes(flatten_reports(current, levels), levels).select(*NODE_COLUMNS, "path", "parent_name")
+    return number_nodes(flatten_reports(current, levels), levels).select(*NODE_COLUMNS, "path", "parent_name", "account_path")
 
 
 def report_nodes(envelopes: DataFrame) -> DataFrame:

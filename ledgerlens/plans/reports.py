@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import balance_sheet as bs
 from ledgerlens.operators import pnl
 from ledgerlens.operators import report_tree as rt
+from ledgerlens.operators.reconciliation import reconcile
+from ledgerlens.plans.common import distinct_table
 from ledgerlens.sources.tables import read_table
 
 YEAR_END_2025 = dt.date(2025, 12, 31)
@@ -168,7 +170,28 @@ def balance_sheet_comparison_report(
 ) -> DataFrame:
     """Balance sheet at ``as_of`` beside up to four earlier sheets, one column per period."""
     dates = bs.comparison_dates(as_of, frequency, n)
-    return bs.balance_sheet_comparison(bs.sheets_at(report_nodes(spark, tables_dir, _sheets(dates)), dates), dates)
+    return bs.balance_sheet_comparison(sheet_nodes(spark, tables_dir, dates), dates)
+
+
+def sheet_nodes(spark: SparkSession, tables_dir: str, dates: list[dt.date]) -> DataFrame:
+    """Nodes of the current Accrual balance sheets at ``dates``."""
+    return bs.sheets_at(report_nodes(spark, tables_dir, _sheets(dates)), dates)
+
+
+def pnl_comparison_report(spark: SparkSession, tables_dir: str, month: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Each account's monthly result beside the month before, the same month last year and both years to date."""
+    month = month.replace(day=1)
+    days = ", ".join(f"DATE'{d}'" for d in pnl.compared_months(month))
+    current = rt.current_sections(envelopes(spark, tables_dir, f"{PNL} AND from_date IN ({days}) AND to_date = last_day(from_date)"))
+    return pnl.compare_months(current.select(*rt.REPORT_COLUMNS), rt.nodes_of_current(current), month)
+
+
+def report_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose totals differ between a current report and the general ledger."""
+    kinds = "report_type IN ('profit_and_loss', 'balance_sheet')"
+    current = rt.current_sections(envelopes(spark, tables_dir, kinds))
+    postings = distinct_table(spark, tables_dir, "ledger_postings", ["posting_id", "org_id", "report_type", "basis", "date", "name_path", "amount"])
+    return reconcile(current.select(*rt.REPORT_COLUMNS), rt.nodes_of_current(current), postings.filter(kinds))
 
 
 PERIOD_STARTS_SQL = """
