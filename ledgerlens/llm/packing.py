@@ -1,6 +1,6 @@
 """Packing tokenized documents into fixed-length sequences by bulk-synchronous best fit.
 
-Documents are encoded piece by piece (see ``pretokens``) and end with a separator id. Those
+Documents are encoded whole and end with a separator id. Those
 longer than a sequence are cut, the shorter part first. Full parts fill a sequence each.
 The others are packed by best fit, longest first, in rounds: the longest documents left
 sweep over the gaps for the smallest one that holds them (their successor), those that want
@@ -20,42 +20,14 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ledgerlens.llm import pretokens
-from ledgerlens.llm.storage import documents, text_blocks, written
-
-#: Encoded pieces that a Python worker remembers at most.
-REMEMBERED = 1_200_000
-_memory: dict[str, dict[str, bytes]] = {}
-
-
-def _remember(known: dict[str, bytes], new: list[str], encoder: Tokenizer) -> None:
-    """Add the token ids of ``new`` pieces, encoding what several of them share once."""
-    cuts = {k: parts for k in new if len(parts := pretokens.cut(k)) > 1}
-    single = {part for parts in cuts.values() for part in parts}.union(new).difference(known, cuts)
-    known.update(pretokens.encoded(list(single), encoder))
-    known.update((k, b"".join(map(known.__getitem__, parts))) for k, parts in cuts.items())
-
-
-def token_bytes(texts: list[str], tokenizer: str) -> list[bytes]:
-    """The token ids of each text as little-endian unsigned 32-bit numbers."""
-    encoder, special = pretokens.load(tokenizer)
-    known = _memory.setdefault(tokenizer, {})
-    named = [pretokens.keys(text, special) for text in texts]
-    every = set().union(*named)
-    if new := every.difference(known):
-        if len(known) > REMEMBERED:  # what came first is mostly what is frequent
-            known = _memory[tokenizer] = dict(islice(known.items(), REMEMBERED // 2))
-            new = every.difference(known)
-        _remember(known, list(new), encoder)
-    return [b"".join(map(known.__getitem__, names)) for names in named]
+from ledgerlens.llm import byte_tokenizer, pretokens
+from ledgerlens.llm.storage import documents, written
 
 
 def encode_parts(docs: DataFrame, tokenizer: str, capacity: int, separator: int) -> DataFrame:
@@ -64,10 +36,12 @@ def encode_parts(docs: DataFrame, tokenizer: str, capacity: int, separator: int)
     end = np.array([separator], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = byte_tokenizer.load(tokenizer)
         for batch in batches:
             owner, rows = [], []
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for i, ids in enumerate(ids + end for a, b in text_blocks(texts) for ids in token_bytes(texts[a:b], tokenizer)):
+            for i, text in enumerate(texts):
+                ids = encoder.encode(text).astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = total % capacity or capacity
                 for k, start in enumerate([0, *range(first, total, capacity)]):

@@ -18,74 +18,31 @@ zero counts. The names of special tokens are plain text. Every row is a document
 from __future__ import annotations
 
 import hashlib
-import json
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from ledgerlens.llm.byte_tokenizer import load as byte_tokenizer_of
 from ledgerlens.llm.pretokens import default_tokenizer
 from ledgerlens.llm.storage import documents, text_blocks, written
 
-#: Characters of whose kind all Unicode versions agree, so that both libraries cut them alike.
-_SETTLED = re.compile("[\0-ɏ‐-‧ぁ-ゖァ-ヺ一-龥]*")
-_SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: The longest text without white space for the faster library.
-_LONG_WORD = re.compile(r"\S{50000}|\s{50000}")
-
 #: A block ends with the text that takes it over this many bytes of bitmaps or documents.
 BLOCK_BYTES, BLOCK_DOCUMENTS = 3_000_000, 400_000
 
 SEPARATORS = ",|;"
 
 
-class ByteTokenizer:
-    """Byte-level BPE: ids of a text, and the bytes of each id."""
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        with open(path, encoding="utf-8") as f:
-            settings = json.load(f)
-        self.exact = Tokenizer.from_file(path)
-        self.exact.encode_special_tokens = True
-        self.exact.no_truncation()
-        self.exact.no_padding()
-        special = {t["id"] for t in settings["added_tokens"]}
-        # Bytes without a printable character of their own are written as those from U+0100 on.
-        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        byte = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)).difference(shown)))}
-        vocabulary = settings["model"]["vocab"]
-        self.bytes = [b""] * (1 + max([*special, *vocabulary.values()]))
-        for token, i in vocabulary.items():
-            if i not in special:
-                self.bytes[i] = bytes(map(byte.__getitem__, token))
-        # Where merges come in the order of ids, merging the least id first gives the same tokens, faster.
-        merges = (m if isinstance(m, str) else " ".join(m) for m in settings["model"]["merges"])
-        merged = [vocabulary[m.replace(" ", "")] for m in merges]
-        self.fast = None
-        if merged == sorted(merged):
-            ranks = {b: i for i, b in enumerate(self.bytes) if b}
-            self.fast = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(self, text: str) -> list[int]:
-        if self.fast and _SETTLED.fullmatch(text) and not _LONG_WORD.search(text):
-            return self.fast.encode_ordinary(text)
-        return self.exact.encode(text, add_special_tokens=False).ids
-
-
 @cache
 def load(byte_tokenizer: str, piece_tokenizer: str) -> tuple:
     """Both tokenizers, the bytes of their ids, and their ids as text before each separator."""
-    a, b = ByteTokenizer(byte_tokenizer), sentencepiece.SentencePieceProcessor(model_file=piece_tokenizer)
+    a, b = byte_tokenizer_of(byte_tokenizer, plain=True), sentencepiece.SentencePieceProcessor(model_file=piece_tokenizer)
     pieces = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(map(b.id_to_piece, range(b.vocab_size())))]
     names = [f"{i}{end}" for i in range(max(len(a.bytes), len(pieces))) for end in SEPARATORS]
     return a, b, a.bytes, pieces, np.array([*map(len, a.bytes)]), np.array([*map(len, pieces)]), names
@@ -158,9 +115,8 @@ def _align(byte_tokenizer: str, piece_tokenizer: str, hashed: bool, schema: pa.S
                 part = texts[start:stop]
                 for text, ids_b in zip(part, encode_b.encode(part, num_threads=1), strict=True):
                     whole = f" {text}"
-                    ids_a, raw = encode_a.encode(whole) if text else [], whole.encode()
-                    if text and b"".join(map(bytes_b.__getitem__, ids_b)) == raw == b"".join(map(bytes_a.__getitem__, ids_a)):
-                        a, b = np.array(ids_a), np.array(ids_b)
+                    a, b, raw = encode_a.encode(whole).astype(np.int64), np.array(ids_b, np.int64), whole.encode()
+                    if text and b"".join(map(bytes_b.__getitem__, ids_b)) == raw == b"".join(map(bytes_a.__getitem__, a.tolist())):
                         last_a, last_b = common_ends(np.cumsum(size_a[a]), np.cumsum(size_b[b]))
                         groups = groups_text(a, b, last_a, last_b, names)
                         pairs.append(a[last_a] * len(bytes_b) + b[last_b])
