@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -30,9 +31,10 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.boosting import Trees, train_trees
 from ledgerlens.llm.storage import refuse_empty, sampled
 
+#: Markup. A quote matters only where a value begins, and a tag may end with the page, so that nothing is scanned twice.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=(?:\s*(?:"[^"]*"|'[^']*'))?)*+)(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
@@ -75,6 +77,11 @@ def parse(page: str) -> list[Node]:
     """
     nodes = [Node("#page", 0, 0, 0)]
     at = [("#page", 0)]  # open elements and their nodes
+    opened = Counter()  # how many elements of each tag are open
+
+    def close(place: int) -> None:
+        opened.subtract(tag for tag, _ in at[place:])
+        del at[place:]
 
     def add(tag: str, words: frozenset[str] = frozenset(), text: str = "") -> int:
         parent, index = at[-1][1], len(nodes)
@@ -93,7 +100,7 @@ def parse(page: str) -> list[Node]:
             last.text += raw
         else:
             last = nodes[add("#text", text=raw)]
-        last.links += len(raw) if any(tag == "a" for tag, _ in at) else 0
+        last.links += len(raw) if opened["a"] else 0
 
     end = 0
     for m in _MARKUP.finditer(page):
@@ -103,22 +110,23 @@ def parse(page: str) -> list[Node]:
         if tag == "br":
             text(" ")
         elif tag and m[2]:
-            place = next((i for i in range(len(at) - 1, 0, -1) if at[i][0] == tag), 0)
-            if place:
-                del at[place:]
+            if opened[tag]:
+                close(next(i for i in range(len(at) - 1, 0, -1) if at[i][0] == tag))
         elif tag and tag not in VOID:
             same, walls = _ENDS.get(tag, ("p", "div article section td li body") if tag in BLOCKS else ("", ""))
-            for i in range(len(at) - 1, 0, -1) if same else ():
-                if at[i][0] in same.split():
-                    del at[i:]
+            same, walls = same.split(), walls.split()
+            for i in range(len(at) - 1, 0, -1) if any(opened[t] for t in same) else ():
+                if at[i][0] in same:
+                    close(i)
                     break
-                if at[i][0] in walls.split():
+                if at[i][0] in walls:
                     break
             named = " ".join(filter(None, (x for g in _NAMED.findall(m[4]) for x in g))) if "=" in m[4] else ""
             words = frozenset(w.lower() for w in _WORD.findall(named))
             index = add(tag, words) if tag in BLOCKS or words & _KNOWN else at[-1][1]
             if not m[4].endswith("/"):
                 at.append((tag, index))
+                opened[tag] += 1
     text(page[end:])
     return nodes
 
@@ -238,25 +246,40 @@ EXTRAS = [
     '<div class="newsletter signup"><p>{}</p></div>', '<header><a href="/">{}</a><p>{}</p></header>', '<div class="header">{}</div>', '<div class="menu"><ul><li><a href="/">{}</a></li><li><a href="/">{}</a></li></ul></div>',
     '<div class="ad">{}</div>', '<div class="advert sponsor"><p>{}</p></div>', '<div id="footer"><p>{}</p></div>', '<div class="share social"><a href="/">{}</a></div>', '<ul class="breadcrumb"><li><a href="/">{}</a></li></ul>',
 ]
+#: Other blocks that main text is made of.
+CONTENT = [
+    "<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>", "<ul><li>{}</li><li>{}</li><li>{}</li></ul>", "<ol><li>{}</li><li>{}</li></ol>", '<ul><li><a href="/x">{}</a></li><li>{}</li></ul>',
+    "<ul><li><p>{}</p></li><li><p>{}</p></li></ul>", "<blockquote>{}</blockquote>", "<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>", "<pre><code>{}</code></pre>", "<dl><dt>{}</dt><dd>{}</dd></dl>",
+    "<table><tr><th>{}</th><th>{}</th></tr><tr><td>{}</td><td>{}</td></tr></table>", "<table><caption>{}</caption><tbody><tr><td>{}</td><td>{}</td></tr></tbody></table>",
+    '<figure><img src="a.png"><figcaption>{}</figcaption></figure>', "<div><p>{}</p></div>", "<div>{}</div>", "<section><h2>{}</h2><p>{}</p></section>",
+]
 
 
 def varied(page: str, spare: list[str], random: np.random.Generator) -> str:
-    """The page with another container for its article, and extra parts around and inside it."""
+    """The page with another container for its article, other blocks in it, and extra parts around and inside it."""
     opening = str(random.choice(CONTAINERS)).format(c=random.choice(["content", "main", "post", "entry", "story", "article-body", "page text"]))
     tag = opening[1:].split(">")[0].split(" ")[0]
     mark = opening.replace('="', '="maintext ', 1) if "=" in opening else opening
 
-    def extra() -> str:
-        part = str(random.choice(EXTRAS))
-        part = re.sub(r'^<(\w+)(?: (class|id)="([^"]*)")?', lambda m: f'<{m[1]} {m[2] or "class"}="extra {m[3] or ""}"', part)
+    def filled(part: str) -> str:
         return re.sub(r"\{\}", lambda _: html.escape(str(random.choice(spare))), part)
 
-    blocks = re.split(r"(?=<p>)", re.sub(r"</article\s*>", f"{extra() if random.random() < 0.5 else ''}</{tag}>{extra()}", re.sub(r"<article\b[^>]*>", lambda _: extra() + mark, page)))
+    def extra() -> str:
+        return filled(re.sub(r'^<(\w+)(?: (class|id)="([^"]*)")?', lambda m: f'<{m[1]} {m[2] or "class"}="extra {m[3] or ""}"', str(random.choice(EXTRAS))))
+
+    def content() -> str:
+        return "".join(filled(str(part)) for part in random.choice(CONTENT, int(random.integers(0, 4))))
+
+    if random.random() < 0.3:  # an article may be shorter than what stands around it
+        page = re.sub(r"(<(?:p|b)>[^<&]{0,20})[^<]*", r"\1", page)
+    blocks = re.split(r"(?=<p>)", re.sub(r"</article\s*>", f"{content()}{extra() if random.random() < 0.5 else ''}</{tag}>{extra()}", re.sub(r"<article\b[^>]*>", lambda _: extra() + mark, page)))
     for i in range(1, len(blocks)):  # links and emphasis belong to the text around them
         if random.random() < 0.3:
             blocks[i] = re.sub(r"(?<=[a-z] )([^\W\d]+ [^\W\d]+)(?= )", r'<a href="/x">\1</a>', blocks[i], count=int(random.integers(1, 6)))
     if len(blocks) > 3 and random.random() < 0.5:
         blocks.insert(int(random.integers(2, len(blocks))), extra())
+    for i in range(len(blocks) - 1, 0, -1):
+        blocks.insert(i, content())
     return "".join(blocks)
 
 
@@ -273,7 +296,7 @@ def train(pages: list[str]) -> Trees | None:
                     node.words = node.words - {"maintext", "extra"}
                 rows.append(features(nodes))
                 labels.append(known)
-    return train_trees(np.concatenate(rows), np.concatenate(labels)) if rows else None
+    return train_trees(np.concatenate(rows), np.concatenate(labels), trees=40) if rows else None
 
 
 def fit(pages: DataFrame, sample: int = 150) -> Trees | None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from ledgerlens.session import fresh_folder
 
 #: A joined side of at most this many narrow rows is broadcast; a larger one is shuffled.
 BROADCAST_ROWS = 1_000_000
+#: The column with a row's own number.
+ROW = "__row"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -29,6 +32,22 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add ``ROW``, a number of each row's own, which stays the same however often the rows are read.
+
+    It is made of the number of a row's file and its place there. Rows that don't come straight from Parquet files are written first.
+    """
+    try:
+        rows.select("_metadata.row_index")
+    except AnalysisException:
+        rows = written(rows, "keyed-rows")
+    plain = F.regexp_replace("path", "^([^:/]+):/+", "$1:/")
+    files = rows.sparkSession.createDataFrame([*enumerate(sorted(rows.inputFiles()))], "file long, path string").select("file", plain.alias("path"))
+    placed = rows.select("*", F.struct(F.regexp_replace("_metadata.file_path", "^([^:/]+):/+", "$1:/").alias("path"), F.col("_metadata.row_index").alias("place")).alias(ROW))
+    keyed = placed.join(F.broadcast(files), F.col(f"{ROW}.path") == F.col("path"))  # a row for each file
+    return keyed.select(*(F.col(f"`{c}`") for c in rows.columns), F.shiftleft("file", 36).bitwiseOR(F.col(f"{ROW}.place")).alias("key")).withColumnRenamed("key", ROW)
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 

@@ -2,7 +2,9 @@
 
 import math
 import random
+import time
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import html_text, url_filter, vector_search
@@ -67,3 +69,33 @@ def test_nearest_vectors(spark):
     assert got[20] == list(range(1501, 1511))
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
     assert vector_search.nearest(table.filter("vec_id < 3"), F.lit(True)).count() == 6
+
+
+BLOCKS = ["<h2>{}</h2>", "<ul><li>{}</li><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<table><tr><td>{}</td><td>{}</td></tr></table>", "<pre>{}</pre>", "<figure><figcaption>{}</figcaption></figure>"]
+
+
+def test_articles_keep_all_kinds_of_blocks(sf01):
+    """Trained on stored pages, whose articles hold headlines and paragraphs only. The articles asked about are made up."""
+    stored = [r["html"] for r in pq.read_table(f"{sf01}/pages.parquet", columns=["html"]).to_pylist() if r["html"]]
+    model = html_text.train(stored[:150])
+    random.seed(1)
+    told = "the committee met on Tuesday to discuss schools and roads in every part of town".split()
+    for container in ('<article>', '<div class="content">', "<main>", '<section class="post">', '<div id="story">'):
+        sentences = []
+
+        def fill(part):
+            while "{}" in part:
+                sentences.append(" ".join(random.choices(told, k=random.randint(4, 30))))
+                part = part.replace("{}", sentences[-1], 1)
+            return part
+
+        body = fill("<h1>{}</h1><p>{}</p>" + "<p>{}</p>".join(BLOCKS))
+        page = f'<nav><a href="/">Home</a></nav>{container}{body}</{container[1:-1].split(" ")[0]}><div class="comments"><p>First comment</p></div><footer>Legal</footer>'
+        assert html_text.extract(model, [page]) == ["\n\n".join(sentences)]
+
+
+def test_broken_pages_take_no_longer_than_others():
+    start = time.process_time()
+    for broken in ("<a ", "<b>", "<h1>", "<!", "<script ", '<a ="', "<b>x</i>"):
+        html_text.parse(broken * 20_000)
+    assert time.process_time() - start < 20  # seconds; a second scan of the rest for each tag takes minutes
