@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, language_id, ngram_join, packing, pretokens, secret_scan
-from ledgerlens.llm.storage import documents, small_side, written
+from ledgerlens.llm.storage import ROW, documents, small_side, with_row_key, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language is recognized."""
-    return language_id.identify(docs, language_id.fit(docs)).filter("NOT rejected").select(docs.columns)
+    # The whole row travels as one column, whose fields can't clash with what the classifier adds.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return language_id.identify(rows, language_id.fit(docs)).filter("NOT rejected").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group that shares 80 percent of its five-word runs."""
-    groups = ngram_join.near_duplicate_groups(docs, width=5, percent=80)
-    others = written(groups.filter("doc_id != component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, the first row, of every group that shares 80 percent of its five-word runs."""
+    rows = with_row_key(docs)
+    groups = ngram_join.near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text"), width=5, percent=80)
+    others = written(groups.filter("doc_id != component_id").select(F.col("doc_id").alias(ROW)), "duplicates")
+    return rows.join(small_side(others), ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
