@@ -5,14 +5,15 @@ product is the smallest distance, and are rotated at random. Then any first colu
 distance what a sample would. Every vector belongs to the list of its nearest
 centre, and a query looks at the lists nearest to it. Within a list, distances grow by blocks of columns, and
 after each block a hypothesis test drops the candidates that are, almost surely, farther away than the best
-ones known. What is left is scored exactly, on the original vectors in double precision.
+ones known. Every list starts from how far a query's best ones in the sample are, as its result can't be farther. What is
+left is scored exactly, on the original vectors in double precision.
 
 Centres are fitted on a bounded sample of vectors; every vector is indexed. Lists are cut into parts, and
 their queries too, so that no task holds a long list or many queries whatever the data.
 
-Edge cases: vectors that are null, zero, or hold null or non-finite components take no part, nor
-do those that are not as long as most. A query finds all other vectors if there are fewer than asked for; ties go
-to the smaller id. Rows that repeat an id are candidates for other ids only.
+Edge cases: vectors that are null, zero, or hold null or non-finite components take no part.
+Vectors are compared with others of as many components. A query finds all other vectors if there are fewer than asked for; ties go
+to the smaller id. Rows that repeat an id are candidates for other ids only, and the best of them counts.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import written
 
 SAMPLE = 20_000
-PART, QUERY_PART = 4096, 1024
+PART, QUERY_PART = 4096, 8192
+#: Queries compared with a part of a list at once.
+TOGETHER = 512
 BLOCK = 16
 #: How many standard errors a partial distance must lie above the best ones known to be dropped.
 DOUBT = 2.1
@@ -40,6 +43,9 @@ class Lists:
     longest: float  # squared length of the longest vector
     rotation: np.ndarray
     centres: np.ndarray
+    names: np.ndarray  # ids of the sample, each once, its vectors, and these rotated
+    originals: np.ndarray
+    sample: np.ndarray
 
 
 def _rotated(vectors: np.ndarray, lists: Lists, query: bool = False) -> np.ndarray:
@@ -51,13 +57,14 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1)
 
 
-def fit_lists(sample: np.ndarray, total: int, longest: float) -> Lists:
+def fit_lists(names: np.ndarray, sample: np.ndarray, total: int, longest: float) -> Lists:
     """Centres by k-means; a sample of few vectors, or copies of few, gives few lists."""
     random = np.random.default_rng(5)
     size = sample.shape[1] + 1
     rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
-    lists = Lists(longest, rotation, np.zeros((1, size), np.float32))
-    points = np.unique(_rotated(sample, lists), axis=0)
+    lists = Lists(longest, rotation, np.zeros((1, size), np.float32), names, sample, np.zeros((0, size), np.float32))
+    lists.sample = _rotated(sample, lists)
+    points = np.unique(lists.sample, axis=0)
     wanted = int(min(len(points) // 30, max(1, total**0.5 / 2), 2048))
     if wanted > 1:
         centres = points[random.choice(len(points), wanted, replace=False)]
@@ -71,44 +78,55 @@ def fit_lists(sample: np.ndarray, total: int, longest: float) -> Lists:
     return lists
 
 
-def scan(query: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
-    """Rows of ``points`` that may be among the ``k`` nearest to ``query``."""
+def best_of_sample(names: np.ndarray, queries: np.ndarray, lists: Lists, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, places of its ``k`` best in the sample, all if there are fewer, and their distances."""
+    for start in range(0, len(queries), TOGETHER):
+        distance = _distances(queries[start : start + TOGETHER], lists.sample)
+        distance[names[start : start + TOGETHER, None] == lists.names] = np.inf
+        at = np.argpartition(distance, k - 1, axis=1)[:, :k] if distance.shape[1] > k else np.tile(np.arange(distance.shape[1]), (len(distance), 1))
+        yield from zip(at, np.take_along_axis(distance, at, axis=1), strict=True)
+
+
+def scan(queries: np.ndarray, points: np.ndarray, limits: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a point that may be among the query's ``k`` nearest, by query; ``own`` marks pairs that don't count."""
     size = points.shape[1]
-    first = min(len(points), max(4 * k, 64))
-    best = ((points[:first] - query) ** 2).sum(axis=1)
-    limit = np.partition(best, k - 1)[k - 1] if first >= k else np.inf
-    left, distance = np.arange(first, len(points)), np.zeros(len(points) - first, np.float32)
+    doubt = 1e-5 * float((points[:1] ** 2).sum() + (queries**2).sum(axis=1).max(initial=0)) + 1e-6  # of single precision
+    left, distance = np.arange(len(points)), np.where(own, np.float32(np.inf), np.float32(0))
     for start in range(0, size, BLOCK):
-        distance += ((points[left, start : start + BLOCK] - query[start : start + BLOCK]) ** 2).sum(axis=1)
+        columns = slice(start, start + BLOCK)
+        distance += _distances(queries[:, columns], points[left, columns])
         seen = min(start + BLOCK, size)
-        allowed = limit * (seen / size * (1 + DOUBT / seen**0.5) ** 2 if seen < size else 1) * (1 + 1e-5) + 1e-6
-        near = distance <= allowed
-        left, distance = left[near], distance[near]
-    every, distance = np.concatenate([np.arange(first), left]), np.concatenate([best, distance])
-    if len(every) > k:
-        every = every[distance <= np.partition(distance, k - 1)[k - 1] * (1 + 1e-5) + 1e-6]
-    return every
+        allowed = limits * (seen / size * (1 + DOUBT / seen**0.5) ** 2 if seen < size else 1) + doubt
+        distance[distance > allowed[:, None]] = np.inf
+        near = np.isfinite(distance).any(axis=0)
+        if near.mean() < 0.7:
+            left, distance = left[near], distance[:, near]
+    if distance.shape[1] > k:
+        distance[distance > np.partition(distance, k - 1, axis=1)[:, k - 1 : k] + doubt] = np.inf
+    query, at = np.nonzero(np.isfinite(distance))
+    return query, left[at]
 
 
 def _search(k: int, lists_of: object):
     def run(key: tuple, points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(points) and len(queries):
-            ids = points["vec_id"].to_numpy()
+            ids, names = points["vec_id"].to_numpy(), queries["query_id"].to_numpy()
             vectors = np.frombuffer(b"".join(points["vector"]), np.float32).reshape(len(points), -1)
             asked = np.frombuffer(b"".join(queries["vector"]), np.float32).reshape(len(queries), -1)
-            lists = lists_of.value
-            rotated, turned = _rotated(vectors, lists), _rotated(asked, lists, query=True)
-            for name, vector, query in zip(queries["query_id"], asked, turned, strict=True):
-                at = scan(query, rotated, k + 1)
-                if (ids[at] == name).sum() > 1:  # copies of the query's own id must not take the places of others
-                    others = np.flatnonzero(ids != name)
-                    at = others[scan(query, rotated[others], k)] if len(others) else others
-                at = at[ids[at] != name]
-                score = (vectors[at].astype(np.float64) * vector.astype(np.float64)).sum(axis=1)
-                order = np.lexsort((ids[at], -score))[:k]
-                out.append(pd.DataFrame({"query_id": name, "vec_id": ids[at][order], "score": score[order]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            rotated, turned = _rotated(vectors, lists_of.value), _rotated(asked, lists_of.value, query=True)
+            limits = queries["far"].to_numpy(np.float32)
+            for start in range(0, len(asked), TOGETHER):
+                some = slice(start, start + TOGETHER)
+                query, at = scan(turned[some], rotated, limits[some], names[some, None] == ids, k)
+                query = query + start
+                parts = [(vectors[at[i : i + 50_000]].astype(np.float64) * asked[query[i : i + 50_000]]).sum(axis=1) for i in range(0, len(at), 50_000)]
+                score = np.concatenate([np.zeros(0), *parts])
+                order = np.lexsort((ids[at], -score, query))
+                query, at, score = query[order], at[order], score[order]
+                best = np.arange(len(query)) - np.searchsorted(query, query) < k
+                out.append(pd.DataFrame({"query_id": names[query[best]], "vec_id": ids[at[best]], "score": score[best]}))
+        return pd.concat(out[1:] or out)
 
     return run
 
@@ -124,13 +142,22 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, probes: float =
     usable = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding")).filter("vec_id IS NOT NULL AND embedding IS NOT NULL")
     usable = usable.filter(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0))
     length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    sizes = usable.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.max(length).alias("longest")).orderBy(F.desc("n"), "size").first()
-    if sizes is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usable = usable.filter(F.size("embedding") == sizes["size"])
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SAMPLE / sizes["n"])) + 1
-    sample = usable.filter(share).orderBy("vec_id").limit(2 * SAMPLE).select("embedding").toPandas()
-    lists = fit_lists(np.array([*sample["embedding"]], np.float32).reshape(-1, sizes["size"]), sizes["n"], sizes["longest"])
+    found = spark.createDataFrame([], f"query_id {_type(usable)}, rank int, vec_id {_type(usable)}, score double")
+    for size, n, longest in sorted(map(tuple, usable.groupBy(F.size("embedding")).agg(F.count("*"), F.max(length)).collect())):
+        found = found.unionByName(_nearest_of_size(usable.filter(F.size("embedding") == size).withColumn("asks", is_query), size, n, longest, k, probes))
+    return found
+
+
+def _type(vectors: DataFrame) -> str:
+    return vectors.schema["vec_id"].dataType.simpleString()
+
+
+def _nearest_of_size(usable: DataFrame, size: int, n: int, longest: float, k: int, probes: float) -> DataFrame:
+    """The search among vectors of ``size`` components."""
+    spark = usable.sparkSession
+    share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SAMPLE / n)) + 1
+    sample = usable.filter(share).orderBy("vec_id").limit(2 * SAMPLE).select("vec_id", "embedding").toPandas().drop_duplicates("vec_id")
+    lists = fit_lists(sample["vec_id"].to_numpy(), np.array([*sample["embedding"]], np.float32).reshape(-1, size), n, longest)
     handle = spark.sparkContext.broadcast(lists)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +166,8 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, probes: float =
             own = _distances(_rotated(table, handle.value), handle.value.centres).argmin(axis=1)
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array([v.tobytes() for v in table], pa.binary()), pa.array(own.astype(np.int32)), batch.column("asks")], names=["vec_id", "vector", "list", "asks"])
 
-    id_type = usable.schema["vec_id"].dataType.simpleString()
-    indexed = written(usable.withColumn("asks", is_query).mapInArrow(assign, f"vec_id {id_type}, vector binary, list int, asks boolean"), "vector-lists")
+    id_type = _type(usable)
+    indexed = written(usable.mapInArrow(assign, f"vec_id {id_type}, vector binary, list int, asks boolean"), "vector-lists")
     held = np.zeros(len(lists.centres), np.int64)
     for row in indexed.groupBy("list").count().collect():
         held[row["list"]] = row["count"]
@@ -152,7 +179,11 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, probes: float =
         """A row for each query, list it looks at and part of that list."""
         for batch in batches:
             table = np.frombuffer(b"".join(batch.column("vector").to_pylist()), np.float32).reshape(batch.num_rows, -1)
-            order = _distances(_rotated(table, handle.value, query=True), handle.value.centres).argsort(axis=1, kind="stable")
+            turned = _rotated(table, handle.value, query=True)
+            # All vectors hold ``k`` that are no farther than the sample's.
+            best = best_of_sample(batch.column("vec_id").to_numpy(), turned, handle.value, k)
+            far = np.array([d.max() if len(d) == k else np.inf for _, d in best], np.float32)
+            order = _distances(turned, handle.value.centres).argsort(axis=1, kind="stable")
             before = np.cumsum(held[order], axis=1) - held[order]
             used = (np.arange(order.shape[1]) < max(1, round(probes * len(held)))) | (before < 10 * k)
             owner, place = np.nonzero(used & (held[order] > 0))
@@ -162,17 +193,29 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, probes: float =
             part = np.arange(len(found)) - np.repeat(np.cumsum(times) - times, times)
             for i in range(0, len(owner), 20_000):
                 at = pa.array(owner[i : i + 20_000])
-                yield pa.RecordBatch.from_arrays([batch.column("vec_id").take(at), batch.column("vector").take(at), pa.array(found[i : i + 20_000].astype(np.int32)), pa.array(part[i : i + 20_000].astype(np.int32))], names=["query_id", "vector", "list", "part"])
+                yield pa.RecordBatch.from_arrays([batch.column("vec_id").take(at), batch.column("vector").take(at), pa.array(found[i : i + 20_000].astype(np.int32)), pa.array(part[i : i + 20_000].astype(np.int32)), pa.array(far[owner[i : i + 20_000]])], names=["query_id", "vector", "list", "part", "far"])
 
-    queries = indexed.filter("asks").select("vec_id", "vector").mapInArrow(probe, f"query_id {id_type}, vector binary, list int, part int")
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best of the sample, which may lie in lists that a query doesn't look at."""
+        for batch in batches:
+            table = np.frombuffer(b"".join(batch.column("vector").to_pylist()), np.float32).reshape(batch.num_rows, -1)
+            best = best_of_sample(batch.column("vec_id").to_numpy(), _rotated(table, handle.value, query=True), handle.value, k)
+            for query, (at, distance) in enumerate(best):
+                at = at[np.isfinite(distance)]
+                score = (handle.value.originals[at].astype(np.float64) * table[query].astype(np.float64)).sum(axis=1)
+                yield pa.RecordBatch.from_arrays([batch.column("vec_id").take(pa.array(np.full(len(at), query))), pa.array(handle.value.names[at]), pa.array(score)], names=["query_id", "vec_id", "score"])
+
+    asking = indexed.filter("asks").select("vec_id", "vector")
+    queries = asking.mapInArrow(probe, f"query_id {id_type}, vector binary, list int, part int, far float")
     queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(query_parts)).cast("int"))
     part_of = F.element_at(F.lit([int(p) for p in parts]), F.col("list") + 1)
     points = indexed.select("vec_id", "vector", "list", F.pmod(F.xxhash64("vec_id", F.lit("part")), part_of).cast("int").alias("part"))
     points = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))))
     keys = ["list", "part", "block"]
     found = points.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(_search(k, handle), f"query_id {id_type}, vec_id {id_type}, score double")
+    found = found.unionByName(asking.mapInArrow(sampled, found.schema)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.distinct().withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

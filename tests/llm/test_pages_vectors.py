@@ -99,3 +99,9 @@ def test_broken_pages_take_no_longer_than_others():
     for broken in ("<a ", "<b>", "<h1>", "<!", "<script ", '<a ="', "<b>x</i>"):
         html_text.parse(broken * 20_000)
     assert time.process_time() - start < 20  # seconds; a second scan of the rest for each tag takes minutes
+
+
+def test_vectors_of_each_length_are_searched_apart(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(5)] + [(i, [float(i)]) for i in range(5, 9)] + [(7, [50.0])]
+    got = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id").isin(1, 8), k=2)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 4, 5.0), (1, 2, 3, 4.0), (8, 1, 7, 400.0), (8, 2, 6, 48.0)]
