@@ -7,9 +7,10 @@ n-grams; groups are the connected components of the links.
 2. All n-grams have one global order, those in many texts last (told by a count over
    all texts in a fixed number of buckets), otherwise by hash. Two linked texts share an
    n-gram among the first ``n - ceil(n * percent / 100) + 1`` of each, so only those are joined.
-3. Of the nodes that share such an n-gram, each is compared with the smallest one. Only where a
-   shared n-gram still joins nodes of different groups are the remaining pairs compared too, so
-   a large group of near copies costs about a comparison a text. Sizes, and parity
+3. Of the nodes that share such an n-gram, each is compared with the smallest one. Where a
+   shared n-gram still joins nodes of different groups, these are compared with a few new hubs,
+   again and again while that adds a twentieth to the links. Only what then is still apart is compared in all
+   pairs, so a large group of near copies costs a few comparisons a text. Sizes, and parity
    bitmaps, which give a lower bound of the difference, exclude most pairs unseen.
 4. For a comparison the global order of hashes is cut into fragments. Each fragment's overlap is
    counted separately, and a pair's overlaps are summed.
@@ -23,6 +24,7 @@ id get a null group and link with nothing. Repeated ids link by each of their te
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ BUCKETS = 1 << 22
 #: A bucket is frequent once a task counts this many n-grams in it, and the expected number four times.
 FREQUENT = 12
 FRAGMENT_BITS = 4
+#: Hubs that each n-gram gets at a time after its first one.
+HUBS = 4
 #: Columns of a set's parity bitmap, and of the same bitmap folded to a quarter.
 _BITS = [f"b{i}" for i in range(16)]
 _FOLDED = [f"f{i}" for i in range(4)]
@@ -169,6 +173,38 @@ def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perce
     return overlaps(close, cut).filter(100 * F.col("common") >= percent * united).select("a", "b")
 
 
+def still_apart(shared: DataFrame, links: DataFrame, folded: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose n-gram is in nodes of different groups, with the group as ``component`` and the folded bitmap."""
+    grouped = shared.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = grouped.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("ngram")
+    return written(grouped.join(apart, "ngram").join(folded, "node"), "ngram-apart")
+
+
+def worth_hubs(left: DataFrame) -> bool:
+    """Whether all pairs of nodes that share an n-gram are more than those with new hubs."""
+    sizes = left.groupBy("ngram").agg(F.count("*").cast("double").alias("k"))
+    return bool(sizes.agg(F.sum(F.expr(f"k * (k - 1) / 2 - {HUBS} * k")) > 0).first()[0])
+
+
+def to_new_hubs(left: DataFrame, step: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of each node and the hubs of its n-grams that are in other groups.
+
+    Hubs come first in random orders of all nodes, so n-grams of the same texts mostly have the same ones.
+    """
+    orders = [F.xxhash64("node", F.lit(step * HUBS + i)).alias("place") for i in range(HUBS)]
+    hubs = left.groupBy("ngram").agg(F.array(*(F.min(F.struct(o, "node", "component", "n", *_FOLDED)) for o in orders)).alias("hubs"))
+    met = left.drop("hub").alias("x").join(hubs, "ngram").select("x.*", F.explode("hubs").alias("y"))
+    x = F.struct("node", "component", "n", *_FOLDED).alias("x")
+    pairs = met.select(x, "y").filter(f"x.component != y.component AND {possible('x', 'y', percent, _FOLDED)}")
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def across_groups(left: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of nodes of different groups that share an n-gram and were not compared as its first hub's."""
+    other = F.expr(f"x.ngram = y.ngram AND x.node < y.node AND x.component != y.component AND x.node != x.hub AND y.node != y.hub AND {possible('x', 'y', percent, _FOLDED)}")
+    return left.alias("x").join(left.alias("y"), other).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (columns ``doc_id``, ``text``)."""
     docs = docs.select("doc_id", "text")
@@ -187,14 +223,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     to_hub = shared.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = written(linked(to_hub, docs, sets, width, percent), "ngram-links")
 
-    groups = connected_components(links)
-    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = grouped.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("ngram")
-    folded = sets.select("node", "n", *(F.expr(" ^ ".join(_BITS[i::4])).alias(c) for i, c in enumerate(_FOLDED)))
-    left = written(grouped.join(apart, "ngram").join(folded, "node"), "ngram-apart")
-    other = F.expr(f"x.ngram = y.ngram AND x.node < y.node AND x.component != y.component AND x.node != x.hub AND y.node != y.hub AND {possible('x', 'y', percent, _FOLDED)}")
-    more = left.alias("x").join(left.alias("y"), other).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = links.union(linked(more, docs, sets, width, percent))
+    folded = written(sets.select("node", "n", *(F.expr(" ^ ".join(_BITS[i::4])).alias(c) for i, c in enumerate(_FOLDED))), "ngram-folded")
+    for step in count():
+        left = still_apart(shared, links, folded)
+        if not worth_hubs(left):
+            break
+        found = written(linked(to_new_hubs(left, step, percent), docs, sets, width, percent), "ngram-links")
+        enough = 20 * found.count() < links.count()
+        links = links.union(found)
+        if enough:
+            left = still_apart(shared, links, folded)
+            break
+    links = links.union(linked(across_groups(left, percent), docs, sets, width, percent))
 
     members = sets.select("node", "doc_id").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
