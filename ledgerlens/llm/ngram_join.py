@@ -9,7 +9,7 @@ n-grams; groups are the connected components of the links.
    n-gram among the first ``n - ceil(n * percent / 100) + 1`` of each, so only those are joined.
 3. Of the nodes that share such an n-gram, each is compared with the smallest one. Where a
    shared n-gram still joins nodes of different groups, these are compared with a few new hubs,
-   again and again while that adds a twentieth to the links. Only what then is still apart is compared in all
+   again and again while that adds a link for every twenty nodes. Only what then is still apart is compared in all
    pairs, so a large group of near copies costs a few comparisons a text. Sizes, and parity
    bitmaps, which give a lower bound of the difference, exclude most pairs unseen.
 4. For a comparison the global order of hashes is cut into fragments. Each fragment's overlap is
@@ -173,13 +173,18 @@ def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perce
     return overlaps(close, cut).filter(100 * F.col("common") >= percent * united).select("a", "b")
 
 
-def still_apart(shared: DataFrame, links: DataFrame, folded: DataFrame) -> DataFrame:
+def still_apart(shared: DataFrame, groups: DataFrame, folded: DataFrame) -> DataFrame:
     """The rows of ``shared`` whose n-gram is in nodes of different groups, with the group as ``component`` and the folded bitmap."""
-    grouped = shared.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = grouped.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("ngram")
     return written(grouped.join(apart, "ngram").join(folded, "node"), "ngram-apart")
 
 
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups of ``node`` and ``component`` after further links between their nodes."""
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def worth_hubs(left: DataFrame) -> bool:
     """Whether all pairs of nodes that share an n-gram are more than those with new hubs."""
     sizes = left.groupBy("ngram").agg(F.count("*").cast("double").alias("k"))
@@ -224,19 +229,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = written(linked(to_hub, docs, sets, width, percent), "ngram-links")
 
     folded = written(sets.select("node", "n", *(F.expr(" ^ ".join(_BITS[i::4])).alias(c) for i, c in enumerate(_FOLDED))), "ngram-folded")
+    groups = connected_components(links)
     for step in count():
-        left = still_apart(shared, links, folded)
+        left = still_apart(shared, groups, folded)
         if not worth_hubs(left):
             break
         found = written(linked(to_new_hubs(left, step, percent), docs, sets, width, percent), "ngram-links")
-        enough = 20 * found.count() < links.count()
-        links = links.union(found)
+        enough = 20 * found.count() < groups.count()
+        groups = joined(groups, found)
         if enough:
-            left = still_apart(shared, links, folded)
+            left = still_apart(shared, groups, folded)
             break
-    links = links.union(linked(across_groups(left, percent), docs, sets, width, percent))
+    groups = joined(groups, linked(across_groups(left, percent), docs, sets, width, percent))
 
-    members = sets.select("node", "doc_id").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = sets.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = members.join(smallest, "component").select("node", "component_id")
     found = rows.join(named, "node", "left")
