@@ -112,8 +112,8 @@ def first_ngrams(docs: DataFrame, width: int, percent: int, frequent: np.ndarray
     return docs.select("text").mapInArrow(run, "ngram long, node long")
 
 
-def fragments(docs: DataFrame, width: int) -> DataFrame:
-    """``node``, ``fragment`` and ``members``: every set, cut at fixed places of the global hash order."""
+def fragments(docs: DataFrame, width: int, first: int) -> DataFrame:
+    """``node``, ``fragment`` and ``members``: the ``first`` fragments of every set, cut at fixed places of the global hash order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = (np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64)) << np.uint64(64 - FRAGMENT_BITS)
@@ -122,7 +122,7 @@ def fragments(docs: DataFrame, width: int) -> DataFrame:
                 nodes, places, members = [], [], []
                 for values in shingle_sets(_texts(batch.slice(start, 500)), width):
                     node = _node(values)
-                    for k, part in enumerate(np.split(values.view(np.int64), np.searchsorted(values, cuts))):
+                    for k, part in enumerate(np.split(values.view(np.int64), np.searchsorted(values, cuts))[:first]):
                         if len(part):
                             nodes.append(node)
                             places.append(k)
@@ -160,17 +160,20 @@ def overlaps(pairs: DataFrame, cut: DataFrame) -> DataFrame:
 def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets link, by summed overlaps of fragments.
 
-    Most pairs that do not link differ too much in the first fragments already.
+    Most pairs that do not link differ too much in the first fragments already, so only these
+    are written for all, and whole sets for the pairs that remain.
     """
+
+    def cut(compared: DataFrame, first: int) -> DataFrame:
+        needed = compared.select(F.col("a").alias("node")).union(compared.select("b")).distinct()
+        ids = written(needed.join(sets.select("node", "doc_id"), "node").select("doc_id").distinct(), "ngram-compared")
+        return written(fragments(docs.join(small_side(ids), "doc_id", "left_semi"), width, first), "ngram-fragments")
+
     pairs = written(plausible(pairs, sets, percent), "ngram-pairs")
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    ids = written(needed.join(sets.select("node", "doc_id"), "node").select("doc_id").distinct(), "ngram-compared")
-    texts = docs.join(small_side(ids), "doc_id", "left_semi")
-    cut = written(fragments(texts, width), "ngram-fragments")
-    apart = overlaps(pairs, cut.filter("fragment < 3")).filter((100 + percent) * F.col("single") > (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    apart = overlaps(pairs, cut(pairs, 3)).filter((100 + percent) * F.col("single") > (100 - percent) * (F.col("n_a") + F.col("n_b")))
     close = written(pairs.join(apart.select("a", "b"), ["a", "b"], "left_anti"), "ngram-close")
     united = F.col("n_a") + F.col("n_b") - F.col("common")
-    return overlaps(close, cut).filter(100 * F.col("common") >= percent * united).select("a", "b")
+    return overlaps(close, cut(close, 1 << FRAGMENT_BITS)).filter(100 * F.col("common") >= percent * united).select("a", "b")
 
 
 def still_apart(shared: DataFrame, groups: DataFrame, folded: DataFrame) -> DataFrame:
