@@ -238,7 +238,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         if not worth_hubs(left):
             break
         found = written(linked(to_new_hubs(left, step, percent), docs, sets, width, percent), "ngram-links")
-        enough = 20 * found.count() < groups.count()
+        enough = 20 * found.count() <= groups.count()
         groups = joined(groups, found)
         if enough:
             left = still_apart(shared, groups, folded)
