@@ -115,3 +115,12 @@ def test_pnl_statement_export(spark, odd):
     back = exports.read_report_json(spark, out["json"])
     assert back.filter(back.from_date < dt.date(2024, 1, 1)).count() == 0
     assert spark.read.option("header", "true").csv(out["statements"]).count() > 0
+
+
+def test_several_tasks_share_the_folders_of_an_export(spark, tmp_path):
+    day = dt.date(2025, 1, 31)
+    rows = [(i, i // 3, "profit_and_loss", "Cash", day, day + dt.timedelta(days=i % 3), dt.datetime(2026, 1, 1), "{}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "report_id long, org_id long, report_type string, basis string, from_date date, to_date date, fetched_time timestamp, json string")
+    files = glob.glob(exports.write_report_json(docs, str(tmp_path / "out")) + "/*/*/*/*/*.json")
+    assert len(files) == len({os.path.dirname(f) for f in files}) == 60
+    assert len({os.path.basename(f)[:10] for f in files}) > 1
