@@ -20,12 +20,21 @@ COSTS = ("Cost of Goods Sold", "Operating Expense", "Non Operating Expense")
 
 
 def report_days(reports: DataFrame) -> DataFrame:
-    """Per ledger, its reports' days in order, each with the reports it adds to (1) or takes from (-1)."""
-    uses = [F.struct(F.col("to_date").alias("day"), "report_id", F.lit(1).alias("sign"))]
-    before = F.struct(F.date_sub("from_date", 1).alias("day"), "report_id", F.lit(-1).alias("sign"))
+    """Per ledger, the days that its reports add to (``sign`` 1) or take from (-1), numbered ``at`` from 0 to ``days``."""
+    uses = [F.struct(F.col("to_date").alias("day"), F.lit(1).alias("sign"))]
+    before = F.struct(F.date_sub("from_date", 1).alias("day"), F.lit(-1).alias("sign"))
     uses = F.when(F.col("report_type") == "profit_and_loss", F.array(*uses, before)).otherwise(F.array(*uses))
-    days = reports.select(*LEDGER, F.inline(uses)).groupBy(*LEDGER, "day").agg(F.collect_list(F.struct("report_id", "sign")).alias("uses"))
-    return days.groupBy(*LEDGER).agg(F.sort_array(F.collect_list(F.struct("day", "uses"))).alias("days"))
+    ledger = Window.partitionBy(*LEDGER)
+    days = reports.select(*LEDGER, "report_id", F.inline(uses)).withColumn("at", F.dense_rank().over(ledger.orderBy("day")) - 1)
+    return days.withColumn("days", F.max("at").over(ledger) + 1)
+
+
+def _first_days(dates: DataFrame, days: DataFrame) -> DataFrame:
+    """``at`` and ``days`` of the first report day on or after each of a ledger's ``dates`` that has one."""
+    told = days.select(*LEDGER, F.col("day").alias("date"), F.struct("at", "days").alias("first")).distinct()
+    later = Window.partitionBy(*LEDGER).orderBy(F.desc("date"))
+    both = dates.distinct().withColumn("asked", F.lit(True)).unionByName(told, allowMissingColumns=True)
+    return both.withColumn("first", F.min("first").over(later)).filter("asked AND first IS NOT NULL").select(*LEDGER, "date", "first.*")
 
 
 def _prefixes(first: int) -> Column:
@@ -47,33 +56,35 @@ def _profit_nodes() -> Column:
     return F.concat(F.array(*fixed), accounts)
 
 
-def ledger_totals(postings: DataFrame, days: DataFrame) -> DataFrame:
-    """``report_id``, ``account_path``, ``ledger_total`` and the ``postings`` behind it, from distinct ``postings``."""
+def ledger_totals(postings: DataFrame, days: DataFrame, tasks: int) -> DataFrame:
+    """``report_id``, ``account_path``, ``ledger_total`` and the ``postings`` behind it, from distinct ``postings``.
+
+    Every step deals a ledger's rows out by date or account, so that the largest ledger is shared by many tasks.
+    """
     profit = F.col("report_type") == "profit_and_loss"
     known = postings.filter(F.size("name_path") >= 1).filter((F.col("report_type") == "balance_sheet") | (profit & F.col("name_path")[0].isin(*PNL_GROUPS)))
-    daily = known.groupBy(*LEDGER, "name_path", "date").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
-    at = F.size(F.filter("days", lambda d: d["day"] < F.col("date")))
-    leaf = daily.join(days, LEDGER).withColumn("at", at).filter(F.col("at") < F.size("days")).groupBy(*LEDGER, "name_path", "at").agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
+    dated = known.repartition(tasks, *LEDGER, "date").join(_first_days(known.select(*LEDGER, "date"), days), [*LEDGER, "date"])
+    leaf = dated.repartition(tasks, *LEDGER, "name_path", "at").groupBy(*LEDGER, "name_path", "at", "days").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
     balance = F.transform(_prefixes(1), lambda p: F.struct(p.alias("account_path"), F.lit(1).alias("sign")))
-    counted = leaf.select(*LEDGER, "at", "amount", "n", F.inline(F.when(profit, _profit_nodes()).otherwise(balance)))
-    nodes = counted.groupBy(*LEDGER, "account_path", "at").agg(F.sum(F.col("amount") * F.col("sign")).alias("amount"), F.sum("n").alias("n"))
+    counted = leaf.select(*LEDGER, "at", "days", "amount", "n", F.inline(F.when(profit, _profit_nodes()).otherwise(balance)))
+    nodes = counted.repartition(tasks, *LEDGER, "account_path").groupBy(*LEDGER, "account_path", "at", "days").agg(F.sum(F.col("amount") * F.col("sign")).alias("amount"), F.sum("n").alias("n"))
     in_order = Window.partitionBy(*LEDGER, "account_path").orderBy("at")
     sums = [F.sum(c).over(in_order).alias(c) for c in ("amount", "n")]
-    balances = nodes.select(*LEDGER, "account_path", "at", *sums, F.lead("at").over(in_order).alias("next")).join(days, LEDGER)
+    balances = nodes.select(*LEDGER, "account_path", "at", *sums, F.coalesce(F.lead("at").over(in_order), "days").alias("next"))
     # A balance holds on every report day until the account's next change.
-    held = F.slice("days", F.col("at") + 1, F.coalesce("next", F.size("days")) - F.col("at"))
-    used = balances.select("account_path", "amount", "n", F.inline(F.flatten(F.transform(held, lambda d: d["uses"]))))
+    held = balances.select(*LEDGER, "account_path", "amount", "n", F.explode(F.sequence("at", F.col("next") - 1)).alias("at"))
+    used = held.repartition(tasks, *LEDGER, "at").join(days.select(*LEDGER, "at", "report_id", "sign"), [*LEDGER, "at"])
     return used.select("report_id", "account_path", (F.col("amount") * F.col("sign")).alias("ledger_total"), (F.col("n") * F.col("sign")).alias("postings"))
 
 
-def reconcile(reports: DataFrame, nodes: DataFrame, postings: DataFrame) -> DataFrame:
+def reconcile(reports: DataFrame, nodes: DataFrame, postings: DataFrame, tasks: int = 8) -> DataFrame:
     """Accounts whose totals differ between ``reports`` (with their ``nodes``) and the ledger's distinct ``postings``.
 
-    A side that lacks the account has a null total, which counts as 0 in the difference.
+    A side that lacks the account has a null total, which counts as 0 in the difference. ``tasks`` share each large step.
     """
     told = nodes.select("report_id", "account_path", F.coalesce("total", F.lit(0)).alias("report_total"))
-    both = told.unionByName(ledger_totals(postings, report_days(reports)), allowMissingColumns=True)
-    sums = both.groupBy("report_id", "account_path").agg(*(F.sum(c).alias(c) for c in ("report_total", "ledger_total", "postings")))
+    both = told.unionByName(ledger_totals(postings, report_days(reports), tasks), allowMissingColumns=True)
+    sums = both.repartition(tasks, "report_id", "account_path").groupBy("report_id", "account_path").agg(*(F.sum(c).alias(c) for c in ("report_total", "ledger_total", "postings")))
     sums = sums.withColumn("ledger_total", F.when(F.col("postings") > 0, F.col("ledger_total")))
     difference = F.coalesce("report_total", F.lit(0)) - F.coalesce("ledger_total", F.lit(0))
     found = sums.withColumn("difference", difference).filter("difference != 0").join(reports, "report_id")

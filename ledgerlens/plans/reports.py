@@ -11,7 +11,7 @@ from ledgerlens.operators import balance_sheet as bs
 from ledgerlens.operators import pnl
 from ledgerlens.operators import report_tree as rt
 from ledgerlens.operators.reconciliation import reconcile
-from ledgerlens.plans.common import distinct_table
+from ledgerlens.session import task_count
 from ledgerlens.sources.tables import read_table
 
 YEAR_END_2025 = dt.date(2025, 12, 31)
@@ -190,8 +190,11 @@ def report_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     """Accounts whose totals differ between a current report and the general ledger."""
     kinds = "report_type IN ('profit_and_loss', 'balance_sheet')"
     current = rt.current_sections(envelopes(spark, tables_dir, kinds))
-    postings = distinct_table(spark, tables_dir, "ledger_postings", ["posting_id", "org_id", "report_type", "basis", "date", "name_path", "amount"])
-    return reconcile(current.select(*rt.REPORT_COLUMNS), rt.nodes_of_current(current), postings.filter(kinds))
+    landed = read_table(spark, tables_dir, "ledger_postings")
+    tasks = task_count(spark, landed.count() + 100 * current.count())  # a report has some hundred accounts
+    columns = ["posting_id", "org_id", "report_type", "basis", "date", "name_path", "amount"]
+    postings = landed.filter(kinds).select(*columns).repartition(tasks, "posting_id").distinct()
+    return reconcile(current.select(*rt.REPORT_COLUMNS), rt.nodes_of_current(current), postings, tasks)
 
 
 PERIOD_STARTS_SQL = """

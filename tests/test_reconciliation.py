@@ -7,10 +7,11 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import pnl
 from ledgerlens.operators import report_tree as rt
-from ledgerlens.operators.reconciliation import reconcile
+from ledgerlens.operators.reconciliation import ledger_totals, reconcile, report_days
 from ledgerlens.plans import reports
 from tests import report_walk as walk
 
@@ -103,6 +104,20 @@ def test_overlapping_periods_and_missing_sides(spark):
     assert got == profit | unnamed | {(3, "Assets"): (70.5, 70.0, 0.5), (3, "Assets > Bank"): (None, 70.0, -70.0)}
 
 
+def test_many_tasks_share_a_single_ledger(spark):
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(300)]
+    reports = spark.createDataFrame([(i, 7, "balance_sheet", "Cash", d, d) for i, d in enumerate(days[9::10])], "report_id long, org_id long, report_type string, basis string, from_date date, to_date date")
+    postings = spark.createDataFrame([(7, "balance_sheet", "Cash", d, ["Assets"], D(1)) for d in days], POSTINGS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send to every task
+    try:
+        found = ledger_totals(postings, report_days(reports), 8).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r["report_id"], int(r["ledger_total"])) for r in found) == [(i, 10 * i + 10) for i in range(30)]
+    assert len({r["task"] for r in found}) > 2
+
+
 def test_months_side_by_side(spark):
     tree = lambda total, *more: [{"name": "Net Profit/Loss", "total": total, "account_transactions": [{"name": n, "total": 5} for n in more]}]
     month = lambda y, m: (dt.date(y, m, 1), dt.date(y, m, 28))
