@@ -35,7 +35,8 @@ def read_whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     if not listed:
         return files
     plain = F.regexp_replace("file", "^([^:/]+):/+", "$1:/").alias("plain")  # a listing writes file:///x where a read has file:/x
-    names = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("file"))
+    # The names come from the same reader, as another one would send a second listing of all files to the driver.
+    names = read.select(F.col("_metadata.file_path").alias("file"))
     empty = spark.createDataFrame([(path,) for path in listed], "file string").select("file", plain).join(names.select(plain), "plain", "left_anti")
     return files.unionByName(empty.select("file", F.lit("").alias("body")))
 

@@ -8,7 +8,7 @@ from urllib.parse import quote
 
 from ledgerlens.plans import ingest
 from ledgerlens.sources.commits import Result
-from ledgerlens.sources.landed_files import read_report_files
+from ledgerlens.sources.landed_files import read_report_files, read_whole_files
 
 REFUSED = "file string, report_id long, org_id long, reason string"
 
@@ -59,3 +59,16 @@ def test_only_the_wanted_folders_are_read(spark, tmp_path):
     assert sorted((r["report_id"], r["fetched_time"].microsecond) for r in found.collect()) == [(1, 1), (9, 1)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "DataFilters: []" not in re.search("FileScan text .*", plan)[0]
+
+
+def test_files_are_listed_once(spark, tmp_path):
+    for org in range(40):  # so many folders that tasks list them
+        land(str(tmp_path), org, "" if org == 5 else response("a"), org=org)
+    spark.sparkContext.setJobGroup("listing", "reading files")
+    try:
+        files = read_whole_files(spark, str(tmp_path))
+        listings = len(spark.sparkContext.statusTracker().getJobIdsForGroup("listing"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert listings == 1
+    assert files.count() == 40 and files.filter("body = ''").count() == 1
