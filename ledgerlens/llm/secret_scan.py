@@ -3,13 +3,13 @@
 Rules find assigned passwords and tokens, cloud access keys and long hexadecimal strings. Every other string
 that could be a secret (16 or more characters with a digit) is a candidate. A small
 network, written and trained in numpy, reads the characters of the candidate and around it. It
-learns from a bounded sample of findings: those that the rules confirm are secrets,
-the other candidates are not. For half of the examples the context is blanked, so that the string itself counts
+learns from the findings in all documents: those that the rules confirm are secrets,
+the other candidates are not. If they are many, tasks train on a part each and their networks are averaged, several times over. For half of the examples the context is blanked, so that the string itself counts
 as well. Its scores are calibrated by a temperature, and the threshold is the highest that still
 finds the wanted share (recall) of the secrets kept aside. Candidates over it are added as findings of kind ``model``.
 
 Spans are counted in code points, with an exclusive end. Edge cases: null and empty texts have no findings. Repeated
-rows are scanned alike. Without secrets, or without other candidates, in the sample only the rules count. Very long texts are read whole.
+rows are scanned alike. Without secrets, or without other candidates, only the rules count. Very long texts are read whole.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import documents, sampled, written
+from ledgerlens.llm.storage import documents, written
 
 KINDS = ["assign", "access", "hex", "model"]
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -94,21 +94,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def train(windows: list[bytes], secret: list[bool], recall: float = 0.99, steps: int = 1200) -> SecretModel | None:
-    """Fit the network; every fourth finding serves calibration and the threshold only."""
-    if len(set(secret)) < 2:
-        return None
-    x, y = np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WIDTH), np.array(secret, np.float32)
+def untrained() -> list[np.ndarray]:
     random = np.random.default_rng(3)
-    aside = np.zeros(len(y), bool)
-    for label in (0, 1):
-        aside[np.flatnonzero(y == label)[3::4]] = True
-    blank = x[~aside].copy()
-    blank[:, :BEFORE], blank[:, -AFTER:] = 0, 0
-    tx, ty = np.concatenate([x[~aside], blank]), np.concatenate([y[~aside]] * 2)
-    share = np.where(ty > 0, 0.5 / max(ty.mean(), 1e-6), 0.5 / max(1 - ty.mean(), 1e-6))  # both classes count alike
     scale = lambda *shape: random.normal(0, (2 / shape[0]) ** 0.5, shape).astype(np.float32)
-    weights = [random.normal(0, 0.5, (SYMBOLS, EMBEDDING)).astype(np.float32), scale(KERNEL * EMBEDDING, FILTERS), np.zeros(FILTERS, np.float32), scale(2 * FILTERS), np.zeros(1, np.float32)]
+    return [random.normal(0, 0.5, (SYMBOLS, EMBEDDING)).astype(np.float32), scale(KERNEL * EMBEDDING, FILTERS), np.zeros(FILTERS, np.float32), scale(2 * FILTERS), np.zeros(1, np.float32)]
+
+
+def improved(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, secrets: float, steps: int, seed: int = 3) -> list[np.ndarray]:
+    """Train the network further on windows ``x``; ``secrets`` is the share of secrets among all findings."""
+    random = np.random.default_rng(seed)
+    blank = x.copy()
+    blank[:, :BEFORE], blank[:, -AFTER:] = 0, 0
+    tx, ty = np.concatenate([x, blank]), np.concatenate([y] * 2)
+    share = np.where(ty > 0, 0.5 / max(secrets, 1e-6), 0.5 / max(1 - secrets, 1e-6))  # both classes count alike
     mean, square, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     split, positions = BEFORE - KERNEL + 1, WIDTH - KERNEL + 1
     batches = max(1, len(ty) // 32)
@@ -135,12 +133,72 @@ def train(windows: list[bytes], secret: list[bool], recall: float = 0.99, steps:
                 mean[i] += 0.1 * (g - mean[i])
                 square[i] += 0.001 * (g * g - square[i])
                 weights[i] = weights[i] - 0.004 * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
-    held = aside if aside.any() and len(set(y[aside])) == 2 else np.ones(len(y), bool)
-    logits, truth = _logits(weights, x[held]), y[held]
-    loss = lambda t: -np.log(np.where(truth > 0, _sigmoid(logits / t), _sigmoid(-logits / t)) + 1e-12).mean()
+    return weights
+
+
+def calibrated(weights: list[np.ndarray], logits: np.ndarray, truth: np.ndarray, times: np.ndarray, recall: float) -> SecretModel:
+    """Choose temperature and threshold by findings kept aside, each of which stands for ``times`` equal ones."""
+    loss = lambda t: np.average(-np.log(np.where(truth > 0, _sigmoid(logits / t), _sigmoid(-logits / t)) + 1e-12), weights=times)
     temperature = float(min(np.geomspace(0.2, 10, 40), key=loss))
-    secrets = np.sort(_sigmoid(logits[truth > 0] / temperature))
-    return SecretModel(weights, temperature, float(secrets[int((1 - recall) * len(secrets))]))
+    order = np.flatnonzero(truth > 0)[np.argsort(logits[truth > 0], kind="stable")]
+    up_to = np.cumsum(times[order])
+    lowest = logits[order[np.searchsorted(up_to, int((1 - recall) * up_to[-1]), side="right")]]
+    return SecretModel(weights, temperature, float(_sigmoid(lowest / temperature)))
+
+
+def _windows(found: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(found), np.uint8).reshape(-1, WIDTH)
+
+
+def train(windows: list[bytes], secret: list[bool], recall: float = 0.99, steps: int = 1200) -> SecretModel | None:
+    """Fit the network; every fourth finding serves calibration and the threshold only."""
+    if len(set(secret)) < 2:
+        return None
+    x, y = _windows(windows), np.array(secret, np.float32)
+    aside = np.zeros(len(y), bool)
+    for label in (0, 1):
+        aside[np.flatnonzero(y == label)[3::4]] = True
+    weights = improved(untrained(), x[~aside], y[~aside], float(y[~aside].mean()), steps)
+    held = aside if aside.any() and len(set(y[aside])) == 2 else np.ones(len(y), bool)
+    return calibrated(weights, _logits(weights, x[held]), y[held], np.ones(held.sum()), recall)
+
+
+def train_apart(found: DataFrame, secrets: float, parts: int, recall: float = 0.99, rounds: int = 6, steps: int = 1200) -> SecretModel:
+    """Fit the network to ``window`` and ``secret`` of more findings than one task should hold.
+
+    In every round each of ``parts`` tasks trains the common network on its own findings, and the average of what they
+    return is the next common one. Every fourth finding serves calibration and the threshold only, by counts of rounded scores.
+    """
+    number = F.xxhash64("window", F.lit("aside"))
+    aside = F.pmod(number, F.lit(4)) == 3
+    parted = written(found.filter(~aside).withColumn("part", F.pmod(F.xxhash64("window"), F.lit(parts))), "secret-training")
+    weights = untrained()
+    for turn in range(rounds):
+
+        def learn(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("window")
+            x, y = _windows(rows.column("window").to_pylist()), rows.column("secret").to_numpy().astype(np.float32)
+            better = improved(weights, x, y, secrets, steps // rounds, turn)
+            return pa.table({"n": [len(y)], "weights": [np.concatenate([w.ravel() for w in better]).astype(np.float32).tobytes()]})
+
+        learned = sorted((r.n, bytes(r.weights)) for r in parted.repartition(parts, "part").groupBy("part").applyInArrow(learn, "n long, weights binary").collect())
+        flat = np.average([np.frombuffer(w, np.float32) for _, w in learned], axis=0, weights=[n for n, _ in learned]).astype(np.float32)
+        ends = np.cumsum([w.size for w in weights])[:-1]
+        weights = [part.reshape(w.shape) for part, w in zip(np.split(flat, ends), weights, strict=True)]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("window").to_pylist()
+            logits = [_logits(weights, _windows(names[i : i + 256])) for i in range(0, len(names), 256)]
+            rounded = np.floor(np.clip(np.concatenate([np.zeros(0), *logits]), -60, 60) * 64).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(rounded), batch.column("secret")], names=["logit", "secret"])
+
+    counts = lambda rows: rows.mapInArrow(judge, "logit int, secret boolean").groupBy("logit", "secret").count().orderBy("logit", "secret").collect()
+    held = counts(found.filter(aside))
+    if len({r["secret"] for r in held}) < 2:
+        held = counts(found)
+    logits, truth, times = (np.array([r[i] for r in held], np.float64) for i in range(3))
+    return calibrated(weights, logits / 64, truth, times, recall)
 
 
 def scores(model: SecretModel, windows: list[bytes]) -> np.ndarray:
@@ -166,11 +224,8 @@ def find_secrets(texts: list[str], model: SecretModel | None) -> list[list[Span]
     return [ordered(spans) for spans in found]
 
 
-def fit(docs: DataFrame, sample: int = 50_000, most: int = 5_000) -> SecretModel | None:
-    """Train on the findings in about ``sample`` documents, ``most`` findings at most.
-
-    Half of them are secrets if there are so many; a kind that has fewer leaves its places to the other.
-    """
+def fit(docs: DataFrame, most: int = 20_000) -> SecretModel | None:
+    """Train on the distinct findings in all documents; of more than ``most``, each task takes a part."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,12 +233,13 @@ def fit(docs: DataFrame, sample: int = 50_000, most: int = 5_000) -> SecretModel
             rows = [(w, known) for t, a, b, known in found for w in ([window(t, a, b)] if known else windows(t, a, b))]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.bool_())], names=["window", "secret"])
 
-    texts = docs.select("doc_id", "text").filter("text IS NOT NULL")
-    chosen = texts.filter(sampled(sample / max(1, docs.count()), "doc_id", F.lit("secrets")))
-    found = written(chosen.select("text").mapInArrow(collect, "window binary, secret boolean").distinct(), "secret-findings")
-    secrets, others = (found.filter(kind).orderBy(F.xxhash64("window")).limit(most).collect() for kind in ("secret", "NOT secret"))
-    secrets = secrets[: max(most // 2, most - len(others))]
-    rows = [*secrets, *others[: most - len(secrets)]]
+    texts = docs.select("text").filter("text IS NOT NULL")
+    found = written(texts.mapInArrow(collect, "window binary, secret boolean").distinct(), "secret-findings")
+    counts = {r["secret"]: r["count"] for r in found.groupBy("secret").count().collect()}
+    total = sum(counts.values())
+    if total > most and len(counts) == 2:
+        return train_apart(found, counts[True] / total, -(-total // most))
+    rows = found.orderBy(F.xxhash64("window"), "window", "secret").collect() if len(counts) == 2 else []
     return train([bytes(r.window) for r in rows], [r.secret for r in rows])
 
 
