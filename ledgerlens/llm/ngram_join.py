@@ -1,19 +1,19 @@
-"""Exact near-duplicate groups: a Jaccard join on word n-grams with vertical partitioning.
+"""Exact near-duplicate groups: a Jaccard join on neighbouring word n-grams.
 
 Two texts link when ``100 * shared >= percent * united``, counted over their sets of distinct
 n-grams; groups are the connected components of the links.
 
 1. Texts with equal sets are one node, however many copies there are.
 2. All n-grams have one global order, those in many texts last (told by a count over
-   all texts in a fixed number of buckets), otherwise by hash. Two linked texts share an
-   n-gram among the first ``n - ceil(n * percent / 100) + 1`` of each, so only those are joined.
-3. Of the nodes that share such an n-gram, each is compared with the smallest one. Where a
-   shared n-gram still joins nodes of different groups, these are compared with a few new hubs,
+   all texts in a fixed number of buckets), otherwise by hash. If two texts link, so few n-grams are in
+   only one of them that two of their common ones follow each other in both sets, and early in them. Only texts
+   that share such a pair are joined. Single n-grams are common phrases and meet by chance, the more often
+   the more texts there are; pairs of them hardly do. Pairs that are in the same texts count once.
+3. Nodes that share a pair are compared with a few hubs, first of all with the node that shares most pairs with others. Where a
+   pair still joins nodes of different groups, these are compared with new hubs,
    again and again while that adds a link for every twenty nodes. Only what then is still apart is compared in all
    pairs, so a large group of near copies costs a few comparisons a text. Sizes, and parity
-   bitmaps, which give a lower bound of the difference, exclude most pairs unseen.
-4. For a comparison the global order of hashes is cut into fragments. Each fragment's overlap is
-   counted separately, and a pair's overlaps are summed.
+   bitmaps, which give a lower bound of the difference, exclude most comparisons unseen.
 
 No link is lost. Texts are equal or share an n-gram if their 64-bit hashes are equal.
 
@@ -24,7 +24,6 @@ id get a null group and link with nothing. Repeated ids link by each of their te
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.shingles import shingle_sets
+from ledgerlens.llm.shingles import hashed_runs, shingle_sets
 from ledgerlens.llm.storage import documents, small_side, written
 
 BUCKETS = 1 << 22
 #: A bucket is frequent once a task counts this many n-grams in it, and the expected number four times.
 FREQUENT = 12
-FRAGMENT_BITS = 4
-#: Hubs that each n-gram gets at a time after its first one.
+#: Hubs that each key gets at a time.
 HUBS = 4
 #: Columns of a set's parity bitmap, and of the same bitmap folded to a quarter.
 _BITS = [f"b{i}" for i in range(16)]
@@ -90,48 +88,70 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
-def first_ngrams(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``ngram`` and ``node``: the first n-grams of every set in the global order."""
+def first_keys(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """``key`` and ``node``: hashes of neighbouring n-grams at the start of every set in the global order.
+
+    Let a set of ``n`` have ``x`` n-grams that a linked one lacks, which has ``y`` others. If no two common n-grams are neighbours
+    in both, at most ``x + y + 1`` common ones stand among the first ``2 * x + y + 1``, and ``2 * x + y`` is
+    at most ``2 * n * (100 - percent) / 100``. One n-gram more gives a common pair. Small sets
+    have that many only above 75 percent; below, single n-grams are the keys.
+    """
     handle = docs.sparkSession.sparkContext.broadcast(frequent)
+    run_width = 2 if percent > 75 else 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = handle.value
+        seen = set()
         for batch in batches:
-            found, nodes, sizes = [], [], []
+            found, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for values in shingle_sets(_texts(batch), width):
-                if not len(values):
+                node = _node(values)
+                if not len(values) or node in seen:
                     continue
-                kept = len(values) + (-len(values) * percent) // 100 + 1
+                seen.add(node)
+                kept = run_width * len(values) * (100 - percent) // 100 + run_width
                 rank = level[(values & np.uint64(BUCKETS - 1)).astype(np.int64)]
-                found.append(values[np.argsort(rank, kind="stable")[:kept]] if rank.any() else values[:kept])
-                nodes.append(_node(values))
-                sizes.append(kept)
-            every = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), sizes))], names=["ngram", "node"])
+                first = values[np.argsort(rank, kind="stable")[:kept]] if rank.any() else values[:kept]
+                found.append(hashed_runs(first, run_width))
+                nodes.append(np.full(len(found[-1]), node))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))], names=["key", "node"])
+
+    return docs.select("text").mapInArrow(run, "key long, node long")
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The distinct rows of ``keys`` whose key several nodes have; of keys with the same nodes only one."""
 
-    return docs.select("text").mapInArrow(run, "ngram long, node long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come in order; the last one of a batch waits for the next batch.
+        last, follows = np.zeros((2, 0), np.int64), np.zeros(1, bool)
+        for batch in batches:
+            rows = np.concatenate([last, [c.to_numpy() for c in batch.columns]], axis=1)
+            rows = rows[:, np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)])[: rows.shape[1]]]
+            if rows.shape[1]:
+                same = np.concatenate([follows, rows[0, 1:] == rows[0, :-1]])
+                last, follows = rows[:, -1:], same[-1:]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, rows[:, :-1][:, same[:-1] | same[1:]])], names=["key", "node"])
+        if follows[0]:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, last)], names=["key", "node"])
+
+    several = written(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "key long, node long"), "ngram-keys")
+    members = several.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("members"), F.count("*").alias("k"))
+    return several.join(members.groupBy("members", "k").agg(F.min("key").alias("key")).select("key"), "key")
 
 
-def fragments(docs: DataFrame, width: int, first: int) -> DataFrame:
-    """``node``, ``fragment`` and ``members``: the ``first`` fragments of every set, cut at fixed places of the global hash order."""
+def whole_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``members``, all n-grams, of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts = (np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64)) << np.uint64(64 - FRAGMENT_BITS)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                nodes, places, members = [], [], []
-                for values in shingle_sets(_texts(batch.slice(start, 500)), width):
-                    node = _node(values)
-                    for k, part in enumerate(np.split(values.view(np.int64), np.searchsorted(values, cuts))[:first]):
-                        if len(part):
-                            nodes.append(node)
-                            places.append(k)
-                            members.append(part)
-                ends = np.cumsum([0, *map(len, members)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(members) if members else np.zeros(0, np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(places, pa.int32()), lists], names=["node", "fragment", "members"])
+                sets = list(shingle_sets(_texts(batch.slice(start, 500)), width))
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array([_node(v) for v in sets], pa.int64()), lists], names=["node", "members"])
 
-    return docs.select("text").mapInArrow(run, "node long, fragment int, members array<long>")
+    return docs.select("text").mapInArrow(run, "node long, members array<long>")
 
 
 def possible(a: str, b: str, percent: int, bits: list[str]) -> str:
@@ -147,40 +167,24 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return described.filter(possible("x", "y", percent, _BITS)).select("a", "b", F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
 
 
-def overlaps(pairs: DataFrame, cut: DataFrame) -> DataFrame:
-    """Per pair, summed over the fragments in ``cut``: the n-grams in both sets, and those in only one."""
-    of_a = pairs.join(cut.select(F.col("node").alias("a"), "fragment", F.col("members").alias("left")), "a")
-    both = of_a.join(cut.select(F.col("node").alias("b"), "fragment", F.col("members").alias("right")), ["b", "fragment"])
-    common = F.size(F.array_intersect("left", "right"))
-    # A repeated row gives its fragments again; the same overlap is then taken once.
-    partial = both.select("a", "b", "n_a", "n_b", "fragment", common.alias("common"), (F.size("left") + F.size("right") - 2 * common).alias("single")).distinct()
-    return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"), F.sum("single").alias("single"))
-
-
 def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose sets link, by summed overlaps of fragments.
-
-    Most pairs that do not link differ too much in the first fragments already, so only these
-    are written for all, and whole sets for the pairs that remain.
-    """
-
-    def cut(compared: DataFrame, first: int) -> DataFrame:
-        needed = compared.select(F.col("a").alias("node")).union(compared.select("b")).distinct()
-        ids = written(needed.join(sets.select("node", "doc_id"), "node").select("doc_id").distinct(), "ngram-compared")
-        return written(fragments(docs.join(small_side(ids), "doc_id", "left_semi"), width, first), "ngram-fragments")
-
+    """The pairs ``a``, ``b`` of nodes whose sets link."""
     pairs = written(plausible(pairs, sets, percent), "ngram-pairs")
-    apart = overlaps(pairs, cut(pairs, 3)).filter((100 + percent) * F.col("single") > (100 - percent) * (F.col("n_a") + F.col("n_b")))
-    close = written(pairs.join(apart.select("a", "b"), ["a", "b"], "left_anti"), "ngram-close")
-    united = F.col("n_a") + F.col("n_b") - F.col("common")
-    return overlaps(close, cut(close, 1 << FRAGMENT_BITS)).filter(100 * F.col("common") >= percent * united).select("a", "b")
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    ids = written(needed.join(sets.select("node", "doc_id"), "node").select("doc_id").distinct(), "ngram-compared")
+    whole = written(whole_sets(docs.join(small_side(ids), "doc_id", "left_semi"), width), "ngram-members")
+    both = pairs.join(whole.select(F.col("node").alias("a"), F.col("members").alias("left")), "a").join(whole.select(F.col("node").alias("b"), F.col("members").alias("right")), "b")
+    common = F.size(F.array_intersect("left", "right"))
+    return both.select("a", "b", "n_a", "n_b", common.alias("common")).filter(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
 
 
 def still_apart(shared: DataFrame, groups: DataFrame, folded: DataFrame) -> DataFrame:
-    """The rows of ``shared`` whose n-gram is in nodes of different groups, with the group as ``component`` and the folded bitmap."""
+    """The rows of ``shared`` whose key is in nodes of different groups, with the group as ``component`` and the folded bitmap."""
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = grouped.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("ngram")
-    return written(grouped.join(apart, "ngram").join(folded, "node"), "ngram-apart")
+    apart = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
+    return written(grouped.join(apart, "key").join(folded, "node"), "ngram-apart")
 
 
 def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -189,27 +193,30 @@ def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def worth_hubs(left: DataFrame) -> bool:
-    """Whether all pairs of nodes that share an n-gram are more than those with new hubs."""
-    sizes = left.groupBy("ngram").agg(F.count("*").cast("double").alias("k"))
+    """Whether all pairs of nodes that share a key are more than those with new hubs."""
+    sizes = left.groupBy("key").agg(F.count("*").cast("double").alias("k"))
     return bool(sizes.agg(F.sum(F.expr(f"k * (k - 1) / 2 - {HUBS} * k")) > 0).first()[0])
 
 
 def to_new_hubs(left: DataFrame, step: int, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of each node and the hubs of its n-grams that are in other groups.
+    """Pairs ``a``, ``b`` of each node and the hubs of its keys that are in other groups.
 
-    Hubs come first in random orders of all nodes, so n-grams of the same texts mostly have the same ones.
+    The very first hub is the node that shares most keys, which is the likeliest to link with the others. Other hubs come
+    first in random orders of all nodes, so keys of the same texts mostly have the same ones.
     """
     orders = [F.xxhash64("node", F.lit(step * HUBS + i)).alias("place") for i in range(HUBS)]
-    hubs = left.groupBy("ngram").agg(F.array(*(F.min(F.struct(o, "node", "component", "n", *_FOLDED)) for o in orders)).alias("hubs"))
-    met = left.drop("hub").alias("x").join(hubs, "ngram").select("x.*", F.explode("hubs").alias("y"))
+    if step == 0:
+        orders[0] = (-F.col("n_shared")).alias("place")
+    hubs = left.groupBy("key").agg(F.array(*(F.min(F.struct(o, "node", "component", "n", *_FOLDED)) for o in orders)).alias("hubs"))
+    met = left.alias("x").join(hubs, "key").select("x.*", F.explode("hubs").alias("y"))
     x = F.struct("node", "component", "n", *_FOLDED).alias("x")
     pairs = met.select(x, "y").filter(f"x.component != y.component AND {possible('x', 'y', percent, _FOLDED)}")
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def across_groups(left: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a``, ``b`` of nodes of different groups that share an n-gram and were not compared as its first hub's."""
-    other = F.expr(f"x.ngram = y.ngram AND x.node < y.node AND x.component != y.component AND x.node != x.hub AND y.node != y.hub AND {possible('x', 'y', percent, _FOLDED)}")
+    """All pairs ``a``, ``b`` of nodes of different groups that share a key."""
+    other = F.expr(f"x.key = y.key AND x.node < y.node AND x.component != y.component AND {possible('x', 'y', percent, _FOLDED)}")
     return left.alias("x").join(left.alias("y"), other).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
@@ -224,25 +231,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     usable = rows.filter("n > 0 AND doc_id IS NOT NULL")
     sets = written(usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", *_BITS))), "ngram-nodes")
 
-    firsts = written(first_ngrams(docs.filter("doc_id IS NOT NULL"), width, percent, frequent), "ngram-firsts")
-    several = firsts.groupBy("ngram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub != last").drop("last")
-    shared = written(firsts.join(several, "ngram").distinct(), "ngram-shared")
-
-    to_hub = shared.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = written(linked(to_hub, docs, sets, width, percent), "ngram-links")
+    shared = written(shared_keys(first_keys(docs.filter("doc_id IS NOT NULL"), width, percent, frequent)), "ngram-shared")
+    folds = [F.expr(" ^ ".join(_BITS[i::4])).alias(c) for i, c in enumerate(_FOLDED)]
+    folded = written(sets.select("node", "n", *folds).join(shared.groupBy("node").agg(F.count("*").alias("n_shared")), "node"), "ngram-folded")
 
-    folded = written(sets.select("node", "n", *(F.expr(" ^ ".join(_BITS[i::4])).alias(c) for i, c in enumerate(_FOLDED))), "ngram-folded")
-    groups = connected_components(links)
-    for step in count():
-        left = still_apart(shared, groups, folded)
-        if not worth_hubs(left):
-            break
+    groups = folded.select("node", F.col("node").alias("component"))
+    left = still_apart(shared, groups, folded)
+    step, more = 0, True
+    while more and worth_hubs(left):
         found = written(linked(to_new_hubs(left, step, percent), docs, sets, width, percent), "ngram-links")
-        enough = 20 * found.count() <= groups.count()
+        more = 20 * found.count() > left.select("node").distinct().count()
         groups = joined(groups, found)
-        if enough:
-            left = still_apart(shared, groups, folded)
-            break
+        left = still_apart(shared, groups, folded)
+        step += 1
     groups = joined(groups, linked(across_groups(left, percent), docs, sets, width, percent))
 
     members = sets.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -15,6 +15,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def hashed_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` members that follow each other."""
+    runs = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
+    for j in range(width):
+        runs = runs * _STEP + hashes[j : j + len(runs)]
+    return _mixed(runs)
+
+
 def shingle_sets(texts: list[bytes | None], width: int, block: int = 1_000_000) -> Iterator[np.ndarray]:
     """Per UTF-8 text the sorted distinct 64-bit hashes of its runs of ``width`` words.
 
@@ -31,10 +39,7 @@ def shingle_sets(texts: list[bytes | None], width: int, block: int = 1_000_000)
         ends.append(len(words))
         if size >= block or i == len(texts) - 1:
             hashes = hash_array(np.array(words, dtype=object), categorize=False) if words else np.zeros(0, np.uint64)
-            runs = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
-            for j in range(width):
-                runs = runs * _STEP + hashes[j : j + len(runs)]
-            runs = _mixed(runs)
+            runs = hashed_runs(hashes, width)
             start = 0
             for end in ends:
                 if end - start >= width:
