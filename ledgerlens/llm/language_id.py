@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import bounded_sample, documents, held_out, refuse_empty, text_blocks
+from ledgerlens.llm.storage import bounded_sample, documents, held_out, refuse_empty, small_batches, text_blocks
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
@@ -151,10 +151,10 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = handle.value
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             names, scores = [], []
-            for start, stop in text_blocks(texts):
+            for start, stop in text_blocks(texts, 250_000):
                 some, values = predict(fitted, texts[start:stop])
                 names += some
                 scores.append(values)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.shingles import hashed_runs, shingle_sets
-from ledgerlens.llm.storage import documents, small_side, written
+from ledgerlens.llm.storage import documents, small_batches, small_side, written
 
 BUCKETS = 1 << 22
 #: A bucket is frequent once a task counts this many n-grams in it, and the expected number four times.
@@ -69,7 +69,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
         counts = np.zeros(BUCKETS, np.uint32)
         names = ["doc_id", "node", "n", *_BITS, "bucket", "hits"]
         id_type = None
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for values in shingle_sets(_texts(batch), width):
                 np.add.at(counts, (values & np.uint64(BUCKETS - 1)).astype(np.int64), 1)
@@ -102,7 +102,7 @@ def first_keys(docs: DataFrame, width: int, percent: int, frequent: np.ndarray)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = handle.value
         seen = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             found, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for values in shingle_sets(_texts(batch), width):
                 node = _node(values)
@@ -144,12 +144,11 @@ def whole_sets(docs: DataFrame, width: int) -> DataFrame:
     """``node`` and ``members``, all n-grams, of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                sets = list(shingle_sets(_texts(batch.slice(start, 500)), width))
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array([_node(v) for v in sets], pa.int64()), lists], names=["node", "members"])
+        for batch in small_batches(batches, 500):
+            sets = list(shingle_sets(_texts(batch), width))
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array([_node(v) for v in sets], pa.int64()), lists], names=["node", "members"])
 
     return docs.select("text").mapInArrow(run, "node long, members array<long>")
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_tokenizer, pretokens
-from ledgerlens.llm.storage import documents, written
+from ledgerlens.llm.storage import documents, small_batches, written
 
 
 def encode_parts(docs: DataFrame, tokenizer: str, capacity: int, separator: int) -> DataFrame:
@@ -37,7 +37,7 @@ def encode_parts(docs: DataFrame, tokenizer: str, capacity: int, separator: int)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_tokenizer.load(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             owner, rows = [], []
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for i, text in enumerate(texts):

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import documents, written
+from ledgerlens.llm.storage import documents, small_batches, written
 
 KINDS = ["assign", "access", "hex", "model"]
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -228,7 +228,7 @@ def fit(docs: DataFrame, most: int = 20_000) -> SecretModel | None:
     """Train on the distinct findings in all documents; of more than ``most``, each task takes a part."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [(t, *c) for t in batch.column("text").to_pylist() for c in candidates(t, rule_spans(t))]
             rows = [(w, known) for t, a, b, known in found for w in ([window(t, a, b)] if known else windows(t, a, b))]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.bool_())], names=["window", "secret"])
@@ -253,7 +253,7 @@ def scan(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     handle = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for spans in find_secrets([t or "" for t in batch.column("text").to_pylist()], handle.value):
                 kinds = [s[2] for s in spans]
@@ -281,7 +281,7 @@ def mask_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     handle = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             found = find_secrets([t or "" for t in texts], handle.value)
             clean = [masked(t, spans) if spans else t for t, spans in zip(texts, found, strict=True)]

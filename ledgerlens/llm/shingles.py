@@ -23,7 +23,7 @@ def hashed_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return _mixed(runs)
 
 
-def shingle_sets(texts: list[bytes | None], width: int, block: int = 1_000_000) -> Iterator[np.ndarray]:
+def shingle_sets(texts: list[bytes | None], width: int, block: int = 250_000) -> Iterator[np.ndarray]:
     """Per UTF-8 text the sorted distinct 64-bit hashes of its runs of ``width`` words.
 
     Words are cut at ASCII white space and A to Z are lower-cased. A text with fewer words has one
