@@ -213,10 +213,15 @@ def to_new_hubs(left: DataFrame, step: int, percent: int) -> DataFrame:
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
-def across_groups(left: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a``, ``b`` of nodes of different groups that share a key."""
-    other = F.expr(f"x.key = y.key AND x.node < y.node AND x.component != y.component AND {possible('x', 'y', percent, _FOLDED)}")
-    return left.alias("x").join(left.alias("y"), other).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+def across_groups(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of nodes of different groups that share a key and may link by their whole bitmaps.
+
+    Copies that are too far apart to link still share keys. Folded bitmaps can't tell most of them from those that link, and
+    their pairs grow with the square of such copies, so the join compares the whole ones.
+    """
+    described = left.select("key", "node", "component").join(sets.select("node", "n", *_BITS), "node")
+    other = F.expr(f"x.key = y.key AND x.node < y.node AND x.component != y.component AND {possible('x', 'y', percent, _BITS)}")
+    return described.alias("x").join(described.alias("y"), other).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -243,7 +248,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         groups = joined(groups, found)
         left = still_apart(shared, groups, folded)
         step += 1
-    groups = joined(groups, linked(across_groups(left, percent), docs, sets, width, percent))
+    groups = joined(groups, linked(across_groups(left, sets, percent), docs, sets, width, percent))
 
     members = sets.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
