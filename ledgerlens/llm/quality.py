@@ -8,8 +8,12 @@ bounded sample of labelled documents, turns the pooled vector into a score; a
 temperature fitted on a part of the sample makes it a probability.
 
 Every word of the corpus has a vector. The most frequent ones are broadcast and
-pooled where a document is read. The rest are joined by a shuffle to the short pieces of text
-around them, and what they add is summed afterwards. Words are equal if their 64-bit hashes are.
+pooled where a document is read. The rest are joined by a shuffle to the blocks of documents that
+have them, and what they add with the words beside them is summed afterwards. Words are equal if
+their 64-bit hashes are.
+
+Most words are rare and their sums are small numbers, mostly zero. So shuffles carry them
+as compressed matrices, one for each range of hashes, and not as a row for each word.
 
 Edge cases: null and empty texts pool to the zero vector and get its score. Repeated
 rows are scored alike. Without labels every score is 0.5. Other columns are ignored.
@@ -21,7 +25,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +34,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import bounded_sample, documents, held_out, refuse_empty, text_blocks, written
+from ledgerlens.llm.storage import bounded_sample, documents, held_out, refuse_empty, text_blocks, written_small
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 DIMENSIONS = 48
 #: Words whose vectors are broadcast, and those a task collects before it passes them on.
 FREQUENT = 500_000
 HELD = 200_000
+#: Words and their rows of integers, packed together for each range of hashes.
+PACKED = "range long, words binary, matrix binary"
 
 
 @dataclass
@@ -81,7 +87,7 @@ def summed(names: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
 
 
 def contexts(texts: list[str]) -> list[np.ndarray]:
-    """The distinct words, how often each occurs, and the sum of the index vectors up to two words away."""
+    """The distinct words, and for each how often it occurs and the sum of the index vectors up to two words away."""
     names, ids, _ = numbered(texts)
     components, signs = (x[ids] for x in index_entries(names))
     sums = np.zeros(len(names) * DIMENSIONS, np.int32)
@@ -89,7 +95,7 @@ def contexts(texts: list[str]) -> list[np.ndarray]:
     for gap in (1, 2):
         for to, of in ((slice(gap, None), slice(None, -gap)), (slice(None, -gap), slice(gap, None))):
             sums += np.bincount((rows[to] + components[of]).ravel(), signs[of].ravel(), len(sums)).astype(np.int32)
-    return [names[1:], np.bincount(ids)[1:], sums.reshape(-1, DIMENSIONS)[1:]]
+    return [names[1:], np.column_stack([np.bincount(ids).astype(np.int32), sums.reshape(-1, DIMENSIONS)])[1:]]
 
 
 def _vectors(rows: np.ndarray) -> pa.Array:
@@ -101,19 +107,53 @@ def _matrix(column: pa.Array, kind: type, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)
 
 
+def packed(rows: np.ndarray) -> bytes:
+    """A matrix of integers as base-256 digits, the lowest of all first, compressed."""
+    shape, digits = rows.shape, []
+    while not digits or rows.any():
+        digits.append(rows.astype(np.int8))
+        rows = (rows - digits[-1]) >> 8
+    return np.array([len(digits), *shape], np.int64).tobytes() + pa.compress(np.stack(digits).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The matrix that was ``packed``."""
+    shape = np.frombuffer(data, np.int64, 3)
+    digits = np.frombuffer(pa.decompress(data[24:], int(shape.prod()), "zstd"), np.int8).reshape(shape)
+    total = digits[0].astype(np.int64)
+    for i, digit in enumerate(digits[1:], 1):
+        total += digit.astype(np.int64) << (8 * i)
+    return total
+
+
+def range_bits(docs: DataFrame) -> int:
+    """How many leading bits of a hash tell its range, so that a range has some ten thousand words of any corpus."""
+    return max(8, (docs.count() // 10_000).bit_length())
+
+
+def ranges(words: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The ranges of sorted hashes, and where each has its words."""
+    found, starts = np.unique(words >> (64 - bits), return_index=True)
+    return zip(found.tolist(), (slice(a, b) for a, b in pairwise([*starts.tolist(), len(words)])), strict=True)
+
+
+def packed_ranges(words: np.ndarray, rows: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Sorted hashes and their rows of integers, packed for each range."""
+    found = [{"range": part, "words": words[at].tobytes(), "matrix": packed(rows[at])} for part, at in ranges(words, bits)]
+    return pa.RecordBatch.from_pylist(found, pa.schema({"range": pa.int64(), "words": pa.binary(), "matrix": pa.binary()}))
+
+
+def unpacked_ranges(table: pa.Table) -> Iterator[list[np.ndarray]]:
+    for words, matrix in zip(table.column("words").to_pylist(), table.column("matrix").to_pylist(), strict=True):
+        yield [np.frombuffer(words, np.int64), unpacked(matrix)]
+
+
 def word_vectors(docs: DataFrame) -> DataFrame:
     """``word`` (its hash), ``n`` and ``vector`` of every word in the texts; vectors have length 127, in bytes."""
+    bits = range_bits(docs)
 
-    def digits(words: np.ndarray, n: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-        # A row holds one base-128 digit of every component, so a rare word takes a single short row.
-        for i in range(0, len(words), 20_000):
-            names, times, rest, power = words[i : i + 20_000], n[i : i + 20_000], sums[i : i + 20_000], 0
-            while len(names):
-                low = ((rest + 64) & 127) - 64
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(times), pa.array(np.full(len(names), power, np.int32)), _vectors(low.astype(np.int8))], names=["word", "n", "power", "digits"])
-                rest = (rest - low) >> 7
-                more = rest.any(axis=1)
-                names, times, rest, power = names[more], np.zeros(more.sum(), np.int64), rest[more], power + 1
+    def total(held: list[list[np.ndarray]]) -> list[np.ndarray]:
+        return summed(*map(np.concatenate, zip(*held, strict=True)))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
@@ -122,33 +162,28 @@ def word_vectors(docs: DataFrame) -> DataFrame:
             for a, b in text_blocks(texts, 3_000_000):
                 held.append(contexts(texts[a:b]))
                 if sum(len(h[0]) for h in held) > 2 * HELD:
-                    held = [summed(*map(np.concatenate, zip(*held, strict=True)))]
+                    held = [total(held)]
                     # Sums of so many words are sure to fit 32 bits.
-                    if len(held[0][0]) > HELD or held[0][1].sum() > 50_000_000:
-                        yield from digits(*held.pop())
+                    if len(held[0][0]) > HELD or held[0][1][:, 0].sum(dtype=np.int64) > 50_000_000:
+                        yield packed_ranges(*held.pop(), bits)
         if held:
-            yield from digits(*summed(*map(np.concatenate, zip(*held, strict=True))))
+            yield packed_ranges(*total(held), bits)
 
-    def finish(words: np.ndarray, n: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        vectors = sums.astype(np.float64)
+    def merge(table: pa.Table) -> pa.Table:
+        held: list[list[np.ndarray]] = []
+        for part in unpacked_ranges(table):
+            held.append(part)
+            if sum(len(h[0]) for h in held) > 2 * max(HELD, len(held[0][0])):
+                held = [total(held)]
+        words, sums = total(held)
+        vectors = sums[:, 1:].astype(np.float64)
         components, signs = index_entries(words)
         np.add.at(vectors, (np.arange(len(words))[:, None], components), 0.5 * signs)
         vectors *= 127 / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n), _vectors(np.rint(vectors).astype(np.int8))], names=["word", "n", "vector"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come in order of words; the last word of a batch may go on in the next.
-        last = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, DIMENSIONS), np.int64)]
-        for batch in batches:
-            sums = _matrix(batch.column("digits"), np.int8, DIMENSIONS).astype(np.int64) << (7 * batch.column("power").to_numpy()[:, None].astype(np.int64))
-            new = batch.column("word").to_numpy(), batch.column("n").to_numpy(), sums
-            found = summed(*(np.concatenate(x) for x in zip(last, new, strict=True)))
-            last = [x[-1:] for x in found]
-            yield finish(*(x[:-1] for x in found))
-        yield finish(*last)
+        return pa.table([pa.array(words), pa.array(sums[:, 0]), _vectors(np.rint(vectors).astype(np.int8))], names=["word", "n", "vector"])
 
-    partial = docs.select("text").mapInArrow(collect, "word long, n long, power int, digits binary")
-    return written(partial.repartition("word").sortWithinPartitions("word").mapInArrow(merge, "word long, n long, vector binary"), "quality-words")
+    partial = docs.select("text").mapInArrow(collect, PACKED)
+    return written_small(partial.groupBy("range").applyInArrow(merge, "word long, n long, vector binary"), "quality-words")
 
 
 def frequent_words(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,13 +200,24 @@ def frequent_words(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def looked_up(names: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of length 1 of the names, zero for those not in the table, and which are in it."""
-    known, vectors = table
+    """Places of the names in the table, and which are in it."""
+    known = table[0]
     if not len(known):
-        return np.zeros((len(names), DIMENSIONS), np.float32), np.zeros(len(names), bool)
+        return np.zeros(len(names), np.int64), np.zeros(len(names), bool)
     at = np.minimum(np.searchsorted(known, names), len(known) - 1)
-    found = known[at] == names
-    return vectors[at] * (found[:, None] / np.float32(127)).astype(np.float32), found
+    return at, known[at] == names
+
+
+def vectors_at(places: np.ndarray, found: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The table's vectors at the places, zero for those not found."""
+    out = np.zeros((len(places), DIMENSIONS), np.int8)
+    out[found] = table[1][places[found]]
+    return out
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 127 at length 1."""
+    return vectors * (np.float32(1) / np.float32(127))
 
 
 def pool(ids: np.ndarray, vectors: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -184,59 +230,101 @@ def pool(ids: np.ndarray, vectors: np.ndarray, starts: np.ndarray) -> np.ndarray
     return out
 
 
+def near_sums(numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Means whose sums are these whole numbers, for vectors of length 127."""
+    return (numbers / (np.maximum(sizes, 1)[:, None] * np.repeat([127.0, 127.0**2], DIMENSIONS))).astype(np.float32)
+
+
+def packed_means(means: np.ndarray, sizes: np.ndarray) -> tuple[bytes, bytes]:
+    """Means of word vectors, exactly: the whole numbers they come from, and what rounding has changed in their last bits."""
+    numbers = np.rint(means * (np.maximum(sizes, 1)[:, None] * np.repeat([127.0, 127.0**2], DIMENSIONS))).astype(np.int64)
+    bits = means.view(np.int32).astype(np.int64) - near_sums(numbers, sizes).view(np.int32)
+    return packed(numbers), packed(bits)
+
+
+def unpacked_means(numbers: bytes, bits: bytes, sizes: np.ndarray) -> np.ndarray:
+    return (near_sums(unpacked(numbers), sizes).view(np.int32) + unpacked(bits)).astype(np.int32).view(np.float32)
+
+
 def document_vectors(docs: DataFrame, words: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id`` and ``pooled`` of every row of ``docs``, from the vectors of all its words."""
     docs = docs.select("doc_id", "text")
+    bits = range_bits(docs)
     handle = docs.sparkSession.sparkContext.broadcast(frequent_words(words, frequent))
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    asked_type = pa.list_(pa.struct({"range": pa.int64(), "words": pa.binary()}))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in text_blocks(texts):
+            for a, b in text_blocks(texts, 3_000_000):
                 names, ids, starts = numbered(texts[a:b])
-                vectors, found = looked_up(names, handle.value)
-                found[0] = True
+                places, found = looked_up(names, handle.value)
+                found[0] = False
                 sizes = np.diff([*starts, len(ids)]) - 2
-                sums = pool(ids, vectors, starts) / np.maximum(sizes, 1)[:, None]
+                sums = pool(ids, unit(vectors_at(places, found, handle.value)), starts) / np.maximum(sizes, 1)[:, None]
+                found[0] = True
+                rest = np.sort(names[~found])
+                # A frequent word is told by its place from 1, a rare one by its place in the block's list from -1 down.
+                codes = np.where(found, places + 1, -1 - np.searchsorted(rest, names))
+                codes[0] = 0
                 rare = ~found[ids]
                 near = rare.copy()
                 near[1:] |= rare[:-1]
                 near[:-1] |= rare[1:]
                 # Rare words with a neighbour on each side; 0 parts the pieces.
                 kept = near | np.concatenate([[False], near[:-1]])
-                pieces, places = np.where(near, names[ids], 0), np.concatenate([[0], np.cumsum(kept)])
-                ends = places[[*starts, len(ids)]].astype(np.int32)
-                lists = [np.unique(names[ids[s : s + n][rare[s : s + n]]]) for s, n in zip(starts, sizes, strict=True)]
-                rest = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, lists)]).astype(np.int32)), pa.array(np.concatenate(lists)))
-                near_rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(pieces[kept]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + b - a)), batch.column("doc_id").slice(a, b - a), pa.array(sizes), _vectors(sums.astype(np.float32)), rest, near_rest], names=["row", "doc_id", "size", "pooled", "rest", "pieces"])
-                row += b - a
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                pieces = np.where(near, codes[ids], 0)[kept]
+                texts_at = np.column_stack([sizes, np.concatenate([[0], np.cumsum(kept)])[starts]])
+                numbers, last_bits = packed_means(sums.astype(np.float32), sizes)
+                columns = {
+                    "block": pa.array([block]),
+                    "doc_ids": pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch.column("doc_id").slice(a, b - a)),
+                    "texts": pa.array([packed(texts_at)]),
+                    "sums": pa.array([numbers]),
+                    "last_bits": pa.array([last_bits]),
+                    "pieces": pa.array([packed(pieces[:, None])]),
+                    "asked": pa.array([[{"range": part, "words": rest[at].tobytes()} for part, at in ranges(rest, bits)]], asked_type),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+                block += 1
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = _matrix(batch.column("pooled"), np.float32, 2 * DIMENSIONS).copy()
-            pieces = batch.column("pieces")
-            sizes = pieces.value_lengths().to_numpy()
-            some = np.flatnonzero(sizes)
-            if len(some):
-                names, ids = np.unique(pieces.flatten().to_numpy(), return_inverse=True)
-                known, _ = looked_up(names, handle.value)
-                given = batch.column("given").flatten()
-                rare, first = np.unique(given.field("word").to_numpy(), return_index=True)
-                vectors, _ = looked_up(names, (rare, _matrix(given.field("vector").take(pa.array(first)), np.int8, DIMENSIONS)))
-                starts = (np.cumsum(sizes) - sizes)[some]
-                # What the frequent words add on their own is in the sums already.
-                more = pool(ids, known + vectors, starts) - pool(ids, known, starts)
-                sums[some] += more / batch.column("size").to_numpy()[some, None]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _vectors(sums)], names=["doc_id", "pooled"])
-
-    rows = written(docs.mapInArrow(read, f"row long, doc_id {id_type}, size long, pooled binary, rest array<long>, pieces array<long>"), "quality-rows")
-    asked = rows.select("row", F.explode("rest").alias("word")).join(words.select("word", "vector"), "word")
-    given = asked.groupBy("row").agg(F.collect_list(F.struct("word", "vector")).alias("given"))
-    whole = rows.drop("rest").join(given, "row", "left").select("doc_id", "size", "pooled", "pieces", "given")
-    return written(whole.mapInArrow(add, f"doc_id {id_type}, pooled binary"), "quality-documents")
+            names = batch.column("word").to_numpy()
+            rare = np.flatnonzero(~looked_up(names, handle.value)[1])
+            rare = rare[np.argsort(names[rare])]
+            yield packed_ranges(names[rare], _matrix(batch.column("vector"), np.int8, DIMENSIONS)[rare], bits)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        parts = [[np.zeros(0, np.int64), np.zeros((0, DIMENSIONS), np.int8)], *unpacked_ranges(known)]
+        names, vectors = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(names)
+        table = names[order], vectors[order].astype(np.int8)
+        found = (vectors_at(*looked_up(np.frombuffer(w, np.int64), table), table) for w in asked.column("words").to_pylist())
+        return pa.table([asked.column("block"), asked.column("range"), pa.array([packed(v) for v in found], pa.binary())], names=["block", "range", "vectors"])
+
+    def add(blocks: pa.Table, given: pa.Table) -> pa.Table:
+        found = [unpacked(v) for v in given.sort_by("range").column("vectors").to_pylist()]
+        texts, pieces = (unpacked(blocks.column(c)[0].as_py()) for c in ("texts", "pieces"))
+        sums = unpacked_means(blocks.column("sums")[0].as_py(), blocks.column("last_bits")[0].as_py(), texts[:, 0])
+        codes, ids = np.unique(pieces[:, 0], return_inverse=True)
+        known = vectors_at(codes - 1, codes > 0, handle.value)
+        every = known.copy()
+        if found:
+            every[codes < 0] = np.concatenate(found)[-1 - codes[codes < 0]]
+        # What the frequent words add on their own is in the sums already.
+        more = pool(ids, unit(every), texts[:, 1]) - pool(ids, unit(known), texts[:, 1])
+        sums += more / np.maximum(texts[:, :1], 1)
+        return pa.table([blocks.column("doc_ids").chunk(0).flatten(), _vectors(sums)], names=["doc_id", "pooled"])
+
+    blocks = written_small(docs.mapInArrow(read, f"block long, doc_ids array<{id_type}>, texts binary, sums binary, last_bits binary, pieces binary, asked array<struct<range:long,words:binary>>"), "quality-blocks")
+    asked = blocks.select("block", F.inline("asked")).groupBy("range")
+    rare = words.select("word", "vector").mapInArrow(rare_words, PACKED).groupBy("range")
+    given = asked.cogroup(rare).applyInArrow(answer, "block long, range long, vectors binary")
+    whole = blocks.drop("asked").groupBy("block").cogroup(given.groupBy("block")).applyInArrow(add, f"doc_id {id_type}, pooled binary")
+    return written_small(whole, "quality-documents")
 
 
 def _forward(layers: tuple, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
